@@ -61,3 +61,20 @@ FROM (SELECT *, rank() OVER (PARTITION BY window_start ORDER BY total_count DESC
       FROM ({DOMAIN_HOURLY_TOTAL_SQL}) d WHERE total_count IS NOT NULL AND domain IS NOT NULL) x
 WHERE r = 1
 """
+
+# Late rows: before batch b the watermark is the latest event time of all
+# earlier batches minus 10 minutes; a row whose 5-minute window ends at or
+# before it is not counted.
+TRAFFIC_WATERMARK_SUM_SQL = f"""
+WITH p AS ({PARSED_TRAFFIC_SQL}),
+b AS (SELECT batch_id, max(time) AS latest FROM p GROUP BY batch_id),
+w AS (SELECT batch_id,
+             max(latest) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 MINUTE AS watermark
+      FROM b),
+k AS (SELECT p.count, time_bucket(INTERVAL 5 MINUTE, p.time) AS window_start, w.watermark
+      FROM p JOIN w USING (batch_id))
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, CAST(sum(count) AS BIGINT) AS total_count
+FROM k
+WHERE watermark IS NULL OR window_start + INTERVAL 5 MINUTE > watermark
+GROUP BY 1, 2
+"""
