@@ -13,6 +13,7 @@ from ferrite.functions.time import (
     utc_hour,
     utc_hour_start,
     utc_minute,
+    wall_clock_as_utc,
 )
 
 __all__ = [
@@ -27,4 +28,5 @@ __all__ = [
     "utc_hour",
     "utc_hour_start",
     "utc_minute",
+    "wall_clock_as_utc",
 ]

@@ -80,3 +80,21 @@ def utc_hour_start(ts: Column) -> Column:
     """The timestamp cut down to its whole UTC hour, date kept."""
     secs = F.unix_seconds(ts)
     return F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))
+
+
+def wall_clock_as_utc(ts: Column) -> Column:
+    """A zone-less timestamp (``timestamp_ntz``) read as UTC wall-clock time, as a ``timestamp``.
+
+    A plain cast would read the wall-clock time in the session time zone;
+    rebuilding the instant from its calendar fields pins it to UTC.
+    Microseconds are kept.
+    """
+    return F.try_make_timestamp(
+        F.year(ts),
+        F.month(ts),
+        F.dayofmonth(ts),
+        F.hour(ts),
+        F.minute(ts),
+        F.extract(F.lit("SECOND"), ts),
+        F.lit("UTC"),
+    )

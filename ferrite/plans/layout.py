@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrite.functions import wall_clock_as_utc
 from ferrite.operators import joins
 from ferrite.operators import layout as ops
 from ferrite.plans.joins import ORDER_COLUMNS, USER_COLUMNS
@@ -15,19 +16,25 @@ BUCKETED_TABLES = {"users": "users_bucketed", "purchases": "purchases_bucketed"}
 SOURCE_PROPERTY = "ferrite.source"
 
 
+def read_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """The order table with ``ordered_at`` as a UTC timestamp (it is stored without a zone)."""
+    purchases = read_table(spark, folder, "purchases")
+    return purchases.withColumn("ordered_at", wall_clock_as_utc(F.col("ordered_at")))
+
+
 def repartition_even_job(spark: SparkSession, folder: str, partitions: int = 20) -> DataFrame:
     """The order table spread round-robin over ``partitions`` near-equal partitions."""
-    return ops.repartition_even(read_table(spark, folder, "purchases"), partitions)
+    return ops.repartition_even(read_purchases(spark, folder), partitions)
 
 
 def repartition_by_key_job(spark: SparkSession, folder: str, partitions: int = 10, key: str = "user_id") -> DataFrame:
     """The order table hash-partitioned so each user's orders share one partition."""
-    return ops.repartition_by_key(read_table(spark, folder, "purchases"), partitions, key)
+    return ops.repartition_by_key(read_purchases(spark, folder), partitions, key)
 
 
 def coalesce_partitions_job(spark: SparkSession, folder: str, start: int = 20, end: int = 5) -> DataFrame:
     """The order table in ``start`` partitions, merged down to ``end`` without a second shuffle."""
-    return ops.coalesce_partitions(ops.repartition_even(read_table(spark, folder, "purchases"), start), end)
+    return ops.coalesce_partitions(ops.repartition_even(read_purchases(spark, folder), start), end)
 
 
 def partition_profile_job(spark: SparkSession, folder: str, partitions: int = 10, key: str = "user_id") -> DataFrame:
@@ -36,7 +43,7 @@ def partition_profile_job(spark: SparkSession, folder: str, partitions: int = 10
     Shows what a keyed shuffle does to a skewed key: the partition holding
     the busiest user stands out, and empty partitions are listed with 0.
     """
-    return ops.partition_profile(ops.repartition_by_key(read_table(spark, folder, "purchases"), partitions, key))
+    return ops.partition_profile(ops.repartition_by_key(read_purchases(spark, folder), partitions, key))
 
 
 def write_bucketed_tables(spark: SparkSession, folder: str, buckets: int = 8, location: str | None = None) -> DataFrame:
