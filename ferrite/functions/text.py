@@ -8,16 +8,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spaces, tabs, carriage returns, line feeds, form feeds and vertical tabs.
-_EDGE_WS = r"^[ \t\r\n\f\u000B]+|[ \t\r\n\f\u000B]+$"
+EDGE_WHITESPACE = " \t\r\n\f\u000B"
 
 
 def strip_ws(col: Column) -> Column:
     """Remove white space (space, tab, CR, LF, FF, VT) from both ends.
 
-    ``F.trim`` only removes spaces, so tabs and carriage returns of dirty log
-    lines would survive it.
+    ``F.trim`` without a character set only removes spaces, so tabs and
+    carriage returns of dirty log lines would survive it; with the set it
+    is a plain scan from both ends, no regular expression.
     """
-    return F.regexp_replace(col, _EDGE_WS, "")
+    return F.trim(col, F.lit(EDGE_WHITESPACE))
 
 
 def split_literal(col: Column, sep: str) -> Column:

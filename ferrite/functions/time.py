@@ -1,10 +1,11 @@
 """Time parsing and UTC calendar fields.
 
-Every parser checks the text's shape with a regular expression and then
-builds the instant with ``try_make_timestamp(..., 'UTC')``. That gives
-NULL for impossible dates (Feb 30, hour 25) and reads the text as UTC
-whatever the session time zone is. The calendar helpers work on epoch
-seconds for the same reason.
+Every parser checks the text's shape with one regular expression, then
+reads it with Spark's strict date-time parser. The text gets a literal
+``Z`` (zero offset) appended and the pattern an offset field, so the
+instant is read as UTC whatever the session time zone is; impossible
+dates and times (Feb 30, hour 25) give NULL. The calendar helpers work on
+epoch seconds for the same reason.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from ferrite.functions.text import strip_ws
 # English month abbreviations, January to December, as written in access logs.
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-_YMD_HMS = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
-_CLF = r"^([0-9]{1,2})/([A-Za-z]{3})/([0-9]{4}):([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_YMD_HMS = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+_CLF = r"^[0-9]{1,2}/(" + "|".join(MONTH_ABBREVIATIONS) + r")/[0-9]{4}:[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
 _ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?Z?$"
 
 
@@ -34,25 +35,24 @@ def _utc_timestamp(year, month, day, hour, minute, second) -> Column:
     )
 
 
+def _read_as_utc(text: Column, pattern: str) -> Column:
+    """``text`` read with the date-time ``pattern`` as a UTC instant; NULL if it does not fit."""
+    return F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(pattern + " X"))
+
+
 def parse_ymd_hms(col: Column) -> Column:
     """``yyyy-M-d H:m:s`` (one- or two-digit fields, surrounding white space ignored) as a UTC timestamp."""
     text = strip_ws(col)
-    part = [F.regexp_extract(text, _YMD_HMS, i) for i in range(1, 7)]
-    return F.when(text.rlike(_YMD_HMS), _utc_timestamp(*part))
+    return F.when(text.rlike(_YMD_HMS), _read_as_utc(text, "yyyy-M-d H:m:s"))
 
 
 def parse_clf_time(col: Column) -> Column:
     """``d/MMM/yyyy:H:m:s`` with an English month abbreviation, as a UTC timestamp.
 
-    Day and time fields may be padded or not (``6/Mar/2024:8:4:1``).
+    Day and time fields may be padded or not (``6/Mar/2024:8:4:1``); the
+    month must be written exactly as in :data:`MONTH_ABBREVIATIONS`.
     """
-    part = [F.regexp_extract(col, _CLF, i) for i in range(1, 7)]
-    months = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    month = F.array_position(months, part[1])
-    return F.when(
-        col.rlike(_CLF) & (month > 0),
-        _utc_timestamp(part[2], month, part[0], part[3], part[4], part[5]),
-    )
+    return F.when(col.rlike(_CLF), _read_as_utc(col, "d/MMM/yyyy:H:m:s"))
 
 
 def parse_iso_time(col: Column) -> Column:

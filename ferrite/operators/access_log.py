@@ -60,11 +60,16 @@ def requests_by_method(parsed: DataFrame) -> DataFrame:
 
 
 def requests_by_minute(parsed: DataFrame) -> DataFrame:
-    """Lines per UTC (hour, minute) of the day, dates pooled; unreadable times left out."""
+    """Lines per UTC (hour, minute) of the day, dates pooled; unreadable times left out.
+
+    Lines without a time fall into one NULL group that counts no ``ts`` and
+    is dropped after the aggregate. A ``ts IS NOT NULL`` filter before it
+    would be pushed under the parse and run the time parser twice per line.
+    """
     return (
-        parsed.where(F.col("ts").isNotNull())
-        .groupBy(utc_hour(F.col("ts")).alias("hour"), utc_minute(F.col("ts")).alias("minute"))
-        .agg(F.count("*").alias("requests"))
+        parsed.groupBy(utc_hour(F.col("ts")).alias("hour"), utc_minute(F.col("ts")).alias("minute"))
+        .agg(F.count("ts").alias("requests"))
+        .where(F.col("requests") > 0)
     )
 
 

@@ -114,11 +114,17 @@ def distinct_ips_per_minute_approx(log: DataFrame, lg_config_k: int = 14) -> Dat
 
 
 def hourly_requests_by_status(log: DataFrame) -> DataFrame:
-    """Requests per whole UTC hour (date kept) and exact status text."""
+    """Requests per whole UTC hour (date kept) and exact status text.
+
+    Rows without a readable time fall into a NULL hour that counts no
+    ``ts`` and is dropped after the aggregate; filtering ``ts`` first would
+    be pushed under the parse and run the time parser twice per row.
+    """
     return (
-        log.where(F.col("ts").isNotNull() & F.col("status_code").isNotNull())
+        log.where(F.col("status_code").isNotNull())
         .groupBy(utc_hour_start(F.col("ts")).alias("hour_start"), "status_code")
-        .agg(F.count("*").alias("requests"))
+        .agg(F.count("ts").alias("requests"))
+        .where(F.col("requests") > 0)
     )
 
 
