@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ferrite.functions import decimal_to_double, digits_to_long, split_literal, strip_ws
+from ferrite.functions import split_literal, strip_ws
 
 QUOTE_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "adj_close", "volume"]
 _PRICES = ["open", "high", "low", "close", "adj_close"]
-_DATE = r"^[0-9]{4}\.[0-9]{1,2}\.[0-9]{1,2}$"
+# A well-formed line: a non-empty ticker, a yyyy.M.d date, five plain
+# decimal prices and an ASCII-digit volume, cut by commas into eight fields.
+_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+_QUOTE_LINE = rf"^[^,]+,[0-9]{{4}}\.[0-9]{{1,2}}\.[0-9]{{1,2}}(?:,{_NUMBER}){{5}},[0-9]+$"
 
 
 class MalformedQuoteError(ValueError):
@@ -27,29 +30,32 @@ def parse_quotes(lines: DataFrame, value: str = "value", keep: tuple[str, ...] =
 
     The stripped line must cut into exactly eight comma fields: a non-empty
     ticker, a real ``yyyy.M.d`` date, five plain decimal prices and an
-    ASCII-digit volume. For such a line the typed fields are set and
-    ``corrupt`` is NULL; for any other line every typed field is NULL and
-    ``corrupt`` holds the stripped line. NULL and blank lines give no row.
+    ASCII-digit volume that fits 64 bits. For such a line the typed fields
+    are set and ``corrupt`` is NULL; for any other line every typed field is
+    NULL and ``corrupt`` holds the stripped line. NULL and blank lines give
+    no row.
+
+    The shape is checked by one pattern over the whole line, so a filter on
+    the result (which Catalyst pushes into the parse) tests one pattern and
+    two values per line rather than one pattern per field.
     """
-    text = strip_ws(F.col(value))
-    fields = split_literal(F.col("_text"), ",")
-    date_text = F.get(fields, 1)
+    text = F.col("_text")
+    fields = split_literal(text, ",")
+    date = F.try_to_date(F.get(fields, 1), "yyyy.M.d")
+    volume = F.get(fields, 7).try_cast("bigint")
+    valid = text.rlike(_QUOTE_LINE) & date.isNotNull() & volume.isNotNull()
     typed = {
         "ticker": F.get(fields, 0),
-        "date": F.when(date_text.rlike(_DATE), F.try_to_date(date_text, "yyyy.M.d")),
-        **{name: decimal_to_double(F.get(fields, i + 2)) for i, name in enumerate(_PRICES)},
-        "volume": digits_to_long(F.get(fields, 7)),
+        "date": date,
+        **{name: F.get(fields, i + 2).try_cast("double") for i, name in enumerate(_PRICES)},
+        "volume": volume,
     }
     extra = [c for c in keep if c in lines.columns]
-    staged = lines.select(*extra, text.alias("_text")).where(F.col("_text") != "")
-    valid = (F.size(fields) == 8) & (typed["ticker"] != "")
-    for name in QUOTE_COLUMNS[1:]:
-        valid = valid & typed[name].isNotNull()
-    checked = staged.select(*extra, "_text", valid.alias("_valid"), *[typed[n].alias(n) for n in QUOTE_COLUMNS])
-    return checked.select(
+    staged = lines.select(*extra, strip_ws(F.col(value)).alias("_text")).where(text != "")
+    return staged.select(
         *extra,
-        *[F.when(F.col("_valid"), F.col(n)).alias(n) for n in QUOTE_COLUMNS],
-        F.when(~F.col("_valid"), F.col("_text")).alias("corrupt"),
+        *[F.when(valid, typed[n]).alias(n) for n in QUOTE_COLUMNS],
+        F.when(~valid, text).alias("corrupt"),
     )
 
 
