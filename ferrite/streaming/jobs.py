@@ -2,10 +2,15 @@
 
 Every job takes the folder files arrive in, a sink folder and a checkpoint
 folder, starts the query and returns a :class:`StreamRun`. Sources read
-with declared schemas. ``max_files_per_trigger=1`` (the default) makes every
-arriving file one micro-batch, which the per-batch results and the
-watermark rules are defined by; raise it to catch up faster where results
-do not depend on batch boundaries.
+with declared schemas.
+
+``max_files_per_trigger`` bounds how many arriving files one micro-batch
+reads. Jobs whose result does not depend on where batches start and end
+(running totals, complete-mode windows, joins, results keyed by the
+``batch_id`` the files arrive under) default to :data:`FILES_PER_TRIGGER`,
+so a backlog is worked off in a few large batches rather than one per file,
+while each batch's input stays bounded. The late-data job reads one file
+per trigger, because its watermark is defined by arriving files.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ from ferrite.sources.sinks import changelog_writer, partitioned_batch_writer, sn
 from ferrite.streaming.runner import StreamRun, start_stream
 
 BATCH_ID = T.StructField("batch_id", T.IntegerType())
+# Files one micro-batch may read in jobs whose results ignore batch boundaries.
+FILES_PER_TRIGGER = 32
 STREAM_STATIC_JOIN_TYPES = ("inner", "left")
 _LATE_ROWS_BY_PREVIOUS_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
 
@@ -40,7 +47,7 @@ def bad_user_requests_stream(
     checkpoint: str,
     status: str = "400",
     endpoint: str = "/users",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
     **csv_options: str,
 ) -> StreamRun:
     """Append requests failing with ``status`` on ``endpoint`` as comma-log files arrive.
@@ -56,7 +63,7 @@ def bad_user_requests_stream(
 
 
 def latency_stats_stream(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = 1, **csv_options: str
+    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = FILES_PER_TRIGGER, **csv_options: str
 ) -> StreamRun:
     """Running max, min and mean latency per (method, endpoint), updated after every batch.
 
@@ -70,14 +77,14 @@ def latency_stats_stream(
     )
 
 
-def word_split_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet", max_files_per_trigger: int = 1) -> StreamRun:
+def word_split_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet", max_files_per_trigger: int = FILES_PER_TRIGGER) -> StreamRun:
     """Append the space-separated tokens of arriving text lines."""
     lines = stream_files(spark, source, fmt, LINE, max_files_per_trigger)
     return start_stream(text_ops.tokenize(lines), sink, checkpoint, "files", "append")
 
 
 def char_counts_stream(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, window: str = "5 seconds", fmt: str = "parquet", max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, window: str = "5 seconds", fmt: str = "parquet", max_files_per_trigger: int = FILES_PER_TRIGGER
 ) -> StreamRun:
     """Lines and characters received per ``window`` of arrival (processing) time.
 
@@ -101,7 +108,7 @@ def _quote_stream(spark: SparkSession, source: str, max_files: int) -> DataFrame
 
 
 def quote_batch_counts_stream(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, measure: str = "ticker", max_files_per_trigger: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, measure: str = "ticker", max_files_per_trigger: int = FILES_PER_TRIGGER
 ) -> StreamRun:
     """Per arriving batch: quotes per ticker (``measure="ticker"``) or volume per date (``"date"``).
 
@@ -127,7 +134,7 @@ def quote_batch_counts_stream(
     return start_stream(lines, sink, checkpoint, "batches", "append", writer, schema=schema)
 
 
-def quote_json_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = 1) -> StreamRun:
+def quote_json_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> StreamRun:
     """Parse each arriving batch of the quote feed and save its valid quotes as JSON, one folder per batch.
 
     Folders are ``batch_id=<n>``; a batch without valid quotes writes
@@ -143,7 +150,7 @@ def quote_json_stream(spark: SparkSession, source: str, sink: str, checkpoint: s
     return start_stream(lines, sink, checkpoint, "batches", "append", writer, fmt="json", schema=schema)
 
 
-def traffic_events_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def traffic_events_stream(spark: SparkSession, source: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Typed traffic events from arriving JSON Lines files, with the declared four-field schema."""
     schema = with_field(TRAFFIC_JSON, "batch_id", T.IntegerType())
     return traffic_ops.type_traffic_events(stream_files(spark, source, "json", schema, max_files_per_trigger))
@@ -158,7 +165,7 @@ def traffic_window_stream(
     slide: str | None = None,
     by: tuple[str, ...] = (),
     top: bool = False,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> StreamRun:
     """Traffic totals per event-time window (and ``by`` columns), full table after every batch.
 
@@ -231,7 +238,7 @@ def book_author_stream_join(
     sink: str,
     checkpoint: str,
     how: str = "inner",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> StreamRun:
     """Match arriving books with a fixed author table; ``how`` is ``inner`` or ``left``.
 
@@ -253,7 +260,7 @@ def book_author_stream_stream_join(
     authors_source: str,
     sink: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> StreamRun:
     """Inner join of two arriving streams; a match is emitted once, when its later side arrives.
 

@@ -163,6 +163,22 @@ def test_stream_static_left_join_keeps_every_book(spark):
 def test_stream_stream_join_matches_across_batches(spark):
     root = work_dir(spark, "two-streams")
     books_in, authors_in = root + "/books", root + "/authors"
+    for batch, rows in enumerate(BOOKS):
+        _land(books_in, batch, [json.dumps(r) for r in rows], "json")
+    for batch, rows in enumerate(AUTHORS):
+        _land(authors_in, batch, [json.dumps(r) for r in rows], "json")
+    # One file per trigger, so the matching book and author rows arrive in different batches.
+    run = jobs.book_author_stream_stream_join(
+        spark, books_in, authors_in, root + "/out", root + "/checkpoint", max_files_per_trigger=1
+    ).wait(600)
+    got = sorted((r.book_id, r.book_name, r.author_name) for r in run.result(spark).collect())
+    assert got == [(1, "One", "Bo"), (1, "One", "Bo"), (2, "Two", "Ann")]
+    assert len([p for p in run.query.recentProgress if p["numInputRows"] > 0]) >= 3
+
+
+def test_stream_stream_join_in_large_batches_equals_one_file_per_batch(spark):
+    root = work_dir(spark, "two-streams-bulk")
+    books_in, authors_in = root + "/books", root + "/authors"
     for batch, rows in enumerate(BOOKS):
         _land(books_in, batch, [json.dumps(r) for r in rows], "json")
     for batch, rows in enumerate(AUTHORS):
