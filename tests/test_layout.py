@@ -64,3 +64,36 @@ def test_group_means_from_csv_infers_types(spark, tmp_path):
     out = passengers.passenger_group_means_from_csv(spark, path).collect()
     assert [(r.survived, r.pclass, r.avg_fare) for r in out] == [(0, 3, 3.625)]
     assert spark_rows(passengers.passenger_group_means(df)) == spark_rows(passengers.passenger_group_means_from_csv(spark, path))
+
+
+def test_order_time_reads_as_utc_in_any_session_zone(spark):
+    folder = data_dir("sf0.001")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        df = layout.repartition_even_job(spark, folder)
+        assert dict(df.dtypes)["ordered_at"] == "timestamp"
+        got = {r.transaction_id: r.s for r in df.select("transaction_id", F.unix_micros("ordered_at").alias("s")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    want = dict(
+        duck(folder)
+        .execute("SELECT transaction_id, epoch_us(ordered_at) FROM purchases")
+        .fetchall()
+    )
+    assert got == want
+
+
+def test_cached_table_is_scanned_from_memory_and_released(spark):
+    from ferrite.operators.layout import cached, cached_table
+
+    visits = spark.read.parquet(f"{data_dir('sf0.001')}/visits.parquet")
+    with cached_table(spark, visits, "visits_cached") as table:
+        assert "InMemoryRelation" in table.groupBy("user_id").count()._jdf.queryExecution().optimizedPlan().toString()
+        assert spark.catalog.isCached("visits_cached")
+        assert table.count() == visits.count()
+    assert not spark.catalog.tableExists("visits_cached")
+    with cached(visits.where("visits > 0")) as kept:
+        assert kept.is_cached
+        kept.count()
+    assert not kept.is_cached

@@ -71,3 +71,43 @@ def test_approx_distinct_within_bound(spark):
             assert r.approx_distinct_ips == n
         else:
             assert abs(r.approx_distinct_ips - n) <= 0.05 * n
+
+
+def test_time_parsing_is_strict_and_ignores_session_zone(spark):
+    rows = [
+        ("ok", "2024-03-04 00:00:00"),
+        ("leap", "2024-02-29 23:59:59"),
+        ("no-leap", "2023-02-29 10:00:00"),
+        ("hour-24", "2024-03-04 24:00:00"),
+        ("second-60", "2024-03-04 10:00:60"),
+        ("five-digit-year", "12024-03-04 10:00:00"),
+        ("iso-t", "2024-03-04T10:00:00"),
+        ("three-digit-minute", "2024-03-04 10:000:00"),
+    ]
+    raw = spark.createDataFrame(
+        [(ip, ts, "GET", "/", "200", "1") for ip, ts in rows],
+        "ip string, timestamp string, method string, endpoint string, status_code string, latency string",
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        typed = ops.type_request_log(raw).select("ip", F.unix_seconds("ts").alias("s"))
+        got = {r.ip: r.s for r in typed.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {
+        "ok": 1709510400,
+        "leap": 1709251199,
+        "no-leap": None,
+        "hour-24": None,
+        "second-60": None,
+        "five-digit-year": None,
+        "iso-t": None,
+        "three-digit-minute": None,
+    }
+
+
+def test_hourly_counts_parse_each_row_once(spark):
+    df = plans.hourly_requests_by_status_job(spark, data_dir("sf0.001"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("gettimestamp(") == 1
