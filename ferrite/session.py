@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(
@@ -20,13 +21,17 @@ def build_session(
     master: str | None = None,
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    rocksdb_state: bool = False,
 ) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     Adaptive execution stays on so Spark can coalesce small shuffle
-    partitions and split skewed join partitions at run time. The session
-    time zone is UTC; the jobs build their timestamps in UTC explicitly, so
-    results do not depend on it, but displayed values do.
+    partitions and split skewed join partitions at run time.
+    ``rocksdb_state=True`` keeps streaming state in RocksDB, for queries
+    whose state outgrows executor heap; for small state the default store
+    has less overhead per micro-batch. The session time zone is UTC; the
+    jobs build their timestamps in UTC explicitly, so results do not depend
+    on it, but displayed values do.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -38,6 +43,12 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
+    if rocksdb_state:
+        # Stream state (window totals, running stats, join buffers) off the
+        # JVM heap, so large state causes no long GC pauses, checkpointed as
+        # per-batch changelogs rather than full snapshots.
+        conf["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
+        conf["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

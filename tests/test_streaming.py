@@ -48,6 +48,24 @@ def test_late_rows_follow_the_watermark_of_earlier_batches(spark):
     assert got == {("09:05", 2), ("08:55", 2), ("09:15", 1), ("09:10", 1)}
 
 
+def test_late_rows_with_state_in_rocksdb(spark):
+    from ferrite.session import ROCKSDB_STATE_STORE
+
+    times = ["09:08", "08:59", "08:45", "08:54", "08:55", "09:19", "09:11", "09:07", "09:04"]
+    source, sink, checkpoint = _folders(spark, "late-rows-rocksdb")
+    for batch, hhmm in enumerate(times):
+        _land(source, batch, [_event("a.example", 1, f"2024-03-04T{hhmm}:00")], "json")
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, ROCKSDB_STATE_STORE)
+    try:
+        run = jobs.traffic_watermark_stream(spark, source, sink, checkpoint).wait(600)
+    finally:
+        spark.conf.set(key, before)
+    got = {(r.window_start.strftime("%H:%M"), r.total_count) for r in run.result(spark).collect()}
+    assert got == {("09:05", 2), ("08:55", 2), ("09:15", 1), ("09:10", 1)}
+
+
 def test_late_rows_in_one_batch_all_count(spark):
     times = ["09:08", "08:59", "08:45", "08:54", "08:55", "09:19", "09:11", "09:07", "09:04"]
     source, sink, checkpoint = _folders(spark, "one-batch")
