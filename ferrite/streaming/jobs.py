@@ -150,6 +150,30 @@ def quote_json_stream(spark: SparkSession, source: str, sink: str, checkpoint: s
     return start_stream(lines, sink, checkpoint, "batches", "append", writer, fmt="json", schema=schema)
 
 
+def quote_filter_stream(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    ticker: str | None = None,
+    min_volume: int | None = None,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
+) -> StreamRun:
+    """Append the valid quotes of arriving quote files that pass the given filters.
+
+    ``ticker`` keeps one ticker (exact text); ``min_volume`` keeps quotes
+    traded strictly above it. A stateless filter: each batch's matches are
+    appended to a Parquet file sink with the ``batch_id`` they arrived in.
+    """
+    quotes = quote_ops.valid_quotes(quote_ops.parse_quotes(_quote_stream(spark, source, max_files_per_trigger)))
+    if ticker is not None:
+        quotes = quote_ops.for_ticker(quotes, ticker)
+    if min_volume is not None:
+        quotes = quote_ops.volume_above(quotes, min_volume)
+    out = quotes.select("batch_id", *quote_ops.QUOTE_COLUMNS)
+    return start_stream(out, sink, checkpoint, "files", "append")
+
+
 def traffic_events_stream(spark: SparkSession, source: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Typed traffic events from arriving JSON Lines files, with the declared four-field schema."""
     schema = with_field(TRAFFIC_JSON, "batch_id", T.IntegerType())

@@ -222,3 +222,15 @@ def test_processing_time_counts_total_every_character(spark):
     run = jobs.char_counts_stream(spark, source, sink, checkpoint, fmt="text").wait(600)
     totals = run.result(spark).agg(F.sum("lines"), F.sum("chars")).first()
     assert tuple(totals) == (3, 5)
+
+
+def test_quote_filters_on_a_stream(spark):
+    source, sink, checkpoint = _folders(spark, "quote-filter")
+    _land(source, 0, ["Ticker,Date,Open,High,Low,Close,Adj Close,Volume", "ABC,2024.3.4,1,2,0.5,1.5,1.5,300"], "txt")
+    _land(source, 1, ["ABC,2024.3.5,1,2,0.5,1.5,1.5,100", "XYZ,2024.3.5,1,2,0.5,1.5,1.5,900", "ABC,2024.3.6,1,2,1,1,1,n/a"], "txt")
+    text = spark.read.text(source)
+    staged = work_dir(spark, "quote-filter-parquet")
+    text.write.partitionBy("batch_id").parquet(staged)
+    run = jobs.quote_filter_stream(spark, staged, sink, checkpoint, ticker="ABC", min_volume=200).wait(600)
+    got = sorted((r.batch_id, r.ticker, str(r.date), r.volume) for r in run.result(spark).collect())
+    assert got == [(0, "ABC", "2024-03-04", 300)]
