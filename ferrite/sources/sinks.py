@@ -31,18 +31,13 @@ def snapshot_writer(path: str, fmt: str = "parquet", transform: Callable[[DataFr
 def changelog_writer(path: str) -> BatchFunction:
     """For update mode: keep each batch's changed rows in ``path/_batch=<id>``.
 
-    A retried batch overwrites only its own folder. Read the latest value of
-    every key with :func:`latest_per_key`.
+    Each batch writes its own folder, so a retried batch overwrites only
+    that folder, and no write has to list or rename the folders of earlier
+    batches. Read the latest value of every key with :func:`latest_per_key`.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
-        (
-            stamped.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COL)
-            .parquet(path)
-        )
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COL}={batch_id}")
 
     return write
 
