@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferrite.functions import digits_to_int, parse_ymd_hms, utc_hour, utc_hour_start, utc_minute
+from ferrite.operators.delimited import parse_delimited
 from ferrite.operators.ranking import top_k
+from ferrite.schemas import REQUEST_LOG_TEXT
 
 TYPED_COLUMNS = ["ip", "ts", "method", "endpoint", "status_code", "latency"]
 
@@ -40,6 +42,15 @@ def type_request_log(raw: DataFrame, keep: tuple[str, ...] = ("batch_id",)) -> D
     )
 
 
+def type_request_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("batch_id",)) -> DataFrame:
+    """Type raw comma-log lines (a ``value`` column, e.g. from a socket or text stream).
+
+    Cuts each line into the six text fields by position (no quoting), then
+    applies :func:`type_request_log`.
+    """
+    return type_request_log(parse_delimited(lines, REQUEST_LOG_TEXT, value, ",", keep), keep)
+
+
 def with_latency_seconds(log: DataFrame) -> DataFrame:
     """Add latency in seconds by true division (87 ms gives 0.087)."""
     return log.withColumn("latency_seconds", F.col("latency") / F.lit(1000.0))
