@@ -10,26 +10,38 @@ from ferrite.sources import read_csv_schema, read_table
 
 from pyspark.sql import types as T
 
+# Catalog name of the typed request log that load_request_log keeps.
+TYPED_LOG_TABLE = "request_log_typed"
+
 
 def typed_request_log(spark: SparkSession, folder: str) -> DataFrame:
     """The typed request log straight from the raw table."""
     return ops.type_request_log(read_table(spark, folder, "request_log"))
 
 
-def load_request_log(spark: SparkSession, source: str, table_path: str, **csv_options: str) -> DataFrame:
-    """Read arriving comma-log files, type them and keep the typed log as a Parquet table.
+def load_request_log(
+    spark: SparkSession,
+    source: str,
+    table_path: str,
+    table: str = TYPED_LOG_TABLE,
+    **csv_options: str,
+) -> DataFrame:
+    """Read arriving comma-log files, type them and keep the typed log as a catalog table.
 
     ``source`` holds headerless six-field comma text, in sub-folders
     ``batch_id=<n>`` named after the arriving file; ``csv_options`` pass
     reader settings such as ``nullValue``. Rows with unreadable time
-    or latency are kept with NULL there. The typed table is written to
-    ``table_path`` (replaced if present) and returned as read back, so later
-    log jobs start from typed columns instead of re-parsing text.
+    or latency are kept with NULL there. The typed log is saved as the
+    Parquet table ``table`` stored at ``table_path`` (both replaced if
+    present) and returned as read from the catalog, so later log jobs
+    (``spark.table(table)`` into the operators of
+    :mod:`ferrite.operators.request_log`) start from typed columns instead
+    of re-parsing text.
     """
     raw = read_csv_schema(spark, source, with_field(REQUEST_LOG_TEXT, "batch_id", T.IntegerType()), **csv_options)
     typed = ops.type_request_log(raw)
-    typed.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    typed.write.mode("overwrite").format("parquet").option("path", table_path).saveAsTable(table)
+    return spark.table(table)
 
 
 def bad_user_requests_job(spark: SparkSession, folder: str, status: str = "400", endpoint: str = "/users") -> DataFrame:

@@ -80,3 +80,19 @@ def test_key_value_lines_have_typed_keys_and_null_blanks(spark):
     df = read_key_value(spark, folder, "user_id", "name")
     assert [tuple(r) for r in df.orderBy("user_id").collect()] == [(9, "nine"), (10, "ten"), (100, None)]
     assert df.orderBy(F.desc("user_id")).first().user_id == 100
+
+
+def test_loaded_log_is_a_catalog_table_later_jobs_read(spark):
+    from ferrite.plans.request_log import load_request_log
+
+    root = work_dir(spark, "load")
+    _write(root + "/in/batch_id=0", "part-0.csv", LOG_LINES[:2])
+    _write(root + "/in/batch_id=1", "part-1.csv", LOG_LINES[2:])
+    loaded = load_request_log(spark, root + "/in", root + "/typed", table="request_log_typed_test")
+    assert loaded.count() == 4
+    assert spark.catalog.tableExists("request_log_typed_test")
+    stats = {(r.method, r.endpoint): r.max_latency for r in log_ops.latency_stats(spark.table("request_log_typed_test")).collect()}
+    assert stats[("GET", "/users")] == 87 and stats[("POST", "/users")] is None
+    assert sorted(r.batch_id for r in loaded.collect()) == [0, 0, 1, 1]
+    again = load_request_log(spark, root + "/in", root + "/typed", table="request_log_typed_test")
+    assert again.count() == 4
