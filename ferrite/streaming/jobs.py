@@ -15,6 +15,8 @@ per trigger, because its watermark is defined by arriving files.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +37,27 @@ STREAM_STATIC_JOIN_TYPES = ("inner", "left")
 _LATE_ROWS_BY_PREVIOUS_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
+@contextmanager
+def _late_rows_by_latest_watermark(spark: SparkSession):
+    """Start a single-aggregate watermarked query that judges late rows by the latest watermark.
+
+    Spark judges late rows by the watermark one batch older than the one it
+    evicts state with; that lag only serves chains of stateful operators.
+    A query with one aggregate can judge lateness by the watermark of all
+    earlier batches. A query keeps the setting it was started with, so the
+    session's own value is restored once the query has started.
+    """
+    previous = spark.conf.get(_LATE_ROWS_BY_PREVIOUS_WATERMARK, None)
+    spark.conf.set(_LATE_ROWS_BY_PREVIOUS_WATERMARK, "false")
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_LATE_ROWS_BY_PREVIOUS_WATERMARK)
+        else:
+            spark.conf.set(_LATE_ROWS_BY_PREVIOUS_WATERMARK, previous)
+
+
 def _log_stream(spark: SparkSession, source: str, max_files: int, **csv_options: str) -> DataFrame:
     schema = with_field(REQUEST_LOG_TEXT, "batch_id", T.IntegerType())
     return log_ops.type_request_log(stream_files(spark, source, "csv", schema, max_files, **csv_options))
@@ -190,16 +213,31 @@ def traffic_window_stream(
     by: tuple[str, ...] = (),
     top: bool = False,
     max_files_per_trigger: int = FILES_PER_TRIGGER,
+    watermark: str | None = None,
 ) -> StreamRun:
     """Traffic totals per event-time window (and ``by`` columns), full table after every batch.
 
     Complete mode keeps every window in state, which is what re-emitting the
-    full table requires; use :func:`traffic_watermark_stream` to bound state.
-    With ``top=True`` each snapshot is reduced to the busiest ``by`` value of
-    every window (ties kept) before it is written.
+    full table requires. With ``top=True`` each snapshot is reduced to the
+    busiest ``by`` value of every window (ties kept) before it is written.
+
+    ``watermark`` (such as ``"2 hours"``) bounds the state instead: rows
+    more than that behind the latest event time seen are dropped, windows
+    the watermark has passed are released, and the query runs in update
+    mode, emitting only changed windows. The result read back is each
+    window's latest total. Ranking needs every total of a window at once,
+    so ``top`` cannot be combined with a watermark.
     """
     events = traffic_events_stream(spark, source, max_files_per_trigger)
+    if watermark:
+        if top:
+            raise ValueError("top needs complete mode; it cannot be combined with a watermark")
+        events = events.withWatermark("time", watermark)
     totals = traffic_ops.window_totals(events, duration, slide, by)
+    if watermark:
+        keys = ["window_start", "window_end", *by]
+        with _late_rows_by_latest_watermark(spark):
+            return start_stream(totals, sink, checkpoint, "changelog", "update", changelog_writer(sink), keys=keys)
     if top:
         if len(by) != 1:
             raise ValueError("top needs exactly one 'by' column")
@@ -230,19 +268,8 @@ def traffic_watermark_stream(
     """
     events = traffic_events_stream(spark, source, max_files_per_trigger).withWatermark("time", delay)
     totals = traffic_ops.window_totals(events, window)
-    # Spark judges late rows by the watermark one batch older than the one
-    # it evicts state with; that lag only serves chains of stateful
-    # operators. This query has one, so judge lateness by the watermark of
-    # all earlier batches. The query keeps the setting it was started with.
-    previous = spark.conf.get(_LATE_ROWS_BY_PREVIOUS_WATERMARK, None)
-    spark.conf.set(_LATE_ROWS_BY_PREVIOUS_WATERMARK, "false")
-    try:
+    with _late_rows_by_latest_watermark(spark):
         return start_stream(totals, sink, checkpoint, "changelog", "update", changelog_writer(sink), keys=["window_start"])
-    finally:
-        if previous is None:
-            spark.conf.unset(_LATE_ROWS_BY_PREVIOUS_WATERMARK)
-        else:
-            spark.conf.set(_LATE_ROWS_BY_PREVIOUS_WATERMARK, previous)
 
 
 def _books(spark: SparkSession, source: str, max_files: int) -> DataFrame:

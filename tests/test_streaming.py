@@ -234,3 +234,20 @@ def test_quote_filters_on_a_stream(spark):
     run = jobs.quote_filter_stream(spark, staged, sink, checkpoint, ticker="ABC", min_volume=200).wait(600)
     got = sorted((r.batch_id, r.ticker, str(r.date), r.volume) for r in run.result(spark).collect())
     assert got == [(0, "ABC", "2024-03-04", 300)]
+
+
+def test_window_totals_with_a_watermark_release_old_windows(spark):
+    source, sink, checkpoint = _folders(spark, "hourly-watermark")
+    _land(source, 0, [_event("a.example", 2, "2024-03-04T10:10:00"), _event("b.example", 1, "2024-03-04T10:20:00")], "json")
+    _land(source, 1, [_event("a.example", 3, "2024-03-04T13:05:00")], "json")
+    # Three hours behind the latest event: past the one-hour watermark, so dropped.
+    _land(source, 2, [_event("a.example", 5, "2024-03-04T10:30:00"), _event("a.example", 1, "2024-03-04T12:45:00")], "json")
+    run = jobs.traffic_window_stream(
+        spark, source, sink, checkpoint, "1 hour", watermark="1 hour", max_files_per_trigger=1
+    ).wait(600)
+    got = {(r.window_start.strftime("%H:%M"), r.total_count) for r in run.result(spark).collect()}
+    assert got == {("10:00", 3), ("12:00", 1), ("13:00", 3)}
+    state = run.query.lastProgress["stateOperators"][0]
+    assert state["numRowsTotal"] <= 2
+    with pytest.raises(ValueError):
+        jobs.traffic_window_stream(spark, source, sink, checkpoint, by=("domain",), top=True, watermark="1 hour")
