@@ -65,16 +65,28 @@ WHERE r = 1
 # Late rows: before batch b the watermark is the latest event time of all
 # earlier batches minus 10 minutes; a row whose 5-minute window ends at or
 # before it is not counted.
-TRAFFIC_WATERMARK_SUM_SQL = f"""
+def watermarked_totals_sql(window: str, delay: str) -> str:
+    """DuckDB statement of watermarked window totals, one arriving file per batch.
+
+    ``window`` and ``delay`` are DuckDB interval texts such as ``'5 MINUTE'``.
+    Before each batch the watermark is the latest time of all earlier
+    batches minus ``delay``; a row counts unless its window ends at or
+    before that watermark.
+    """
+    return f"""
 WITH p AS ({PARSED_TRAFFIC_SQL}),
 b AS (SELECT batch_id, max(time) AS latest FROM p GROUP BY batch_id),
 w AS (SELECT batch_id,
-             max(latest) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 MINUTE AS watermark
+             max(latest) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL {delay} AS watermark
       FROM b),
-k AS (SELECT p.count, time_bucket(INTERVAL 5 MINUTE, p.time) AS window_start, w.watermark
+k AS (SELECT p.count, time_bucket(INTERVAL {window}, p.time) AS window_start, w.watermark
       FROM p JOIN w USING (batch_id))
-SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, CAST(sum(count) AS BIGINT) AS total_count
+SELECT window_start, window_start + INTERVAL {window} AS window_end, CAST(sum(count) AS BIGINT) AS total_count
 FROM k
-WHERE watermark IS NULL OR window_start + INTERVAL 5 MINUTE > watermark
+WHERE watermark IS NULL OR window_start + INTERVAL {window} > watermark
 GROUP BY 1, 2
 """
+
+
+TRAFFIC_WATERMARK_SUM_SQL = watermarked_totals_sql("5 MINUTE", "10 MINUTE")
+TRAFFIC_HOURLY_TOTAL_BOUNDED_SQL = watermarked_totals_sql("1 HOUR", "2 HOUR")
