@@ -58,13 +58,16 @@ def test_latency_compares_numbers_not_text(spark):
     assert stats["/b"].max_latency is None and stats["/b"].mean_latency is None
 
 
-def test_approx_distinct_within_bound(spark):
-    folder = data_dir("odd")
+@pytest.mark.parametrize("scale", ["odd", "sf0.1"])
+def test_approx_distinct_within_bound(spark, scale):
+    folder = data_dir(scale)
     approx = plans.distinct_ips_per_minute_approx_job(spark, folder)
     exact = plans.ips_by_minute_job(spark, folder)
     on = approx["hour"].eqNullSafe(exact["hour"]) & approx["minute"].eqNullSafe(exact["minute"])
     joined = approx.join(exact, on, "full").select("approx_distinct_ips", "distinct_ip_count").collect()
     assert joined
+    if scale == "sf0.1":
+        assert sum(r.distinct_ip_count >= 10 for r in joined) > 1000
     for r in joined:
         n = r.distinct_ip_count
         if n < 10:
