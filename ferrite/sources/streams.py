@@ -17,21 +17,27 @@ def stream_files(
     fmt: str,
     schema: T.StructType | str,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
     **options: str,
 ) -> DataFrame:
     """A streaming frame over files arriving in ``path`` (csv, json, text or parquet).
 
     A declared schema is required: a stream cannot infer one without
     re-reading its input. ``max_files_per_trigger=1`` makes every arriving
-    file its own micro-batch, which per-batch results depend on. Sub-folders
-    named ``key=value`` fill the partition columns the schema names.
+    file its own micro-batch, which per-batch results depend on.
+    ``max_bytes_per_trigger`` bounds a micro-batch by input size instead,
+    the better bound when file sizes vary; it takes precedence over the file
+    count, as Spark accepts only one of the two. Sub-folders named
+    ``key=value`` fill the partition columns the schema names.
     """
     reader = spark.readStream.format(fmt).schema(schema)
     if fmt == "csv":
         reader = reader.options(
             header="false", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
         )
-    if max_files_per_trigger:
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
+    elif max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.options(**options).load(path)
 

@@ -96,3 +96,15 @@ def test_loaded_log_is_a_catalog_table_later_jobs_read(spark):
     assert sorted(r.batch_id for r in loaded.collect()) == [0, 0, 1, 1]
     again = load_request_log(spark, root + "/in", root + "/typed", table="request_log_typed_test")
     assert again.count() == 4
+
+
+def test_stream_batches_bounded_by_bytes(spark):
+    from ferrite.sources import stream_files
+
+    root = work_dir(spark, "bytes-per-trigger")
+    for i in range(4):
+        _write(root + "/in", f"part-{i}.txt", [f"line {i} " + "x" * 200])
+    lines = stream_files(spark, root + "/in", "text", "value string", max_files_per_trigger=10, max_bytes_per_trigger=300)
+    run = start_stream(lines, root + "/out", root + "/checkpoint", "files").wait(600)
+    assert run.result(spark).count() == 4
+    assert len([p for p in run.query.recentProgress if p["numInputRows"] > 0]) >= 2
