@@ -58,21 +58,19 @@ def partitioned_batch_writer(
     transform: Callable[[DataFrame], DataFrame],
     partition_col: str = "batch_id",
     fmt: str = "parquet",
-    skip_empty: bool = True,
 ) -> BatchFunction:
     """Write ``transform(batch)`` into ``path/<partition_col>=<value>`` folders.
 
     Dynamic partition overwrite replaces only the folders the batch
     writes, so a retried batch replaces its own output and other batches
-    stay. With ``skip_empty`` a batch with no rows writes nothing.
+    stay. A batch whose result has no rows writes no folder; the write is
+    the batch's only job, so the batch is computed once.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch)
-        if skip_empty and out.isEmpty():
-            return
         (
-            out.write.mode("overwrite")
+            transform(batch)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
             .format(fmt)
