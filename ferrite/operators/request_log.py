@@ -84,6 +84,16 @@ def with_minute_of_day(log: DataFrame) -> DataFrame:
     return log.withColumn("hour", utc_hour(F.col("ts"))).withColumn("minute", utc_minute(F.col("ts")))
 
 
+def ip_counts_by_minute(log: DataFrame) -> DataFrame:
+    """Long form of the per-minute address sets: requests per (hour, minute, ip), dates pooled.
+
+    One row per address and minute of the day, so no value grows with the
+    log however many addresses a minute sees. Rows with unreadable time
+    form the NULL hour and minute; rows without an address the NULL ip.
+    """
+    return with_minute_of_day(log).groupBy("hour", "minute", "ip").agg(F.count("*").alias("requests"))
+
+
 def ips_by_minute(log: DataFrame) -> DataFrame:
     """Per minute of the day (dates pooled): distinct addresses, request count, distinct count.
 
@@ -92,11 +102,7 @@ def ips_by_minute(log: DataFrame) -> DataFrame:
     spread and pre-aggregated, and the final step collects each minute's
     distinct addresses only - the list the result has to hold anyway.
     """
-    per_ip = (
-        with_minute_of_day(log)
-        .groupBy("hour", "minute", "ip")
-        .agg(F.count("*").alias("n"))
-    )
+    per_ip = ip_counts_by_minute(log).withColumnRenamed("requests", "n")
     return per_ip.groupBy("hour", "minute").agg(
         F.sort_array(F.collect_list("ip")).alias("ip_list"),
         F.sum(F.when(F.col("ip").isNotNull(), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("ip_count"),

@@ -61,6 +61,11 @@ def ips_by_minute_job(spark: SparkSession, folder: str) -> DataFrame:
     return ops.ips_by_minute(typed_request_log(spark, folder))
 
 
+def ip_counts_by_minute_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per minute of the day and client address, one row each."""
+    return ops.ip_counts_by_minute(typed_request_log(spark, folder))
+
+
 def distinct_ips_per_minute_approx_job(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct addresses and exact request count per minute of the day."""
     return ops.distinct_ips_per_minute_approx(typed_request_log(spark, folder))
@@ -126,6 +131,12 @@ FROM ({TYPED_REQUEST_LOG_SQL}) t
 GROUP BY 1, 2
 """
 
+IP_COUNTS_BY_MINUTE_SQL = f"""
+SELECT CAST(hour(ts) AS INTEGER) AS hour, CAST(minute(ts) AS INTEGER) AS minute, ip, count(*) AS requests
+FROM ({TYPED_REQUEST_LOG_SQL}) t
+GROUP BY 1, 2, 3
+"""
+
 HOURLY_REQUESTS_BY_STATUS_SQL = f"""
 SELECT date_trunc('hour', ts) AS hour_start, status_code, count(*) AS requests
 FROM ({TYPED_REQUEST_LOG_SQL}) t

@@ -11,6 +11,7 @@ CASES = [
     (plans.bad_user_requests_job, plans.BAD_USER_REQUESTS_SQL),
     (plans.latency_stats_job, plans.LATENCY_STATS_SQL),
     (plans.ips_by_minute_job, plans.IPS_BY_MINUTE_SQL),
+    (plans.ip_counts_by_minute_job, plans.IP_COUNTS_BY_MINUTE_SQL),
     (plans.hourly_requests_by_status_job, plans.HOURLY_REQUESTS_BY_STATUS_SQL),
     (plans.top_ips_by_requests_job, plans.TOP_IPS_BY_REQUESTS_SQL),
     (plans.slowest_endpoints_job, plans.SLOWEST_ENDPOINTS_SQL),
@@ -114,3 +115,15 @@ def test_hourly_counts_parse_each_row_once(spark):
     df = plans.hourly_requests_by_status_job(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("gettimestamp(") == 1
+
+
+def test_long_form_sums_to_the_minute_lists(spark):
+    folder = data_dir("odd")
+    lists = plans.ips_by_minute_job(spark, folder)
+    long_form = plans.ip_counts_by_minute_job(spark, folder)
+    summed = long_form.where(F.col("ip").isNotNull()).groupBy("hour", "minute").agg(
+        F.sum("requests").alias("ip_count"), F.count("*").alias("distinct_ip_count")
+    )
+    want = {(r.hour, r.minute): (r.ip_count, r.distinct_ip_count) for r in lists.collect() if r.ip_count}
+    got = {(r.hour, r.minute): (r.ip_count, r.distinct_ip_count) for r in summed.collect()}
+    assert got == want
