@@ -64,12 +64,15 @@ def partitioned_batch_writer(
     Dynamic partition overwrite replaces only the folders the batch
     writes, so a retried batch replaces its own output and other batches
     stay. A batch whose result has no rows writes no folder; the write is
-    the batch's only job, so the batch is computed once.
+    the batch's only job, so the batch is computed once. Rows are gathered
+    by ``partition_col`` first, so each folder gets one file rather than
+    one per upstream task.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             transform(batch)
+            .repartition(partition_col)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
