@@ -4,7 +4,7 @@ All of them are built from Spark's JVM-side functions, so they stay inside
 whole-stage code generation and work the same on batch and streaming frames.
 """
 
-from ferrite.functions.numbers import decimal_to_double, digits_to_int, digits_to_long
+from ferrite.functions.numbers import digits_to_int
 from ferrite.functions.text import split_literal, strip_ws
 from ferrite.functions.time import (
     parse_clf_time,
@@ -17,9 +17,7 @@ from ferrite.functions.time import (
 )
 
 __all__ = [
-    "decimal_to_double",
     "digits_to_int",
-    "digits_to_long",
     "parse_clf_time",
     "parse_iso_time",
     "parse_ymd_hms",

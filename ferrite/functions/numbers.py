@@ -10,25 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DIGITS = r"^[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def digits_to_int(col: Column, trim_spaces: bool = True) -> Column:
     """Integer of text made of ASCII digits only (after trimming spaces), else NULL."""
     text = F.trim(col) if trim_spaces else col
     return F.when(text.rlike(_DIGITS), text.try_cast("int"))
-
-
-def digits_to_long(col: Column, trim_spaces: bool = False) -> Column:
-    """Like :func:`digits_to_int` with a 64-bit result."""
-    text = F.trim(col) if trim_spaces else col
-    return F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
-
-
-def decimal_to_double(col: Column) -> Column:
-    """Double of text written as a plain decimal number (optional sign and fraction), else NULL.
-
-    Words and forms Spark would otherwise accept, such as ``NaN``,
-    ``Infinity`` or ``1e5``, give NULL.
-    """
-    return F.when(col.rlike(_DECIMAL), col.try_cast("double"))

@@ -21,10 +21,6 @@ _NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 _QUOTE_LINE = rf"^[^,]+,[0-9]{{4}}\.[0-9]{{1,2}}\.[0-9]{{1,2}}(?:,{_NUMBER}){{5}},[0-9]+$"
 
 
-class MalformedQuoteError(ValueError):
-    """Raised by :func:`require_valid` when a feed must not contain bad lines."""
-
-
 def parse_quotes(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("batch_id",)) -> DataFrame:
     """Typed quotes plus ``corrupt``, one row per non-blank line.
 
