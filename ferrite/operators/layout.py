@@ -24,15 +24,19 @@ def coalesce_partitions(df: DataFrame, partitions: int) -> DataFrame:
     return df.coalesce(partitions)
 
 
-def partition_profile(df: DataFrame) -> DataFrame:
+def partition_profile(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Rows per partition, one row for every partition including empty ones.
 
     Columns: ``partition_id``, ``rows`` and ``share`` (of all rows). Counting
-    is a per-partition aggregate; only one number per partition moves. The
-    partition count is plan metadata, read without running the frame.
+    is a per-partition aggregate; only one number per partition moves.
+    ``partitions`` is the frame's partition count when the caller knows it
+    (after ``repartition(n, ...)`` it is ``n``). Without it the count is
+    taken from ``df.rdd``, which for a shuffled frame under adaptive
+    execution first runs the shuffle's map stage as a job of its own.
     """
     spark = df.sparkSession
-    partitions = df.rdd.getNumPartitions()
+    if partitions is None:
+        partitions = df.rdd.getNumPartitions()
     counts = df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count("*").alias("rows"))
     ids = spark.range(partitions).select(F.col("id").cast("int").alias("partition_id"))
     profile = ids.join(F.broadcast(counts), "partition_id", "left").fillna(0, ["rows"])

@@ -43,7 +43,7 @@ def partition_profile_job(spark: SparkSession, folder: str, partitions: int = 10
     Shows what a keyed shuffle does to a skewed key: the partition holding
     the busiest user stands out, and empty partitions are listed with 0.
     """
-    return ops.partition_profile(ops.repartition_by_key(read_purchases(spark, folder), partitions, key))
+    return ops.partition_profile(ops.repartition_by_key(read_purchases(spark, folder), partitions, key), partitions)
 
 
 def write_bucketed_tables(spark: SparkSession, folder: str, buckets: int = 8, location: str | None = None) -> DataFrame:

@@ -97,3 +97,15 @@ def test_cached_table_is_scanned_from_memory_and_released(spark):
         assert kept.is_cached
         kept.count()
     assert not kept.is_cached
+
+
+def test_partition_profile_with_known_count_runs_nothing_until_asked(spark):
+    from ferrite.operators.layout import partition_profile, repartition_by_key
+
+    tracker = spark.sparkContext.statusTracker()
+    orders = spark.read.parquet(f"{data_dir('odd')}/purchases.parquet")
+    before = len(tracker.getJobIdsForGroup(None))
+    profile = partition_profile(repartition_by_key(orders, 10, "user_id"), 10)
+    assert len(tracker.getJobIdsForGroup(None)) == before
+    unknown = partition_profile(repartition_by_key(orders, 10, "user_id"))
+    assert sorted(tuple(r) for r in profile.collect()) == sorted(tuple(r) for r in unknown.collect())
