@@ -155,6 +155,30 @@ def test_quote_json_writes_one_folder_per_batch_with_quotes(spark):
     ]
 
 
+def test_quote_json_resumes_after_a_stop_without_loss_or_repeat(spark):
+    source, sink, checkpoint = _folders(spark, "quote-json-restart")
+
+    def land(batch):
+        frame = spark.createDataFrame([(line,) for line in QUOTES[batch]], "value string").coalesce(1)
+        path = f"{source}/batch_id={batch}"
+        frame.write.parquet(path)
+        _CLOCK[0] += 10
+        for name_ in os.listdir(path):
+            os.utime(os.path.join(path, name_), (_CLOCK[0], _CLOCK[0]))
+
+    for batch in (0, 1):
+        land(batch)
+    first = jobs.quote_json_stream(spark, source, sink, checkpoint, max_files_per_trigger=1).wait(600)
+    assert first.result(spark).count() == 4
+    for batch in (2, 3):
+        land(batch)
+    second = jobs.quote_json_stream(spark, source, sink, checkpoint, max_files_per_trigger=1).wait(600)
+    processed = [p["numInputRows"] for p in second.query.recentProgress if p["numInputRows"] > 0]
+    assert processed == [2, 1]
+    rows = second.result(spark).collect()
+    assert sorted((r.batch_id, r.volume) for r in rows) == [(0, 7), (0, 100), (1, 50), (1, 50), (3, 1)]
+
+
 BOOKS = [[{"id": 1, "name": "One", "year": 1900}], [{"id": 2, "name": "Two", "year": None}], [{"id": 1, "name": "One", "year": 1900}]]
 AUTHORS = [[{"id": 10, "name": "Ann", "book_id": 2}], [{"id": 11, "name": "Bo", "book_id": 1}, {"id": 12, "name": "Cy", "book_id": None}]]
 
