@@ -10,7 +10,9 @@ reads. Jobs whose result does not depend on where batches start and end
 ``batch_id`` the files arrive under) default to :data:`FILES_PER_TRIGGER`,
 so a backlog is worked off in a few large batches rather than one per file,
 while each batch's input stays bounded. The late-data job reads one file
-per trigger, because its watermark is defined by arriving files.
+per trigger, because its watermark is defined by arriving files; with a
+watermark, which rows are late depends on where batches end, so watermarked
+window streams should be given ``max_files_per_trigger=1`` for the same rule.
 """
 
 from __future__ import annotations
@@ -225,7 +227,8 @@ def traffic_window_stream(
     more than that behind the latest event time seen are dropped, windows
     the watermark has passed are released, and the query runs in update
     mode, emitting only changed windows. The result read back is each
-    window's latest total. Ranking needs every total of a window at once,
+    window's latest total. The watermark advances once per micro-batch, so
+    ``max_files_per_trigger=1`` judges lateness file by file. Ranking needs every total of a window at once,
     so ``top`` cannot be combined with a watermark.
     """
     events = traffic_events_stream(spark, source, max_files_per_trigger)
