@@ -46,19 +46,25 @@ def partition_profile_job(spark: SparkSession, folder: str, partitions: int = 10
     return ops.partition_profile(ops.repartition_by_key(read_purchases(spark, folder), partitions, key), partitions)
 
 
-def write_bucketed_tables(spark: SparkSession, folder: str, buckets: int = 8, location: str | None = None) -> DataFrame:
+def write_bucketed_tables(
+    spark: SparkSession, folder: str, buckets: int = 8, location: str | None = None, files_per_bucket: int = 1
+) -> DataFrame:
     """Save users and purchases as Parquet catalog tables, ``buckets`` buckets by user id.
 
     Both tables are replaced. They are external tables under ``location``
     (a fresh folder under the session's checkpoint root by default) and
     remember the source folder in a table property, so readers can tell
-    which input they were built from. Returns one row per table: source,
-    row_count (read back from the written table) and bucket_count.
+    which input they were built from. ``files_per_bucket`` above 1 spreads
+    each bucket (and a busy user) over several writing tasks for large
+    inputs. Returns one row per table: source, row_count (read back from the
+    written table) and bucket_count.
     """
     root = location or work_dir(spark, "bucketed")
     counts = []
     for source, table in BUCKETED_TABLES.items():
-        ops.write_bucketed(read_table(spark, folder, source), table, "user_id", buckets, path=f"{root}/{table}")
+        ops.write_bucketed(
+            read_table(spark, folder, source), table, "user_id", buckets, path=f"{root}/{table}", files_per_bucket=files_per_bucket
+        )
         spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{folder}')")
         counts.append(
             spark.table(table).agg(F.count("*").alias("row_count")).select(

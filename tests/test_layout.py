@@ -109,3 +109,25 @@ def test_partition_profile_with_known_count_runs_nothing_until_asked(spark):
     assert len(tracker.getJobIdsForGroup(None)) == before
     unknown = partition_profile(repartition_by_key(orders, 10, "user_id"))
     assert sorted(tuple(r) for r in profile.collect()) == sorted(tuple(r) for r in unknown.collect())
+
+
+def test_bucketed_write_spreads_a_busy_key_over_several_files(spark):
+    from ferrite.operators.layout import write_bucketed
+    from ferrite.session import work_dir
+
+    folder = data_dir("sf0.01")
+    orders = spark.read.parquet(f"{folder}/purchases.parquet")
+    location = work_dir(spark, "bucketed-spread")
+    write_bucketed(orders, "purchases_bucketed_spread", "user_id", 8, path=location, files_per_bucket=4)
+    written = spark.table("purchases_bucketed_spread")
+    assert spark_rows(written) == spark_rows(orders)
+    busiest = orders.groupBy("user_id").count().orderBy(F.desc("count")).first().user_id
+    files = written.where(F.col("user_id") == busiest).select(F.input_file_name()).distinct().count()
+    assert files > 1
+    users = spark.read.parquet(f"{folder}/users.parquet")
+    write_bucketed(users, "users_bucketed_spread", "user_id", 8, path=work_dir(spark, "bucketed-users"))
+    from ferrite.operators.joins import sort_merge_join
+
+    joined = sort_merge_join(written, spark.table("users_bucketed_spread"), "user_id")
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == orders.join(users, "user_id").count()
