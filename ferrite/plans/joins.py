@@ -62,9 +62,17 @@ def visits_sorted_by_user_job(spark: SparkSession, folder: str) -> DataFrame:
     """All visit rows in ascending user id order, NULL ids first.
 
     A global sort: Spark samples the keys, range-partitions the rows and
-    sorts each range, so no single task sorts everything.
+    sorts each range, so no single task sorts everything. Rows of one user
+    may come in any order, so the visit count breaks ties: the range
+    boundaries can then fall inside a user with very many rows instead of
+    sending all of them to one task.
     """
-    return _visits(spark, folder).orderBy(F.col("user_id").asc_nulls_first())
+    return in_user_order(_visits(spark, folder))
+
+
+def in_user_order(visits: DataFrame) -> DataFrame:
+    """Visit rows sorted by user id (NULL first), ties broken by visit count (NULL first)."""
+    return visits.orderBy(F.col("user_id").asc_nulls_first(), F.col("visits").asc_nulls_first())
 
 
 def users_channels_cross_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,3 +92,21 @@ def test_join_on_keys_names_apart(spark):
     out = ops.join_on_keys(a, b, "book_id", "id", left_prefix="author_", right_prefix="b_")
     assert out.columns == ["author_id", "author_name", "book_id", "b_id", "b_name"]
     assert [tuple(r) for r in out.collect()] == [(1, "x", 10, 10, "B")]
+
+
+def test_global_sort_splits_a_busy_user_across_ranges(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up visits: one user with most of the rows, visit counts varying.
+    rows = [(7, v % 50) for v in range(4000)] + [(u, 1) for u in range(100)] + [(None, 3)]
+    visits = spark.createDataFrame(rows, "user_id bigint, visits int")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        ordered = plans.in_user_order(visits).withColumn("p", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert len({r.p for r in ordered if r.user_id == 7}) > 1
+    ids = [r.user_id for r in ordered]
+    assert ids[0] is None and ids[1:] == sorted(ids[1:])
