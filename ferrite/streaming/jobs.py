@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ferrite.operators import quotes as quote_ops
+from ferrite.operators.joins import broadcast_if_small
 from ferrite.operators import request_log as log_ops
 from ferrite.operators import text as text_ops
 from ferrite.operators import traffic as traffic_ops
@@ -36,6 +37,8 @@ BATCH_ID = T.StructField("batch_id", T.IntegerType())
 # Files one micro-batch may read in jobs whose results ignore batch boundaries.
 FILES_PER_TRIGGER = 32
 STREAM_STATIC_JOIN_TYPES = ("inner", "left")
+# A static side of a stream join is broadcast only up to this many rows.
+MAX_STATIC_BROADCAST_ROWS = 1_000_000
 _LATE_ROWS_BY_PREVIOUS_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
@@ -293,17 +296,22 @@ def book_author_stream_join(
     checkpoint: str,
     how: str = "inner",
     max_files_per_trigger: int = FILES_PER_TRIGGER,
+    max_broadcast_rows: int = MAX_STATIC_BROADCAST_ROWS,
 ) -> StreamRun:
     """Match arriving books with a fixed author table; ``how`` is ``inner`` or ``left``.
 
     A stream-static join keeps no state: each batch of books is joined with
     the author table as it is. Join types that would need the stream's
-    past rows (right, full) are refused here, before anything starts.
+    past rows (right, full) are refused here, before anything starts. An
+    author table of at most ``max_broadcast_rows`` rows (counted once, up
+    to that bound, when the query starts) is broadcast, so no batch
+    shuffles either side; a larger one is left to the planner.
     """
     if how not in STREAM_STATIC_JOIN_TYPES:
         raise ValueError(f"a stream joined to a static table supports {STREAM_STATIC_JOIN_TYPES}, not {how!r}")
     books = _books(spark, books_source, max_files_per_trigger)
-    joined = books.join(_authors(authors), "book_id", how)
+    static = broadcast_if_small(_authors(authors), max_broadcast_rows)
+    joined = books.join(static, "book_id", how)
     out = joined.select("book_id", "book_name", "year", "author_id", "author_name")
     return start_stream(out, sink, checkpoint, "files", "append")
 

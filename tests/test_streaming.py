@@ -275,3 +275,18 @@ def test_window_totals_with_a_watermark_release_old_windows(spark):
     assert state["numRowsTotal"] <= 2
     with pytest.raises(ValueError):
         jobs.traffic_window_stream(spark, source, sink, checkpoint, by=("domain",), top=True, watermark="1 hour")
+
+
+def test_stream_static_join_broadcasts_a_small_author_table(spark, capsys):
+    source, sink, checkpoint = _folders(spark, "static-broadcast")
+    for batch, rows in enumerate(BOOKS):
+        _land(source, batch, [json.dumps(r) for r in rows], "json")
+    authors = spark.createDataFrame([(11, "Bo", 1), (12, "Cy", 2)], "id bigint, name string, book_id bigint")
+    run = jobs.book_author_stream_join(spark, source, authors, sink, checkpoint, "inner").wait(600)
+    run.query.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    assert sorted((r.book_id, r.author_id) for r in run.result(spark).collect()) == [(1, 11), (1, 11), (2, 12)]
+    big = jobs.book_author_stream_join(
+        spark, source, authors, sink + "-big", checkpoint + "-big", "inner", max_broadcast_rows=1
+    ).wait(600)
+    assert sorted((r.book_id, r.author_id) for r in big.result(spark).collect()) == [(1, 11), (1, 11), (2, 12)]
