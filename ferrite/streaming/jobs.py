@@ -121,10 +121,10 @@ def char_counts_stream(
     not. The full table is re-emitted after every batch (complete mode).
     """
     lines = stream_files(spark, source, fmt, LINE, max_files_per_trigger)
-    arrived = lines.where(F.col("value").isNotNull()).withColumn("arrived_at", F.current_timestamp())
+    arrived = text_ops.char_count(lines.where(F.col("value").isNotNull())).withColumn("arrived_at", F.current_timestamp())
     counts = (
         arrived.groupBy(F.window("arrived_at", window).alias("window"))
-        .agg(F.count("*").alias("lines"), F.sum(F.length("value")).alias("chars"))
+        .agg(F.count("*").alias("lines"), F.sum("chars").alias("chars"))
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "lines", "chars")
     )
     return start_stream(counts, sink, checkpoint, "snapshot", "complete", snapshot_writer(sink))
