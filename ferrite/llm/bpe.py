@@ -18,17 +18,22 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-#: Control characters that ``str.split`` takes for white space and tokenizers don't.
-SEPARATORS = frozenset("\x1c\x1d\x1e\x1f")
+#: The end of the Latin letters with lower-case forms of one letter each.
+LATIN_END = "\u0250"
 #: Distinct words that a task remembers; past it the memory starts anew.
 MEMORY_WORDS = 400_000
 
@@ -64,38 +69,68 @@ class CutEncoder:
                 self.joined.update(zip(token, token[1:]))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("|".join(f"({re.escape(s)})" for s in self.special) or r"(?!)")
+        self.letters = {b: letter for letter, b in letters.items()}
+        self.latin = self._latin_pattern(spec)
+        self.parts: dict[str, list[int]] = {}
         self.memory: dict[str, bytes] = {}
 
+    @staticmethod
+    def _latin_pattern(spec: dict) -> regex.Pattern | None:
+        """The split pattern, if words of Latin letters can be lowered and split without calling the library.
+
+        That holds for normalisers of NFC, white space and lower case, whose
+        effect on those letters Python's own functions share.
+        """
+        steps = [n["type"] for n in (spec["normalizer"] or {}).get("normalizers", [])]
+        first = spec["pre_tokenizer"].get("pretokenizers", [{}])[0]
+        same = steps == ["NFC", "Replace", "Lowercase"] and first.get("type") == "Split" and "Regex" in first["pattern"]
+        return regex.compile(first["pattern"]["Regex"]) if same else None
+
     def fragments(self, letters: str) -> list[str]:
         """Cut a word, written in byte letters, wherever no token holds the two bytes side by side."""
         cuts = [n for n in range(1, len(letters)) if (letters[n - 1], letters[n]) not in self.joined]
         return [letters[a:b] for a, b in zip([0, *cuts], [*cuts, len(letters)])]
 
-    def _plain(self, text: str) -> Iterator[int]:
+    def pre_token(self, letters: str) -> list[int]:
+        """The ids of one pre-token, fragment by fragment."""
+        if (ids := self.parts.get(letters)) is None:
+            *inner, last = [letters] if self.joined.issuperset(zip(letters, letters[1:])) else self.fragments(letters)
+            ids = [t.id for f in inner for t in self.inner.tokenize(f)] + [t.id for t in self.final.tokenize(last)]
+            self.parts[letters] = ids
+        return ids
+
+    def pre_tokens(self, text: str) -> list[str]:
+        """The pre-tokens of a text without white space or special tokens, in byte letters."""
+        if self.latin and max(text) < LATIN_END and is_normalized("NFC", text):
+            return [p.encode().decode("latin-1").translate(self.letters) for p in self.latin.findall(text.lower())]
         normal = self.tokenizer.normalizer.normalize_str(text)
-        for letters, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal):
-            *inner, last = self.fragments(letters)
-            for fragment in inner:
-                yield from (t.id for t in self.inner.tokenize(fragment))
-            yield from (t.id for t in self.final.tokenize(last))
+        return [letters for letters, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
     def word(self, text: str) -> bytes:
-        """The ids of a text without white space, as 32-bit integers."""
+        """The ids of a text without white space, as 32-bit integers end to end."""
         ids: list[int] = []
-        for part in filter(None, self.special_pattern.split(text)):
-            ids.extend([self.special[part]] if part in self.special else self._plain(part))
-        return np.array(ids, dtype=np.int32).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a whole text."""
-        memory = self.memory
-        if len(memory) > MEMORY_WORDS:
-            memory.clear()
-        words = text.split() if SEPARATORS.isdisjoint(text) else filter(None, re.split(r"[ \t\n\r\x0b\x0c]+", text))
-        words = list(words)
-        for word in set(words).difference(memory):
-            memory[word] = self.word(word)
-        return b"".join(map(memory.__getitem__, words))
+        for part in filter(None, self.special_pattern.split(text)) if self.special_pattern.search(text) else [text]:
+            ids.extend([self.special[part]] if part in self.special else chain.from_iterable(map(self.pre_token, self.pre_tokens(part))))
+        return array("i", ids).tobytes()
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of whole texts."""
+        if len(self.memory) > MEMORY_WORDS:
+            self.memory.clear()
+            self.parts.clear()
+        words = pc.ascii_split_whitespace(texts)
+        numbered = words.values.dictionary_encode()
+        distinct = numbered.dictionary.to_pylist()
+        self.memory.update({w: self.word(w) if w else b"" for w in distinct if w not in self.memory})
+        ids = [self.memory[w] for w in distinct]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        # Write out the ids of every word: the place of its first id, then those after it.
+        word = numbered.indices.to_numpy()
+        times = sizes[word]
+        before = np.concatenate([[0], np.cumsum(times)])
+        places = np.repeat((np.cumsum(sizes) - sizes)[word] - before[:-1], times) + np.arange(before[-1])
+        flat = np.frombuffer(b"".join(ids), np.int32)[places]
+        return pa.ListArray.from_arrays(pa.array(before[np.asarray(words.offsets)], pa.int32()), pa.array(flat, pa.int32()))
 
 
 @lru_cache(maxsize=4)
@@ -109,10 +144,7 @@ def encode(text: Column, tokenizer_path: str) -> Column:
     def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = cut_encoder(tokenizer_path)
         for batch in texts:
-            ids = [encoder.encode(t.as_py() or "") for t in batch]
-            ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-            values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
-            yield pa.ListArray.from_arrays(pa.array(ends), values)
+            yield encoder.encode(pc.fill_null(batch, ""))
 
     return F.arrow_udf(encoded, "array<int>")(text)
 

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrite.llm import bpe, exact_dedup, mixing, quality_rules, simhash
+from ferrite.llm import bpe, exact_dedup, html_text, mixing, quality_model, quality_rules, simhash, token_counts, warc
+from ferrite.session import work_dir
 from ferrite.sources.files import read_table
 
 
@@ -48,3 +49,27 @@ def quality_ledger_job(spark: SparkSession, folder: str) -> DataFrame:
         quality_rules.passes(F.col("failures")).alias("kept"),
         "failures",
     )
+
+
+def token_counts_job(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 1,024."""
+    path = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    counted = token_counts.token_counts(read_table(spark, folder, "documents"), path)
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def page_texts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.page_texts(read_table(spark, folder, "pages"))
+
+
+def quality_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones that aren't held out."""
+    return quality_model.quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def archived_pages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to a web archive and list what is read back from it."""
+    path = work_dir(spark, "archive")
+    warc.write_archive(read_table(spark, folder, "pages"), path)
+    return warc.archived_pages(warc.reassemble(warc.read_records(spark, path)))
