@@ -32,10 +32,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+from ferrite.llm.common import runs
+
 #: The end of the Latin letters with lower-case forms of one letter each.
 LATIN_END = "\u0250"
-#: Distinct words that a task remembers; past it the memory starts anew.
-MEMORY_WORDS = 400_000
+#: Distinct words that a task remembers; past it only the latest run's stay.
+MEMORY_WORDS = 250_000
+#: Text encoded at a time, which bounds the memory a batch takes.
+RUN_BYTES = 2 << 20
 
 
 def byte_letters() -> dict[str, int]:
@@ -114,15 +118,19 @@ class CutEncoder:
         return array("i", ids).tobytes()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of whole texts."""
-        if len(self.memory) > MEMORY_WORDS:
-            self.memory.clear()
-            self.parts.clear()
+        """The ids of whole texts, a run of them at a time."""
+        parts = [self._encode_run(texts.slice(*run)) for run in runs(texts, RUN_BYTES)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+    def _encode_run(self, texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts)
         numbered = words.values.dictionary_encode()
         distinct = numbered.dictionary.to_pylist()
         self.memory.update({w: self.word(w) if w else b"" for w in distinct if w not in self.memory})
         ids = [self.memory[w] for w in distinct]
+        if len(self.memory) > MEMORY_WORDS:
+            self.memory = dict(zip(distinct, ids))
+            self.parts.clear()
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         # Write out the ids of every word: the place of its first id, then those after it.
         word = numbered.indices.to_numpy()

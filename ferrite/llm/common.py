@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +38,10 @@ def first_per_key(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     wrapped = free_name(df, "wrapped_key")
     grouped = df.groupBy(F.struct(F.col(key)).alias(wrapped)).agg(*aggregates)
     return grouped.select(F.col(wrapped)[key].alias(key), *[c for c in grouped.columns if c != wrapped])
+
+
+def runs(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
+    """Start and length of runs of rows that hold about ``most_bytes`` of text each, one row at least."""
+    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)) // most_bytes
+    edges = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
+    return ((a, b - a) for a, b in zip(edges, edges[1:]) if b > a)

@@ -32,14 +32,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ferrite.llm.common import runs
+
 #: How byte-level tokenizers split a text into pre-tokens.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A pre-token in this many documents of a run is counted on the spot.
 COMMON_DOCUMENTS = 16
 #: Text tallied as one run.
-RUN_BYTES = 32 << 20
+RUN_BYTES = 8 << 20
 #: Distinct pre-tokens whose counts a task remembers; past it the memory starts anew.
-MEMORY = 500_000
+MEMORY = 200_000
 
 
 class PieceCounter:
@@ -153,9 +155,8 @@ def _frequencies(path: str):
         counter = piece_counter(path)
         for batch in batches:
             rows, texts = batch.column(0).to_numpy(), pc.fill_null(batch.column(1), "")
-            ends = np.cumsum(np.asarray(pc.binary_length(texts), dtype=np.int64)) // RUN_BYTES
-            for run_rows in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(ends)) + 1):
-                yield from run(counter, rows[run_rows], texts.slice(run_rows[0], len(run_rows)))
+            for start, length in runs(texts, RUN_BYTES):
+                yield from run(counter, rows[start : start + length], texts.slice(start, length))
 
     return tallied
 
