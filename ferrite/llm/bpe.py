@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
@@ -118,11 +118,7 @@ class CutEncoder:
         return array("i", ids).tobytes()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of whole texts, a run of them at a time."""
-        parts = [self._encode_run(texts.slice(*run)) for run in runs(texts, RUN_BYTES)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-
-    def _encode_run(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of whole texts."""
         words = pc.ascii_split_whitespace(texts)
         numbered = words.values.dictionary_encode()
         distinct = numbered.dictionary.to_pylist()
@@ -140,6 +136,10 @@ class CutEncoder:
         flat = np.frombuffer(b"".join(ids), np.int32)[places]
         return pa.ListArray.from_arrays(pa.array(before[np.asarray(words.offsets)], pa.int32()), pa.array(flat, pa.int32()))
 
+    def decode(self, ids: list[int]) -> str:
+        """The text that the tokenizer gives for the ids."""
+        return self.tokenizer.decode(ids, skip_special_tokens=False)
+
 
 @lru_cache(maxsize=4)
 def cut_encoder(path: str) -> CutEncoder:
@@ -147,33 +147,31 @@ def cut_encoder(path: str) -> CutEncoder:
     return CutEncoder(path)
 
 
-def encode(text: Column, tokenizer_path: str) -> Column:
-    """The ids of each text, ``array<int>``."""
-    def encoded(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = cut_encoder(tokenizer_path)
-        for batch in texts:
-            yield encoder.encode(pc.fill_null(batch, ""))
-
-    return F.arrow_udf(encoded, "array<int>")(text)
-
-
-def decode(ids: Column, tokenizer_path: str) -> Column:
-    """The text that the tokenizer gives for each array of ids, special tokens written out."""
-    def decoded(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = cut_encoder(tokenizer_path).tokenizer
-        for batch in lists:
-            yield pa.array([tokenizer.decode(i.as_py() or [], skip_special_tokens=False) for i in batch], pa.string())
-
-    return F.arrow_udf(decoded, "string")(ids)
+def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
+    """One row ``(doc_id, ids)`` per document, ``ids`` an ``array<int>``.
 
+    With ``decoded`` a third column holds the text that the tokenizer gives
+    for those ids, special tokens written out. It is made in the same task, so
+    ids don't travel to another Python process.
+    """
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = cut_encoder(tokenizer_path)
+        for batch in batches:
+            texts = pc.fill_null(batch.column(1), "")
+            for start, length in runs(texts, RUN_BYTES):
+                ids = encoder.encode(texts.slice(start, length))
+                columns = {"doc_id": batch.column(0).slice(start, length), "ids": ids}
+                if decoded:
+                    columns["decoded"] = pa.array([encoder.decode(i.as_py()) for i in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row ``(doc_id, ids)`` per document."""
-    return docs.select(F.col(f"`{id_col}`").alias("doc_id"), encode(F.col(f"`{text_col}`"), tokenizer_path).alias("ids"))
+    rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
+    kind = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>"
+    return rows.mapInArrow(encoded, kind + ", decoded string" * decoded)
 
 
-def digests(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of rows ``(doc_id, ids)``.
+def digests(encoded: DataFrame) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of rows ``(doc_id, ids, decoded)``.
 
     The ids are digested as decimal numbers joined by one space, the decoded
     text as UTF-8.
@@ -182,5 +180,5 @@ def digests(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), tokenizer_path), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -36,8 +36,7 @@ def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents_job(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     path = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
-    ids = bpe.encode_documents(read_table(spark, folder, "documents"), path)
-    return bpe.digests(ids, path)
+    return bpe.digests(bpe.encode_documents(read_table(spark, folder, "documents"), path, decoded=True))
 
 
 def quality_ledger_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,7 @@ from ferrite.llm.common import runs
 #: How byte-level tokenizers split a text into pre-tokens.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A pre-token in this many documents of a run is counted on the spot.
-COMMON_DOCUMENTS = 16
+COMMON_DOCUMENTS = 8
 #: Text tallied as one run.
 RUN_BYTES = 8 << 20
 #: Distinct pre-tokens whose counts a task remembers; past it the memory starts anew.
@@ -123,7 +123,14 @@ def tally(counter: PieceCounter, texts: pa.Array) -> tuple[list[str], np.ndarray
     return list(pre_tokens), pairs // len(texts), pairs % len(texts), often
 
 
-KIND = "pre_token string, salt int, rows array<long>, times array<long>"
+#: Rows sent to the owners of pre-tokens. ``places`` holds pairs of 32-bit integers: a document's place after
+#: ``first``, and how often it has the pre-token.
+KIND = "pre_token string, salt int, first long, places binary"
+
+
+def _packed(place: np.ndarray, times: np.ndarray, ends: np.ndarray) -> pa.Array:
+    pairs = np.stack([place, times], axis=1).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer((ends * 8).astype(np.int32)), pa.py_buffer(pairs)])
 
 
 def _frequencies(path: str):
@@ -139,17 +146,16 @@ def _frequencies(path: str):
         rare = documents[code] < COMMON_DOCUMENTS
         code, text, often = code[rare], text[rare], often[rare]
         owners, starts = np.unique(code, return_index=True)
-        ends = np.append(starts, len(code)).astype(np.int32)
-        lists = lambda values, at: pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values, pa.int64()))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(names[owners], pa.string()), pa.array(np.zeros(len(owners)), pa.int32()), lists(rows[text], ends), lists(often, ends)],
-            ["pre_token", "salt", "rows", "times"],
-        )
+        first = int(rows[0])
+        yield pa.RecordBatch.from_pydict({
+            "pre_token": pa.array(names[owners], pa.string()),
+            "salt": pa.array(np.zeros(len(owners), np.int32)),
+            "first": pa.array(np.full(len(owners), first)),
+            "places": _packed(rows[text] - first, often, np.append(starts, len(code))),
+        })
         # What is counted already has no pre-token; its first row number spreads it over the tasks.
-        yield pa.RecordBatch.from_arrays(
-            [pa.nulls(1, pa.string()), pa.array([int(rows[0]) % 1_000_003], pa.int32()), lists(rows, [0, len(rows)]), lists(known, [0, len(rows)])],
-            ["pre_token", "salt", "rows", "times"],
-        )
+        counted = {"pre_token": pa.nulls(1, pa.string()), "salt": pa.array([first % 1_000_003], pa.int32()), "first": pa.array([first])}
+        yield pa.RecordBatch.from_pydict(counted | {"places": _packed(rows - first, known, np.array([0, len(rows)]))})
 
     def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = piece_counter(path)
@@ -165,13 +171,13 @@ def _sums(path: str):
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = piece_counter(path)
         for batch in batches:
-            names, lists, times = batch.column(0), batch.column(2), batch.column(3)
+            names, first, places = batch.column(0), batch.column(2).to_numpy(), batch.column(3)
             pieces = np.ones(len(names), np.int64)
-            named = np.flatnonzero(np.asarray(names.is_valid()))
-            pieces[named] = counter.pieces(names.drop_null().to_pylist())
-            lengths = np.diff(np.asarray(lists.offsets))
-            rows = lists.flatten().to_numpy(zero_copy_only=False)
-            tokens = times.flatten().to_numpy(zero_copy_only=False) * np.repeat(pieces, lengths)
+            pieces[np.asarray(names.is_valid())] = counter.pieces(names.drop_null().to_pylist())
+            lengths = np.asarray(pc.binary_length(places)) // 8
+            place, times = np.frombuffer(b"".join(places.to_pylist()), np.int32).reshape(-1, 2).T
+            rows = np.repeat(first, lengths) + place
+            tokens = times * np.repeat(pieces, lengths)
             distinct, at = np.unique(rows, return_inverse=True)
             sums = np.bincount(at, weights=tokens, minlength=len(distinct)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(distinct, pa.int64()), pa.array(sums, pa.int64())], ["row", "tokens"])
