@@ -12,10 +12,9 @@ are grouped by their origin's identifier, put in order of segment number, and
 checked against the total length that the last one states; then the chunked
 framing is decoded. Records in one piece skip the grouping.
 
-The text reader cuts where a record's end is followed by the next one's
-version line. The writer puts a chunk boundary into any payload that holds
-such a line, so it is never cut there. Archives of other writers are read
-too if no payload holds it.
+The text reader cuts at the version line that starts each record. The writer
+puts a chunk boundary into any such line of a payload, so it is never cut
+there. Archives of other writers are read too if no payload holds one.
 
 NULL pages count as empty. Pages without an id are left out, as nothing could
 refer to them. An empty table gives an archive without records.
@@ -51,9 +50,9 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def chunked(payload: bytes) -> bytes:
-    """The payload in chunked transfer framing, with a boundary inside anything like a record's start."""
+    """The payload in chunked transfer framing, with a boundary inside anything like a version line."""
     out = []
-    for part in re.split(rb"(?<=\r\n\r\n)(?=WARC/)", payload):
+    for part in re.split(rb"(?<=WARC)(?=/)", payload):
         for start in range(0, len(part), CHUNK_BYTES):
             piece = part[start : start + CHUNK_BYTES]
             out.append(b"%x\r\n%b\r\n" % (len(piece), piece))
@@ -97,8 +96,8 @@ def records(page_id: int, url: str | None, payload: bytes, digest: str, refers_t
     if len(block) <= segment_bytes:
         yield _record(headers | http, block)
         return
-    starts = _segment_starts(block, segment_bytes)
-    for number, (start, end) in enumerate(zip(starts, [*starts[1:], len(block)]), 1):
+    for number, start in enumerate(range(0, len(block), segment_bytes), 1):
+        end = min(start + segment_bytes, len(block))
         more = {"WARC-Segment-Number": number}
         if number > 1:
             more |= {"WARC-Type": "continuation", "WARC-Record-ID": f"<{RECORD_ID}{page_id}:{number}>", "WARC-Segment-Origin-ID": name}
@@ -107,17 +106,6 @@ def records(page_id: int, url: str | None, payload: bytes, digest: str, refers_t
         yield _record(headers | (http if number == 1 else {}) | more, block[start:end])
 
 
-def _segment_starts(block: bytes, segment_bytes: int) -> list[int]:
-    """Where the segments of a block start; none starts like a record, which its headers would seem to end before."""
-    starts = [0]
-    while starts[-1] + segment_bytes < len(block):
-        end = starts[-1] + segment_bytes
-        if block[end : end + 5] == b"WARC/" and segment_bytes > 1:
-            end -= 1
-        starts.append(end)
-    return starts
-
-
 def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", dedup_bytes: int = 0, segment_bytes: int = SEGMENT_BYTES) -> None:
     """Write a page per record as gzipped WARC files in the new folder ``path``.
 
@@ -149,7 +137,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     ``complete`` is false where the block is shorter than the record states.
     """
-    raw = spark.read.option("lineSep", END + VERSION).text(path)
+    raw = spark.read.option("lineSep", VERSION).text(path)
     head = F.substring_index("value", END, 1)
 
     def header(name: str) -> Column:
