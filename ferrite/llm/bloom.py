@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ferrite.llm.common import free_name
+
 #: 2 ** 26 bits: at most 1,048,576 rows of 16 bytes.
 LOG2_BITS = 26
 #: Positions that one key sets.
@@ -62,10 +64,8 @@ def without_keys(df: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
     checked exactly; the rest pass straight through. Rows with a NULL key
     stay.
     """
-    from ferrite.llm.common import free_name
-
     mark = free_name(df, "possibly_dropped")
     name = f"`{key}`"
     marked = with_membership(df, of_keys(dropped, F.col(name)), F.col(name), mark)
     checked = marked.where(F.col(mark)).join(dropped.select(name), key, "left_anti")
-    return marked.where(~F.col(mark)).unionByName(checked.select(*marked.columns)).drop(mark)
+    return marked.where(~F.col(mark)).unionByName(checked.select(*[F.col(f"`{c}`") for c in marked.columns])).drop(mark)
