@@ -2,7 +2,7 @@
 
 Every function returns each column once under a unique name. Strategy
 helpers state the physical join instead of leaving it to table sizes:
-a broadcast only for a side whose row count has been checked, sort-merge
+a broadcast only for a side whose size has been checked, sort-merge
 for two large sides, and co-partitioned or bucketed inputs for joins that
 must not shuffle again. Adaptive execution splits skewed join partitions at
 run time, so one very common key does not leave a single task with a third
@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 KEYED_JOIN_TYPES = ("inner", "left", "right", "full")
 
 
-class JoinSizeError(ValueError):
-    """A side meant to be small has more rows than its declared bound."""
-
-
 def join_using(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Equi-join on a column both sides name ``key``; the key appears once.
 
@@ -58,24 +54,23 @@ def join_on_keys(
     return lhs.join(rhs, lhs[lk] == rhs[rk], how)
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def planned_bytes(df: DataFrame) -> int:
+    """The size of ``df`` by the planner's statistics; runs nothing."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def broadcast_if_small(df: DataFrame, max_bytes: int = 32 << 20) -> DataFrame:
+    """``F.broadcast(df)`` when its planned size is at most ``max_bytes``, else ``df`` unchanged.
 
-    A broadcast copies the whole side to every executor, so it is only
-    safe for a side whose size is known to stay bounded. Past the bound the
-    planner is left to choose a shuffle join.
+    A broadcast copies the whole side to every executor. Past the bound the
+    planner is left to choose; the joined rows are the same.
     """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    return F.broadcast(df) if planned_bytes(df) <= max_bytes else df
 
 
-def broadcast_join(big: DataFrame, small: DataFrame, key: str, max_small_rows: int = 1_000_000, how: str = "inner") -> DataFrame:
+def broadcast_join(big: DataFrame, small: DataFrame, key: str, max_small_bytes: int = 32 << 20, how: str = "inner") -> DataFrame:
     """Join without shuffling ``big``: the checked small side is copied to every task."""
-    return join_using(big, broadcast_if_small(small, max_small_rows), key, how)
+    return join_using(big, broadcast_if_small(small, max_small_bytes), key, how)
 
 
 def sort_merge_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -94,14 +89,20 @@ def copartitioned_join(left: DataFrame, right: DataFrame, key: str, partitions:
     return join_using(lhs, rhs.hint("merge"), key, how)
 
 
-def cross_with_small(left: DataFrame, small: DataFrame, max_small_rows: int = 10_000) -> DataFrame:
-    """Every row of ``left`` paired with every row of a small dimension.
+def cross_join(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every row of ``left`` paired with every row of ``right``, whatever their sizes.
+
+    The planner copies a small side to every task and otherwise spreads the
+    product over tasks.
+    """
+    return left.crossJoin(right)
+
+
+def full_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``join_using(..., "full")`` as a left join and the rows of ``right`` without a partner.
 
-    The output is ``rows(left) * rows(small)``, so ``small`` must be a
-    dimension of bounded size: it is counted (reading at most
-    ``max_small_rows + 1`` rows) and the job refuses to run past the bound.
-    The small side is broadcast, so ``left`` is never shuffled.
+    Adaptive execution can split a busy key in both of these but not in a
+    full join, and rows with a NULL key don't have to meet in one task.
     """
-    if not has_at_most(small, max_small_rows):
-        raise JoinSizeError(f"cross join side has more than {max_small_rows} rows")
-    return left.crossJoin(F.broadcast(small))
+    alone = right.join(left.select(key), key, "left_anti")
+    return join_using(left, right, key, "left").unionByName(alone, allowMissingColumns=True)

@@ -50,27 +50,18 @@ def write_bucketed(
     key: str,
     buckets: int,
     path: str | None = None,
-    files_per_bucket: int = 1,
+    files_per_bucket: int = 4,
 ) -> None:
-    """Save ``df`` as a Parquet catalog table in ``buckets`` buckets by ``key``, sorted within buckets.
+    """Save ``df`` as a Parquet catalog table in ``buckets`` buckets by ``key``, sorted within files.
 
     The table is replaced if it exists. ``path`` makes the table external
-    at that location. Spark assigns each row's bucket itself while writing;
-    the shuffle before the write only decides which task writes which rows.
-    With ``files_per_bucket=1`` rows are hash-partitioned by ``key`` into
-    ``buckets`` partitions, so every bucket is one sorted file. For large
-    tables raise ``files_per_bucket``: each bucket's rows are then spread
-    over that many tasks by a salt taken from the other columns, so the
-    write runs ``buckets * files_per_bucket`` tasks and a key holding a
-    large share of the rows is written by several tasks instead of one.
+    at that location. Each bucket is written by ``files_per_bucket`` tasks,
+    so a key with a large share of the rows is too; raise it for large
+    tables. Joins on ``key`` still read bucket by bucket without a shuffle.
     """
-    if files_per_bucket > 1:
-        bucket = F.pmod(F.hash(F.col(key)), F.lit(buckets))
-        others = [F.col(c) for c in df.columns if c != key] or [F.col(key)]
-        salt = F.pmod(F.hash(*others), F.lit(files_per_bucket))
-        shaped = df.repartition(buckets * files_per_bucket, bucket * files_per_bucket + salt)
-    else:
-        shaped = df.repartition(buckets, key)
+    bucket = F.pmod(F.hash(F.col(key)), F.lit(buckets))
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_bucket))
+    shaped = df.repartitionById(buckets * files_per_bucket, (bucket * files_per_bucket + salt).cast("int"))
     writer = shaped.write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
     if path:
         writer = writer.option("path", path)

@@ -51,11 +51,6 @@ def type_request_lines(lines: DataFrame, value: str = "value", keep: tuple[str,
     return type_request_log(parse_delimited(lines, REQUEST_LOG_TEXT, value, ",", keep), keep)
 
 
-def with_latency_seconds(log: DataFrame) -> DataFrame:
-    """Add latency in seconds by true division (87 ms gives 0.087)."""
-    return log.withColumn("latency_seconds", F.col("latency") / F.lit(1000.0))
-
-
 def requests_with_status_endpoint(log: DataFrame, status: str = "400", endpoint: str = "/users") -> DataFrame:
     """Rows whose status text and endpoint text equal the given values exactly.
 

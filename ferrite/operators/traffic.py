@@ -8,8 +8,9 @@ watermarks and output modes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ferrite.functions import parse_iso_time
 from ferrite.schemas import TRAFFIC_JSON
@@ -17,26 +18,33 @@ from ferrite.schemas import TRAFFIC_JSON
 EVENT_COLUMNS = ["id", "domain", "count", "time"]
 
 
+# The declared record with its texts as they are typed in the line; a string field would take numbers too.
+_ANY_TEXT = T.StructType([T.StructField(f.name, T.VariantType() if f.name in ("id", "domain") else f.dataType) for f in TRAFFIC_JSON.fields])
+
+
+def _json_string(name: str) -> Column:
+    value = F.col(f"r.{name}")
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string")).alias(name)
+
+
 def parse_traffic_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("batch_id",)) -> DataFrame:
     """JSON text lines to ``id, domain, count, time`` (plus kept columns), one row per line.
 
-    Fields are read by name with a declared schema; a line that is not a
-    JSON object gives NULL in all four, a missing field NULL in that one.
+    Fields are read by name with a declared schema; a line that is not one
+    complete JSON object gives NULL in all four, a missing field NULL in
+    that one. ``id`` and ``domain`` must be JSON strings.
     ``count`` must be a JSON integer (a quoted count is NULL). ``time`` is
     an ISO date-time with optional fraction and ``Z``, read as UTC.
     """
     extra = [c for c in keep if c in lines.columns]
-    record = F.from_json(F.col(value), TRAFFIC_JSON)
-    return lines.select(record.alias("r"), *extra).select(
-        "r.id", "r.domain", "r.count", parse_iso_time(F.col("r.time")).alias("time"), *extra
+    # As the only element of an array, an object with anything after it doesn't parse.
+    records = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), T.ArrayType(_ANY_TEXT))
+    only = F.when(F.size(records) == 1, F.get(records, F.lit(0)))
+    return lines.select(only.alias("r"), *extra).select(
+        _json_string("id"), _json_string("domain"), "r.count", parse_iso_time(F.col("r.time")).alias("time"), *extra
     )
 
 
-def type_traffic_events(events: DataFrame) -> DataFrame:
-    """Events read by a JSON source with :data:`ferrite.schemas.TRAFFIC_JSON`: parse the time text."""
-    return events.withColumn("time", parse_iso_time(F.col("time")))
-
-
 def _flatten_window(df: DataFrame, *keys: str) -> DataFrame:
     return df.select(
         F.col("window.start").alias("window_start"),
@@ -65,12 +73,10 @@ def window_totals(events: DataFrame, duration: str = "1 hour", slide: str | None
 def top_per_window(totals: DataFrame, key: str = "domain") -> DataFrame:
     """Every ``key`` whose total equals the largest of its window (ties kept).
 
-    Rows with NULL total or NULL key are ignored. The per-window maximum is
-    a partial aggregate, and the rows are matched back on (window, total),
-    so only tied rows meet in one task - never a whole busy hour.
+    Rows with NULL total or NULL key are ignored. Each task keeps only its
+    own best rows of a window before they are shuffled.
     """
     kept = totals.where(F.col("total_count").isNotNull() & F.col(key).isNotNull())
-    best = kept.groupBy("window_start", "window_end").agg(F.max("total_count").alias("total_count"))
-    return kept.join(best, ["window_start", "window_end", "total_count"], "inner").select(
-        "window_start", "window_end", key, "total_count"
-    )
+    order = Window.partitionBy("window_start", "window_end").orderBy(F.desc("total_count"))
+    ranked = kept.withColumn("place", F.rank().over(order)).where("place = 1")
+    return ranked.select("window_start", "window_end", key, "total_count")

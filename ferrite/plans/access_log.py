@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ferrite.operators import access_log as ops
-from ferrite.sources import read_table
+from ferrite.sources import read_lines, read_table
 
 
 def parsed_access_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,6 +13,11 @@ def parsed_access_lines(spark: SparkSession, folder: str) -> DataFrame:
     return ops.parse_access_lines(read_table(spark, folder, "access_lines"))
 
 
+def parse_access_files(spark: SparkSession, path: str) -> DataFrame:
+    """Parsed access lines from plain text files; only a line feed ends a line, so others stay in the raw text."""
+    return ops.parse_access_lines(read_lines(spark, path))
+
+
 def access_log_parse_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-NULL line cut into address, time, request, method, status and raw text."""
     return parsed_access_lines(spark, folder)

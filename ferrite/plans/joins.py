@@ -10,8 +10,6 @@ from ferrite.sources import read_table
 
 ORDER_COLUMNS = ["transaction_id", "user_id", "sku", "amount", "order_state"]
 USER_COLUMNS = ["login", "name", "email", "user_state"]
-# The channel table is a fixed dimension; a broadcast of it is refused past this many rows.
-MAX_CHANNEL_ROWS = 10_000
 
 
 def _names(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +43,8 @@ def visits_right_join_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def visits_full_join_job(spark: SparkSession, folder: str) -> DataFrame:
     """All names and all visit counts, matched where possible."""
-    return visits_join_job(spark, folder, "full")
+    joined = ops.full_join(_names(spark, folder), _visits(spark, folder), "user_id")
+    return joined.select("user_id", "name", "visits")
 
 
 def named_user_visits_job(spark: SparkSession, folder: str, name: str = "Chris") -> DataFrame:
@@ -78,7 +77,7 @@ def in_user_order(visits: DataFrame) -> DataFrame:
 def users_channels_cross_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every user paired with every sales channel (the channel table is a small, bounded dimension)."""
     channels = read_table(spark, folder, "channels").select("channel_id", F.col("name").alias("channel_name"))
-    paired = ops.cross_with_small(_names(spark, folder), channels, MAX_CHANNEL_ROWS)
+    paired = ops.cross_join(_names(spark, folder), channels)
     return paired.select("user_id", "name", "channel_id", "channel_name")
 
 
@@ -86,7 +85,7 @@ def purchases_channel_broadcast_join_job(spark: SparkSession, folder: str) -> Da
     """Orders with their channel's name, the channel table broadcast so orders never shuffle."""
     orders = read_table(spark, folder, "purchases").select("transaction_id", "channel_id", "amount")
     channels = read_table(spark, folder, "channels").select("channel_id", F.col("name").alias("channel_name"))
-    joined = ops.broadcast_join(orders, channels, "channel_id", MAX_CHANNEL_ROWS)
+    joined = ops.broadcast_join(orders, channels, "channel_id")
     return joined.select("transaction_id", "channel_id", "channel_name", "amount")
 
 

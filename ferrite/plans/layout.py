@@ -46,26 +46,54 @@ def partition_profile_job(spark: SparkSession, folder: str, partitions: int = 10
     return ops.partition_profile(ops.repartition_by_key(read_purchases(spark, folder), partitions, key), partitions)
 
 
+#: Folders that this process made for bucketed tables, the latest last.
+_MADE: list[str] = []
+
+
+def source_state(spark: SparkSession, folder: str, name: str) -> str:
+    """A digest of the names, sizes and times of a table's files; their contents are not read."""
+    files = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/{name}.parquet")
+    state = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{state[0]}:{state[1]}"
+
+
+def remove_replaced_copies(spark: SparkSession) -> int:
+    """Delete the bucketed copies that this process made and has replaced since; return their number.
+
+    Call it when no DataFrame read from an earlier copy is in use any more.
+    Copies made by other processes or in a location of the caller's are left
+    alone.
+    """
+    replaced, _MADE[:] = _MADE[:-1], _MADE[-1:]
+    for made in replaced:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return len(replaced)
+
+
 def write_bucketed_tables(
-    spark: SparkSession, folder: str, buckets: int = 8, location: str | None = None, files_per_bucket: int = 1
+    spark: SparkSession, folder: str, buckets: int = 8, location: str | None = None, files_per_bucket: int = 4
 ) -> DataFrame:
     """Save users and purchases as Parquet catalog tables, ``buckets`` buckets by user id.
 
     Both tables are replaced. They are external tables under ``location``
     (a fresh folder under the session's checkpoint root by default) and
-    remember the source folder in a table property, so readers can tell
-    which input they were built from. ``files_per_bucket`` above 1 spreads
-    each bucket (and a busy user) over several writing tasks for large
-    inputs. Returns one row per table: source, row_count (read back from the
+    remember the state of their source files in a table property, so readers
+    can tell whether the input has changed since. ``files_per_bucket`` tasks
+    write each bucket. Copies that a run replaces stay on disk until
+    :func:`remove_replaced_copies`. Returns one row per table: source, row_count (read back from the
     written table) and bucket_count.
     """
     root = location or work_dir(spark, "bucketed")
+    if not location:
+        _MADE.append(root)
+    state = {source: source_state(spark, folder, source) for source in BUCKETED_TABLES}
     counts = []
     for source, table in BUCKETED_TABLES.items():
         ops.write_bucketed(
             read_table(spark, folder, source), table, "user_id", buckets, path=f"{root}/{table}", files_per_bucket=files_per_bucket
         )
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{folder}')")
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{state[source]}')")
         counts.append(
             spark.table(table).agg(F.count("*").alias("row_count")).select(
                 F.lit(source).alias("source"), "row_count", F.lit(buckets).alias("bucket_count")
@@ -89,10 +117,10 @@ def bucketed_tables_write_job(spark: SparkSession, folder: str) -> DataFrame:
 def purchases_users_bucketed_join_job(spark: SparkSession, folder: str) -> DataFrame:
     """Orders with their users, read from the bucketed tables: neither side is shuffled.
 
-    The tables are (re)written first when missing or built from another folder.
+    The tables are (re)written first when missing or when the source files differ from those they were built from.
     Equal bucket counts on the join key let Spark join bucket to bucket.
     """
-    if any(_built_from(spark, t) != folder for t in BUCKETED_TABLES.values()):
+    if any(_built_from(spark, t) != source_state(spark, folder, s) for s, t in BUCKETED_TABLES.items()):
         write_bucketed_tables(spark, folder)
     orders = spark.table(BUCKETED_TABLES["purchases"]).select(*ORDER_COLUMNS)
     users = spark.table(BUCKETED_TABLES["users"]).select("user_id", *USER_COLUMNS)

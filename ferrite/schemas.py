@@ -18,18 +18,6 @@ REQUEST_LOG_TEXT = T.StructType(
     ]
 )
 
-# The typed request log produced by ferrite.operators.request_log.type_request_log.
-REQUEST_LOG = T.StructType(
-    [
-        T.StructField("ip", T.StringType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("method", T.StringType()),
-        T.StructField("endpoint", T.StringType()),
-        T.StructField("status_code", T.StringType()),
-        T.StructField("latency", T.IntegerType()),
-        T.StructField("latency_seconds", T.DoubleType()),
-    ]
-)
 
 # Domain traffic events as sent on the wire (JSON Lines); time is parsed afterwards.
 TRAFFIC_JSON = T.StructType(

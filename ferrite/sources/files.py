@@ -16,8 +16,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text line, in a ``value`` column."""
-    return spark.read.text(path)
+    """One row per text line, in a ``value`` column; lines end at a line feed alone."""
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def read_csv_schema(spark: SparkSession, path: str, schema: T.StructType | str, **options: str) -> DataFrame:

@@ -53,29 +53,31 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])
 
 
+RUN_COL = "run"
+
+
 def partitioned_batch_writer(
     path: str,
     transform: Callable[[DataFrame], DataFrame],
     partition_col: str = "batch_id",
     fmt: str = "parquet",
 ) -> BatchFunction:
-    """Write ``transform(batch)`` into ``path/<partition_col>=<value>`` folders.
-
-    Dynamic partition overwrite replaces only the folders the batch
-    writes, so a retried batch replaces its own output and other batches
-    stay. A batch whose result has no rows writes no folder; the write is
-    the batch's only job, so the batch is computed once. Rows are gathered
-    by ``partition_col`` first, so each folder gets one file rather than
-    one per upstream task.
+    """Write ``transform(batch)`` into ``path/<partition_col>=<value>/run=<micro-batch>`` folders.
+
+    The files of one arriving batch can fall into several micro-batches;
+    each of those has a folder of its own below the batch's, so none
+    replaces the rows of another. Dynamic partition overwrite replaces only
+    the folders a micro-batch writes, so one that is retried replaces its
+    own output. A micro-batch whose result has no rows writes no folder.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             transform(batch)
-            .repartition(partition_col)
+            .withColumn(RUN_COL, F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
+            .partitionBy(partition_col, RUN_COL)
             .format(fmt)
             .save(path)
         )

@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+#: Longer than any file's age, so none is taken for one that was read and forgotten.
+MAX_FILE_AGE = "36500d"
+
+
 def stream_files(
     spark: SparkSession,
     path: str,
@@ -29,8 +33,12 @@ def stream_files(
     the better bound when file sizes vary; it takes precedence over the file
     count, as Spark accepts only one of the two. Sub-folders named
     ``key=value`` fill the partition columns the schema names.
+
+    Files are read however old their modification time is, such as copies
+    that keep the time of their original. For that Spark remembers the name
+    of every file it has seen in the query's checkpoint.
     """
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if fmt == "csv":
         reader = reader.options(
             header="false", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"

@@ -2,7 +2,9 @@
 
 Every job takes the folder files arrive in, a sink folder and a checkpoint
 folder, starts the query and returns a :class:`StreamRun`. Sources read
-with declared schemas.
+with declared schemas. A run stops once it has read what has arrived, unless
+``trigger`` says otherwise, such as ``{"processingTime": "2 seconds"}`` for one
+that goes on until it is stopped.
 
 ``max_files_per_trigger`` bounds how many arriving files one micro-batch
 reads. Jobs whose result does not depend on where batches start and end
@@ -28,7 +30,7 @@ from ferrite.operators.joins import broadcast_if_small
 from ferrite.operators import request_log as log_ops
 from ferrite.operators import text as text_ops
 from ferrite.operators import traffic as traffic_ops
-from ferrite.schemas import AUTHOR, BOOK, LINE, QUOTE, REQUEST_LOG_TEXT, TRAFFIC_JSON, with_field
+from ferrite.schemas import AUTHOR, BOOK, LINE, QUOTE, REQUEST_LOG_TEXT, with_field
 from ferrite.sources import stream_files
 from ferrite.sources.sinks import changelog_writer, partitioned_batch_writer, snapshot_writer
 from ferrite.streaming.runner import StreamRun, start_stream
@@ -37,8 +39,8 @@ BATCH_ID = T.StructField("batch_id", T.IntegerType())
 # Files one micro-batch may read in jobs whose results ignore batch boundaries.
 FILES_PER_TRIGGER = 32
 STREAM_STATIC_JOIN_TYPES = ("inner", "left")
-# A static side of a stream join is broadcast only up to this many rows.
-MAX_STATIC_BROADCAST_ROWS = 1_000_000
+# A static side of a stream join is broadcast only up to this size.
+MAX_STATIC_BROADCAST_BYTES = 32 << 20
 _LATE_ROWS_BY_PREVIOUS_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
@@ -76,6 +78,7 @@ def bad_user_requests_stream(
     status: str = "400",
     endpoint: str = "/users",
     max_files_per_trigger: int = FILES_PER_TRIGGER,
+    trigger: dict | None = None,
     **csv_options: str,
 ) -> StreamRun:
     """Append requests failing with ``status`` on ``endpoint`` as comma-log files arrive.
@@ -87,11 +90,11 @@ def bad_user_requests_stream(
     log = _log_stream(spark, source, max_files_per_trigger, **csv_options)
     hits = log_ops.requests_with_status_endpoint(log, status, endpoint)
     out = hits.select("ip", "ts", "method", "endpoint", "status_code", "latency", "batch_id")
-    return start_stream(out, sink, checkpoint, "files", "append")
+    return start_stream(out, sink, checkpoint, "files", "append", trigger=trigger)
 
 
 def latency_stats_stream(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = FILES_PER_TRIGGER, **csv_options: str
+    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None, **csv_options: str
 ) -> StreamRun:
     """Running max, min and mean latency per (method, endpoint), updated after every batch.
 
@@ -101,18 +104,18 @@ def latency_stats_stream(
     """
     stats = log_ops.latency_stats(_log_stream(spark, source, max_files_per_trigger, **csv_options))
     return start_stream(
-        stats, sink, checkpoint, "changelog", "update", changelog_writer(sink), keys=["method", "endpoint"]
+        stats, sink, checkpoint, "changelog", "update", changelog_writer(sink), keys=["method", "endpoint"], trigger=trigger
     )
 
 
-def word_split_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet", max_files_per_trigger: int = FILES_PER_TRIGGER) -> StreamRun:
+def word_split_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet", max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None) -> StreamRun:
     """Append the space-separated tokens of arriving text lines."""
     lines = stream_files(spark, source, fmt, LINE, max_files_per_trigger)
-    return start_stream(text_ops.tokenize(lines), sink, checkpoint, "files", "append")
+    return start_stream(text_ops.tokenize(lines), sink, checkpoint, "files", "append", trigger=trigger)
 
 
 def char_counts_stream(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, window: str = "5 seconds", fmt: str = "parquet", max_files_per_trigger: int = FILES_PER_TRIGGER
+    spark: SparkSession, source: str, sink: str, checkpoint: str, window: str = "5 seconds", fmt: str = "parquet", max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None
 ) -> StreamRun:
     """Lines and characters received per ``window`` of arrival (processing) time.
 
@@ -127,7 +130,7 @@ def char_counts_stream(
         .agg(F.count("*").alias("lines"), F.sum("chars").alias("chars"))
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "lines", "chars")
     )
-    return start_stream(counts, sink, checkpoint, "snapshot", "complete", snapshot_writer(sink))
+    return start_stream(counts, sink, checkpoint, "snapshot", "complete", snapshot_writer(sink), trigger=trigger)
 
 
 def _quote_stream(spark: SparkSession, source: str, max_files: int) -> DataFrame:
@@ -136,12 +139,12 @@ def _quote_stream(spark: SparkSession, source: str, max_files: int) -> DataFrame
 
 
 def quote_batch_counts_stream(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, measure: str = "ticker", max_files_per_trigger: int = FILES_PER_TRIGGER
+    spark: SparkSession, source: str, sink: str, checkpoint: str, measure: str = "ticker", max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None
 ) -> StreamRun:
     """Per arriving batch: quotes per ticker (``measure="ticker"``) or volume per date (``"date"``).
 
     Each micro-batch is aggregated on its own inside ``foreachBatch``, so
-    batches are never added together, and written to its own
+    batches are never added together, and written below the batch's
     ``batch_id=<n>`` folder.
     """
     if measure == "ticker":
@@ -159,10 +162,10 @@ def quote_batch_counts_stream(
 
     lines = _quote_stream(spark, source, max_files_per_trigger)
     writer = partitioned_batch_writer(sink, per_batch)
-    return start_stream(lines, sink, checkpoint, "batches", "append", writer, schema=schema)
+    return start_stream(lines, sink, checkpoint, "batches", "append", writer, keys=["batch_id", measure], schema=schema, trigger=trigger)
 
 
-def quote_json_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> StreamRun:
+def quote_json_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None) -> StreamRun:
     """Parse each arriving batch of the quote feed and save its valid quotes as JSON, one folder per batch.
 
     Folders are ``batch_id=<n>``; a batch without valid quotes writes
@@ -175,7 +178,7 @@ def quote_json_stream(spark: SparkSession, source: str, sink: str, checkpoint: s
     lines = _quote_stream(spark, source, max_files_per_trigger)
     writer = partitioned_batch_writer(sink, per_batch, fmt="json")
     schema = T.StructType([BATCH_ID, *QUOTE.fields])
-    return start_stream(lines, sink, checkpoint, "batches", "append", writer, fmt="json", schema=schema)
+    return start_stream(lines, sink, checkpoint, "batches", "append", writer, fmt="json", schema=schema, trigger=trigger)
 
 
 def quote_filter_stream(
@@ -186,6 +189,7 @@ def quote_filter_stream(
     ticker: str | None = None,
     min_volume: int | None = None,
     max_files_per_trigger: int = FILES_PER_TRIGGER,
+    trigger: dict | None = None,
 ) -> StreamRun:
     """Append the valid quotes of arriving quote files that pass the given filters.
 
@@ -199,13 +203,13 @@ def quote_filter_stream(
     if min_volume is not None:
         quotes = quote_ops.volume_above(quotes, min_volume)
     out = quotes.select("batch_id", *quote_ops.QUOTE_COLUMNS)
-    return start_stream(out, sink, checkpoint, "files", "append")
+    return start_stream(out, sink, checkpoint, "files", "append", trigger=trigger)
 
 
 def traffic_events_stream(spark: SparkSession, source: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
-    """Typed traffic events from arriving JSON Lines files, with the declared four-field schema."""
-    schema = with_field(TRAFFIC_JSON, "batch_id", T.IntegerType())
-    return traffic_ops.type_traffic_events(stream_files(spark, source, "json", schema, max_files_per_trigger))
+    """Typed traffic events from arriving JSON Lines files, parsed by the same rules as batch lines."""
+    schema = T.StructType([*LINE.fields, BATCH_ID])
+    return traffic_ops.parse_traffic_lines(stream_files(spark, source, "text", schema, max_files_per_trigger, lineSep="\n"))
 
 
 def traffic_window_stream(
@@ -219,6 +223,7 @@ def traffic_window_stream(
     top: bool = False,
     max_files_per_trigger: int = FILES_PER_TRIGGER,
     watermark: str | None = None,
+    trigger: dict | None = None,
 ) -> StreamRun:
     """Traffic totals per event-time window (and ``by`` columns), full table after every batch.
 
@@ -243,7 +248,7 @@ def traffic_window_stream(
     if watermark:
         keys = ["window_start", "window_end", *by]
         with _late_rows_by_latest_watermark(spark):
-            return start_stream(totals, sink, checkpoint, "changelog", "update", changelog_writer(sink), keys=keys)
+            return start_stream(totals, sink, checkpoint, "changelog", "update", changelog_writer(sink), keys=keys, trigger=trigger)
     if top:
         if len(by) != 1:
             raise ValueError("top needs exactly one 'by' column")
@@ -252,8 +257,8 @@ def traffic_window_stream(
             return traffic_ops.top_per_window(snapshot, by[0])
 
         writer = snapshot_writer(sink, transform=busiest)
-        return start_stream(totals, sink, checkpoint, "snapshot", "complete", writer)
-    return start_stream(totals, sink, checkpoint, "snapshot", "complete", snapshot_writer(sink))
+        return start_stream(totals, sink, checkpoint, "snapshot", "complete", writer, trigger=trigger)
+    return start_stream(totals, sink, checkpoint, "snapshot", "complete", snapshot_writer(sink), trigger=trigger)
 
 
 def traffic_watermark_stream(
@@ -264,6 +269,7 @@ def traffic_watermark_stream(
     window: str = "5 minutes",
     delay: str = "10 minutes",
     max_files_per_trigger: int = 1,
+    trigger: dict | None = None,
 ) -> StreamRun:
     """Window totals that accept rows up to ``delay`` late, in update mode.
 
@@ -275,7 +281,7 @@ def traffic_watermark_stream(
     events = traffic_events_stream(spark, source, max_files_per_trigger).withWatermark("time", delay)
     totals = traffic_ops.window_totals(events, window)
     with _late_rows_by_latest_watermark(spark):
-        return start_stream(totals, sink, checkpoint, "changelog", "update", changelog_writer(sink), keys=["window_start"])
+        return start_stream(totals, sink, checkpoint, "changelog", "update", changelog_writer(sink), keys=["window_start"], trigger=trigger)
 
 
 def _books(spark: SparkSession, source: str, max_files: int) -> DataFrame:
@@ -296,24 +302,25 @@ def book_author_stream_join(
     checkpoint: str,
     how: str = "inner",
     max_files_per_trigger: int = FILES_PER_TRIGGER,
-    max_broadcast_rows: int = MAX_STATIC_BROADCAST_ROWS,
+    max_broadcast_bytes: int = MAX_STATIC_BROADCAST_BYTES,
+    trigger: dict | None = None,
 ) -> StreamRun:
     """Match arriving books with a fixed author table; ``how`` is ``inner`` or ``left``.
 
     A stream-static join keeps no state: each batch of books is joined with
     the author table as it is. Join types that would need the stream's
     past rows (right, full) are refused here, before anything starts. An
-    author table of at most ``max_broadcast_rows`` rows (counted once, up
-    to that bound, when the query starts) is broadcast, so no batch
-    shuffles either side; a larger one is left to the planner.
+    author table of at most ``max_broadcast_bytes`` (by the planner's
+    statistics when the query starts) is broadcast, so no batch shuffles
+    either side; a larger one is left to the planner.
     """
     if how not in STREAM_STATIC_JOIN_TYPES:
         raise ValueError(f"a stream joined to a static table supports {STREAM_STATIC_JOIN_TYPES}, not {how!r}")
     books = _books(spark, books_source, max_files_per_trigger)
-    static = broadcast_if_small(_authors(authors), max_broadcast_rows)
+    static = broadcast_if_small(_authors(authors), max_broadcast_bytes)
     joined = books.join(static, "book_id", how)
     out = joined.select("book_id", "book_name", "year", "author_id", "author_name")
-    return start_stream(out, sink, checkpoint, "files", "append")
+    return start_stream(out, sink, checkpoint, "files", "append", trigger=trigger)
 
 
 def book_author_stream_stream_join(
@@ -323,6 +330,7 @@ def book_author_stream_stream_join(
     sink: str,
     checkpoint: str,
     max_files_per_trigger: int = FILES_PER_TRIGGER,
+    trigger: dict | None = None,
 ) -> StreamRun:
     """Inner join of two arriving streams; a match is emitted once, when its later side arrives.
 
@@ -335,4 +343,4 @@ def book_author_stream_stream_join(
     authors = _authors(stream_files(spark, authors_source, "json", author_schema, max_files_per_trigger))
     joined = books.join(authors, "book_id", "inner")
     out = joined.select("book_id", "book_name", "year", "author_id", "author_name")
-    return start_stream(out, sink, checkpoint, "files", "append")
+    return start_stream(out, sink, checkpoint, "files", "append", trigger=trigger)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,7 +49,12 @@ class StreamRun:
         if self.kind == "changelog":
             changes = spark.read.parquet(self.sink)
             return latest_per_key(changes, self.keys).select(*self.schema.fieldNames())
-        return spark.read.schema(self.schema).format(self.fmt).load(self.sink).select(*self.schema.fieldNames())
+        rows = spark.read.schema(self.schema).format(self.fmt).load(self.sink).select(*self.schema.fieldNames())
+        if self.kind == "batches" and self.keys:
+            # An arriving batch read in several micro-batches has a part of its counts or sums from each.
+            totals = [F.sum(c).alias(c) for c in self.schema.fieldNames() if c not in self.keys]
+            return rows.groupBy(*self.keys).agg(*totals)
+        return rows
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -79,11 +79,21 @@ def test_bucketed_join_reads_without_shuffle(spark):
     assert spark_rows(written) == spark_rows(spark.read.parquet(f"{folder}/purchases.parquet"))
 
 
-def test_cross_join_refuses_large_side(spark):
-    small = spark.range(5)
-    with pytest.raises(ops.JoinSizeError):
-        ops.cross_with_small(spark.range(3), small, max_small_rows=4)
-    assert ops.cross_with_small(spark.range(3), small, max_small_rows=5).count() == 15
+def test_cross_join_returns_every_pair_at_any_size(spark):
+    assert ops.cross_join(spark.range(3), spark.range(20_000).withColumnRenamed("id", "other")).count() == 60_000
+
+
+def test_bucketed_join_follows_changed_orders(spark, tmp_path):
+    source = data_dir("sf0.001")
+    users, orders = (spark.read.parquet(f"{source}/{n}.parquet") for n in ("users", "purchases"))
+    users.write.parquet(str(tmp_path / "users.parquet"))
+    for part in (orders, orders.where("transaction_id % 2 = 0")):
+        part.write.mode("overwrite").parquet(str(tmp_path / "purchases.parquet"))
+        joined = layout.purchases_users_bucketed_join_job(spark, str(tmp_path))
+        assert spark_rows(joined) == spark_rows(plans.purchases_users_sort_merge_join_job(spark, str(tmp_path)))
+        assert "Exchange" not in _plan(joined)
+    assert layout.remove_replaced_copies(spark) >= 1
+    assert layout.purchases_users_bucketed_join_job(spark, str(tmp_path)).count() == joined.count()
 
 
 def test_join_on_keys_names_apart(spark):

@@ -108,3 +108,21 @@ def test_stream_batches_bounded_by_bytes(spark):
     run = start_stream(lines, root + "/out", root + "/checkpoint", "files").wait(600)
     assert run.result(spark).count() == 4
     assert len([p for p in run.query.recentProgress if p["numInputRows"] > 0]) >= 2
+
+
+def test_digits_before_a_line_break_are_not_a_number(spark):
+    from ferrite.functions.numbers import digits_to_int
+
+    df = spark.createDataFrame([("87",), ("87\r",), ("87\n",), (" 87",)], "v string")
+    assert [r[0] for r in df.select(digits_to_int(df.v)).collect()] == [87, None, None, 87]
+
+
+def test_text_lines_from_a_watched_folder(spark, tmp_path):
+    from ferrite.sources import stream_lines
+
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text("one\ntwo\n")
+    lines = stream_lines(spark, path=str(tmp_path / "in"))
+    query = lines.writeStream.format("memory").queryName("watched_lines").trigger(availableNow=True).start()
+    query.awaitTermination(120)
+    assert sorted(r.value for r in spark.table("watched_lines").collect()) == ["one", "two"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 import time
@@ -37,42 +38,102 @@ def _event(domain: str, count: int | None, time_text: str) -> str:
     return json.dumps({"id": f"{domain}-{time_text}", "domain": domain, "count": count, "time": time_text})
 
 
-def test_late_rows_follow_the_watermark_of_earlier_batches(spark):
-    # Nine out-of-order events, one per batch, five-minute windows, ten minutes of delay.
-    times = ["09:08", "08:59", "08:45", "08:54", "08:55", "09:19", "09:11", "09:07", "09:04"]
-    source, sink, checkpoint = _folders(spark, "late-rows")
-    for batch, hhmm in enumerate(times):
-        _land(source, batch, [_event("a.example", 1, f"2024-03-04T{hhmm}:00")], "json")
+# Made-up events, one per arriving batch: time and count. With ten minutes of delay and five-minute windows
+# 14:09 comes after its window was closed, 14:12 is late but counts, and the window of 14:17 ends exactly at
+# the watermark that 14:30 sets, so it is dropped.
+LATE_EVENTS = [("14:02", 3), ("14:21", 2), ("14:09", 5), ("14:12", 1), ("14:30", 4), ("14:17", 7), ("14:24", 6)]
+ON_TIME_TOTALS = {("14:00", 3), ("14:10", 1), ("14:20", 8), ("14:30", 4)}
+
+
+def _late_totals(spark, name):
+    source, sink, checkpoint = _folders(spark, name)
+    for batch, (hhmm, count) in enumerate(LATE_EVENTS):
+        _land(source, batch, [_event("a.example", count, f"2024-03-06T{hhmm}:00")], "json")
     run = jobs.traffic_watermark_stream(spark, source, sink, checkpoint).wait(600)
-    got = {(r.window_start.strftime("%H:%M"), r.total_count) for r in run.result(spark).collect()}
-    assert got == {("09:05", 2), ("08:55", 2), ("09:15", 1), ("09:10", 1)}
+    return {(r.window_start.strftime("%H:%M"), r.total_count) for r in run.result(spark).collect()}
+
+
+def test_late_rows_follow_the_watermark_of_earlier_batches(spark):
+    assert _late_totals(spark, "late-rows") == ON_TIME_TOTALS
 
 
 def test_late_rows_with_state_in_rocksdb(spark):
     from ferrite.session import ROCKSDB_STATE_STORE
 
-    times = ["09:08", "08:59", "08:45", "08:54", "08:55", "09:19", "09:11", "09:07", "09:04"]
-    source, sink, checkpoint = _folders(spark, "late-rows-rocksdb")
-    for batch, hhmm in enumerate(times):
-        _land(source, batch, [_event("a.example", 1, f"2024-03-04T{hhmm}:00")], "json")
     key = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(key)
     spark.conf.set(key, ROCKSDB_STATE_STORE)
     try:
-        run = jobs.traffic_watermark_stream(spark, source, sink, checkpoint).wait(600)
+        assert _late_totals(spark, "late-rows-rocksdb") == ON_TIME_TOTALS
     finally:
         spark.conf.set(key, before)
-    got = {(r.window_start.strftime("%H:%M"), r.total_count) for r in run.result(spark).collect()}
-    assert got == {("09:05", 2), ("08:55", 2), ("09:15", 1), ("09:10", 1)}
 
 
 def test_late_rows_in_one_batch_all_count(spark):
-    times = ["09:08", "08:59", "08:45", "08:54", "08:55", "09:19", "09:11", "09:07", "09:04"]
     source, sink, checkpoint = _folders(spark, "one-batch")
-    _land(source, 0, [_event("a.example", 1, f"2024-03-04T{t}:00") for t in times], "json")
+    _land(source, 0, [_event("a.example", n, f"2024-03-06T{t}:00") for t, n in LATE_EVENTS], "json")
     run = jobs.traffic_watermark_stream(spark, source, sink, checkpoint).wait(600)
-    rows = run.result(spark).collect()
-    assert len(rows) == 7 and sum(r.total_count for r in rows) == 9
+    got = {(r.window_start.strftime("%H:%M"), r.total_count) for r in run.result(spark).collect()}
+    assert got == {("14:00", 3), ("14:05", 5), ("14:10", 1), ("14:15", 7), ("14:20", 8), ("14:30", 4)}
+
+
+def _land_quotes(spark, source, batch, files):
+    """Several files of one arriving batch."""
+    lines = [f"AAA,2024.3.4,1,2,0.5,1.5,1.5,{n}" for n in range(2 * files)]
+    before = set(glob.glob(f"{source}/*/*.parquet"))
+    spark.createDataFrame([(line,) for line in lines], "value string").repartition(files).write.mode("append").parquet(f"{source}/batch_id={batch}")
+    for path in set(glob.glob(f"{source}/*/*.parquet")) - before:
+        _CLOCK[0] += 10
+        os.utime(path, (_CLOCK[0], _CLOCK[0]))
+
+
+@pytest.mark.parametrize("files, per_trigger", [(3, 1), (40, jobs.FILES_PER_TRIGGER)])
+def test_files_of_one_batch_keep_all_rows_over_several_micro_batches(spark, files, per_trigger):
+    source, sink, checkpoint = _folders(spark, f"split-batch-{files}")
+    _land_quotes(spark, source, 0, files)
+    run = lambda: jobs.quote_json_stream(spark, source, sink, checkpoint, max_files_per_trigger=per_trigger).wait(600)
+    assert run().result(spark).count() == 2 * files
+    _land_quotes(spark, source, 0, 1)
+    assert run().result(spark).count() == 2 * files + 2
+    counts = jobs.quote_batch_counts_stream(spark, source, sink + "-counts", checkpoint + "-counts", max_files_per_trigger=per_trigger)
+    assert [tuple(r) for r in counts.wait(600).result(spark).collect()] == [(0, "AAA", 2 * files + 2)]
+
+
+def test_a_retried_micro_batch_adds_no_rows(spark):
+    from ferrite.sources.sinks import partitioned_batch_writer
+
+    path = _folders(spark, "retried")[1]
+    write = partitioned_batch_writer(path, lambda batch: batch)
+    for run in (0, 1, 1):
+        write(spark.createDataFrame([(5, run)], "batch_id int, value int"), run)
+    assert sorted(r.value for r in spark.read.parquet(path).collect()) == [0, 1]
+
+
+def test_a_file_with_an_old_time_is_read(spark):
+    source, sink, checkpoint = _folders(spark, "old-file")
+    _land(source, 0, LOG_ROWS[0], "csv")
+    jobs.bad_user_requests_stream(spark, source, sink, checkpoint).wait(600)
+    _land(source, 1, LOG_ROWS[1], "csv")
+    old = glob.glob(f"{source}/batch_id=1/*")[0]
+    os.utime(old, (_CLOCK[0] - 10 * 86_400,) * 2)
+    for _ in range(2):
+        run = jobs.bad_user_requests_stream(spark, source, sink, checkpoint).wait(600)
+    assert sorted(r.ip for r in run.result(spark).collect()) == ["10.0.0.1", "10.0.0.3"]
+
+
+def test_an_always_on_run_takes_in_files_until_stopped(spark):
+    source, sink, checkpoint = _folders(spark, "always-on")
+    _land(source, 0, [_event("a.example", 1, "2024-03-06T10:00:00")], "json")
+    run = jobs.traffic_window_stream(spark, source, sink, checkpoint, max_files_per_trigger=1, trigger={"processingTime": "1 second"})
+    try:
+        run.query.processAllAvailable()
+        _land(source, 1, [_event("a.example", 2, "2024-03-06T10:30:00")], "json")
+        run.query.processAllAvailable()
+        assert run.query.isActive
+        assert [r.total_count for r in run.result(spark).collect()] == [3]
+        assert len([p for p in run.query.recentProgress if p["numInputRows"]]) == 2
+    finally:
+        run.stop()
 
 
 LOG_ROWS = [
@@ -287,6 +348,6 @@ def test_stream_static_join_broadcasts_a_small_author_table(spark, capsys):
     assert "BroadcastHashJoin" in capsys.readouterr().out
     assert sorted((r.book_id, r.author_id) for r in run.result(spark).collect()) == [(1, 11), (1, 11), (2, 12)]
     big = jobs.book_author_stream_join(
-        spark, source, authors, sink + "-big", checkpoint + "-big", "inner", max_broadcast_rows=1
+        spark, source, authors, sink + "-big", checkpoint + "-big", "inner", max_broadcast_bytes=0
     ).wait(600)
     assert sorted((r.book_id, r.author_id) for r in big.result(spark).collect()) == [(1, 11), (1, 11), (2, 12)]

@@ -6,6 +6,7 @@ import pytest
 
 from ferrite.operators import traffic as ops
 from ferrite.plans import traffic as plans
+from ferrite.streaming.jobs import traffic_window_stream
 from tests.compare import assert_same, data_dir, duck
 
 
@@ -49,6 +50,22 @@ def test_parse_rules(spark):
     assert all(rows[i].id is None and rows[i].time is None for i in (3, 4, 5))
 
 
+def test_lines_that_are_not_one_complete_object_are_null(spark, tmp_path):
+    # Deliberately damaged lines, made up for the test.
+    whole = '{"id":"a","domain":"x","count":1,"time":"2024-03-04T10:00:00"}'
+    lines = [whole + " trailing", whole + "," + whole, f"[{whole}]", whole.replace('"a"', "7"), whole.replace("00:00", "00:60"), whole.replace(':00"', ':00\\n"')]
+    ids = [None, None, None, None, "a", "a"]
+    df = spark.createDataFrame([(n, v) for n, v in enumerate(lines)], "batch_id int, value string")
+    rows = sorted(ops.parse_traffic_lines(df).collect(), key=lambda r: r.batch_id)
+    assert [r.id for r in rows] == ids
+    assert [r.time is not None for r in rows] == [False, False, False, True, False, False]
+    folder = tmp_path / "in" / "batch_id=0"
+    folder.mkdir(parents=True)
+    (folder / "part.json").write_text("\n".join(lines) + "\n")
+    run = traffic_window_stream(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "checkpoint")).wait(600)
+    assert [r.total_count for r in run.result(spark).collect()] == [1]
+
+
 def test_ties_are_kept_and_sliding_doubles(spark):
     lines = [
         '{"id":"1","domain":"a","count":5,"time":"2024-03-04T10:00:00"}',
