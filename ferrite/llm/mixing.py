@@ -199,7 +199,8 @@ def mix_sources(
         (first - F.col("block") * block_words).alias("at"),
         (F.least(ends, (F.col("block") + 1) * block_words) - first).alias("length"),
     )
-    slots = _slots(targets, block_words, shard_slots, seed)
+    # The planner takes the slots for as few as the sources they were made from, and would broadcast them.
+    slots = _slots(targets, block_words, shard_slots, seed).hint("merge")
     met = slots.join(pieces, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("index")))
     picks = met.withColumn("n_words", F.least("length", F.col("take") - F.col("at"))).where("n_words > 0")
     return Mix(documents, picks.select("shard", "slot", "source", "row", "doc_id", "from_word", "n_words"))
