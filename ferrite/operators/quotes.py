@@ -8,7 +8,7 @@ the date as ``yyyy.M.d``. Feeds also carry header lines, short lines and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrite.functions import split_literal, strip_ws
@@ -96,3 +96,19 @@ def ticker_summary(quotes: DataFrame) -> DataFrame:
         F.max("high").alias("max_high"),
         F.sum("volume").alias("total_volume"),
     )
+
+
+def price_trend(quotes: DataFrame, days: int = 20) -> DataFrame:
+    """One closing price per ticker and date, its return on the date before, and its mean over ``days`` quoted dates.
+
+    Of several quotes for a date the one from the latest batch stands, then
+    the one with the largest volume, then the largest price.
+    """
+    latest = F.max_by("adj_close", F.struct("batch_id", "volume", "adj_close"))
+    settled = quotes.groupBy("ticker", "date").agg(latest.alias("adj_close"))
+    order = Window.partitionBy("ticker").orderBy("date")
+    before = F.nullif(F.lag("adj_close").over(order), F.lit(0.0))
+    return settled.select(
+        "ticker", "date", "adj_close", (F.col("adj_close") / before - 1).alias("daily_return"),
+        F.avg("adj_close").over(order.rowsBetween(1 - days, 0)).alias(f"mean_{days}"),
+    )

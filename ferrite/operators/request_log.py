@@ -8,7 +8,7 @@ Rows are never dropped for bad fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferrite.functions import digits_to_int, parse_ymd_hms, utc_hour, utc_hour_start, utc_minute
@@ -173,3 +173,38 @@ def error_rate_by_endpoint(log: DataFrame, error_prefix: str = "5") -> DataFrame
 def row_count(df: DataFrame) -> DataFrame:
     """One row: ``row_count``, the number of rows of ``df``."""
     return df.agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def latency_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Estimated median, 95th and 99th percentile latency per (method, endpoint), and how many latencies there are.
+
+    Each group keeps a summary of bounded size instead of its latencies; ranks
+    are off by at most one part in ``accuracy``.
+    """
+    quantiles = F.percentile_approx("latency", [0.5, 0.95, 0.99], accuracy)
+    groups = log.groupBy("method", "endpoint").agg(quantiles.alias("q"), F.count("latency").alias("requests"))
+    named = [F.get("q", F.lit(n)).alias(f"p{p}_latency") for n, p in enumerate((50, 95, 99))]
+    return groups.select("method", "endpoint", *named, "requests")
+
+
+def repeated_lines(raw: DataFrame) -> DataFrame:
+    """Untyped log lines that occur more than once, with how often; the file they arrived in doesn't count."""
+    fields = REQUEST_LOG_TEXT.fieldNames()
+    return raw.groupBy(*fields).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
+
+
+def client_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Each address's requests cut into sessions wherever more than ``gap_minutes`` pass between two of them.
+
+    Equal requests of one second are counted first, so a busy address brings
+    fewer rows to the task that orders its requests.
+    """
+    seconds = log.where(F.col("ip").isNotNull()).groupBy("ip", "ts", "endpoint").agg(F.count("*").alias("n")).where(F.col("ts").isNotNull())
+    order = Window.partitionBy("ip").orderBy("ts")
+    pause = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(order))
+    starts = F.coalesce((pause > gap_minutes * 60_000_000).cast("int"), F.lit(0))
+    numbered = seconds.withColumn("starts", starts).withColumn("session", F.sum("starts").over(order))
+    return numbered.groupBy("ip", "session").agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
+        F.sum("n").alias("requests"), F.countDistinct("endpoint").alias("endpoints"),
+    ).drop("session")

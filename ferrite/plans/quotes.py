@@ -34,6 +34,11 @@ def ticker_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return ops.ticker_summary(ops.valid_quotes(parsed_quotes(spark, folder)))
 
 
+def ticker_price_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Settled daily prices of every ticker with returns and a moving average."""
+    return ops.price_trend(ops.valid_quotes(ops.parse_quotes(read_table(spark, folder, "quote_lines"))))
+
+
 # DuckDB restatement of parse_quotes over the raw table ``quote_lines``.
 QUOTE_PARSE_SQL = r"""
 WITH lines AS (
@@ -93,3 +98,11 @@ SELECT batch_id, date, CAST(sum(volume) AS BIGINT) AS total_volume FROM ({VALID_
 """
 
 QUOTE_FEED_TO_JSON_SQL = VALID_QUOTES_SQL
+
+TICKER_PRICE_TREND_SQL = f"""
+SELECT ticker, date, adj_close, adj_close / nullif(lag(adj_close) OVER w, 0) - 1 AS daily_return,
+       avg(adj_close) OVER (PARTITION BY ticker ORDER BY date ROWS 19 PRECEDING) AS mean_20
+FROM (SELECT * FROM ({VALID_QUOTES_SQL}) v
+      QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY batch_id DESC, volume DESC, adj_close DESC) = 1) q
+WINDOW w AS (PARTITION BY ticker ORDER BY date)
+"""

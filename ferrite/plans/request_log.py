@@ -76,6 +76,21 @@ def hourly_requests_by_status_job(spark: SparkSession, folder: str) -> DataFrame
     return ops.hourly_requests_by_status(typed_request_log(spark, folder))
 
 
+def latency_quantiles_by_endpoint_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median and tail latencies per method and endpoint."""
+    return ops.latency_quantiles(typed_request_log(spark, folder))
+
+
+def request_log_repeats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Log lines that were sent more than once."""
+    return ops.repeated_lines(read_table(spark, folder, "request_log"))
+
+
+def client_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """When each client came, how long it stayed and how much it used."""
+    return ops.client_sessions(typed_request_log(spark, folder))
+
+
 def top_ips_by_requests_job(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ``k`` busiest client addresses."""
     return ops.top_ips_by_requests(read_table(spark, folder, "request_log"), k)
@@ -174,3 +189,16 @@ GROUP BY endpoint
 REQUEST_LOG_ROW_COUNT_SQL = """
 SELECT count(*) AS row_count FROM request_log
 """
+
+REQUEST_LOG_REPEATS_SQL = """
+SELECT ip, timestamp, method, endpoint, status_code, latency, count(*) AS occurrences
+FROM request_log GROUP BY ALL HAVING count(*) > 1
+"""
+
+CLIENT_SESSIONS_SQL = f"""
+SELECT ip, min(ts) AS session_start, max(ts) AS session_end, count(*) AS requests, count(DISTINCT endpoint) AS endpoints
+FROM (SELECT *, sum(CASE WHEN pause > INTERVAL 30 MINUTE THEN 1 ELSE 0 END) OVER (PARTITION BY ip ORDER BY ts) AS session
+      FROM (SELECT *, ts - lag(ts) OVER (PARTITION BY ip ORDER BY ts) AS pause
+            FROM ({TYPED_REQUEST_LOG_SQL}) t WHERE ip IS NOT NULL AND ts IS NOT NULL) p) s
+GROUP BY ip, session
+"""

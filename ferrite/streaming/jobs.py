@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ferrite.functions import strip_ws
 from ferrite.operators import quotes as quote_ops
 from ferrite.operators.joins import broadcast_if_small
 from ferrite.operators import request_log as log_ops
@@ -223,6 +224,7 @@ def traffic_window_stream(
     top: bool = False,
     max_files_per_trigger: int = FILES_PER_TRIGGER,
     watermark: str | None = None,
+    same_spelling: bool = False,
     trigger: dict | None = None,
 ) -> StreamRun:
     """Traffic totals per event-time window (and ``by`` columns), full table after every batch.
@@ -238,8 +240,13 @@ def traffic_window_stream(
     window's latest total. The watermark advances once per micro-batch, so
     ``max_files_per_trigger=1`` judges lateness file by file. Ranking needs every total of a window at once,
     so ``top`` cannot be combined with a watermark.
+
+    ``same_spelling`` counts domains together that differ only in case or
+    outer white space.
     """
     events = traffic_events_stream(spark, source, max_files_per_trigger)
+    if same_spelling:
+        events = events.withColumn("domain", F.lower(strip_ws(F.col("domain"))))
     if watermark:
         if top:
             raise ValueError("top needs complete mode; it cannot be combined with a watermark")

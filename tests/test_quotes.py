@@ -54,3 +54,15 @@ def test_strict_mode_raises(spark):
     df = spark.createDataFrame(LINES, "batch_id int, value string")
     with pytest.raises(PySparkException):
         ops.require_valid(ops.parse_quotes(df)).collect()
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_price_trend_matches_sql(spark, scale):
+    folder = data_dir(scale)
+    key = lambda r: (r[0], r[1])
+    got = sorted(map(tuple, plans.ticker_price_trend_job(spark, folder).collect()), key=key)
+    want = sorted(duck(folder).execute(plans.TICKER_PRICE_TREND_SQL).fetchall(), key=key)
+    assert [r[:3] for r in got] == [r[:3] for r in want]
+    for mine, theirs in zip(got, want):
+        assert (mine[3] is None) == (theirs[3] is None)
+        assert (mine[3] or 0, mine[4]) == pytest.approx((theirs[3] or 0, theirs[4]), rel=1e-9, abs=1e-9)

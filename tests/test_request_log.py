@@ -1,5 +1,7 @@
 """Request log jobs against DuckDB statements of the same results."""
 
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ CASES = [
     (plans.top_ips_by_requests_job, plans.TOP_IPS_BY_REQUESTS_SQL),
     (plans.slowest_endpoints_job, plans.SLOWEST_ENDPOINTS_SQL),
     (plans.error_rate_by_endpoint_job, plans.ERROR_RATE_BY_ENDPOINT_SQL),
+    (plans.request_log_repeats_job, plans.REQUEST_LOG_REPEATS_SQL),
+    (plans.client_sessions_job, plans.CLIENT_SESSIONS_SQL),
     (plans.request_log_row_count_job, plans.REQUEST_LOG_ROW_COUNT_SQL),
 ]
 
@@ -127,3 +131,21 @@ def test_long_form_sums_to_the_minute_lists(spark):
     want = {(r.hour, r.minute): (r.ip_count, r.distinct_ip_count) for r in lists.collect() if r.ip_count}
     got = {(r.hour, r.minute): (r.ip_count, r.distinct_ip_count) for r in summed.collect()}
     assert got == want
+
+
+def test_latency_quantiles_stay_within_their_rank_error(spark):
+    folder = data_dir("sf0.01")
+    exact = defaultdict(list)
+    for r in plans.typed_request_log(spark, folder).select("method", "endpoint", "latency").collect():
+        exact[r.method, r.endpoint] += [] if r.latency is None else [r.latency]
+    rows = plans.latency_quantiles_by_endpoint_job(spark, folder).collect()
+    assert {(r.method, r.endpoint): r.requests for r in rows} == {k: len(v) for k, v in exact.items()}
+    for r in rows:
+        values = exact[r.method, r.endpoint]
+        slack = max(1, len(values) / 1000)
+        for share, got in ((0.5, r.p50_latency), (0.95, r.p95_latency), (0.99, r.p99_latency)):
+            if not values:
+                assert got is None
+                continue
+            assert sum(v <= got for v in values) >= share * len(values) - slack
+            assert sum(v < got for v in values) <= share * len(values) + slack
