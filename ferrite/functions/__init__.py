@@ -10,6 +10,7 @@ from ferrite.functions.time import (
     parse_clf_time,
     parse_iso_time,
     parse_ymd_hms,
+    utc_day,
     utc_hour,
     utc_hour_start,
     utc_minute,
@@ -23,6 +24,7 @@ __all__ = [
     "parse_ymd_hms",
     "split_literal",
     "strip_ws",
+    "utc_day",
     "utc_hour",
     "utc_hour_start",
     "utc_minute",

@@ -76,6 +76,11 @@ def utc_minute(ts: Column) -> Column:
     return (F.pmod(F.unix_seconds(ts), F.lit(3600)) / 60).cast("int")
 
 
+def utc_day(ts: Column) -> Column:
+    """The date of a timestamp, in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def utc_hour_start(ts: Column) -> Column:
     """The timestamp cut down to its whole UTC hour, date kept."""
     secs = F.unix_seconds(ts)

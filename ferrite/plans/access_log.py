@@ -94,6 +94,12 @@ SELECT ip, ts, request, method, status_code FROM ({PARSED_ACCESS_LINES_SQL}) p
 WHERE starts_with(request, 'POST') AND contains(request, '/playbooks')
 """
 
+#: Readable lines per day, and one row without a day for the lines that are not.
+ACCESS_LINES_ACCOUNTED_SQL = f"""
+SELECT CASE WHEN status_code IS NOT NULL THEN CAST(ts AS DATE) END AS day, count(*) AS lines
+FROM ({PARSED_ACCESS_LINES_SQL}) p GROUP BY 1
+"""
+
 REQUESTS_BY_METHOD_SQL = f"""
 SELECT method, count(*) AS requests FROM ({PARSED_ACCESS_LINES_SQL}) p WHERE method IS NOT NULL GROUP BY method
 """

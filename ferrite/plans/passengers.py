@@ -50,6 +50,28 @@ def survival_rate_by_class_sex_job(spark: SparkSession, folder: str) -> DataFram
     )
 
 
+def survival_chances(passengers: DataFrame, folds: int = 5) -> DataFrame:
+    """A chance of survival per passenger, learned from passengers of the other folds.
+
+    The chance is a survival rate by class and sex, refined by age group and
+    then by fare. An unknown age or fare is a group of its own.
+    """
+    age, fare = F.col("age"), F.col("fare")
+    grouped = passengers.select(
+        "passenger_id", "survived", "pclass", "sex",
+        F.pmod("passenger_id", F.lit(folds)).alias("fold"),
+        F.when(age < 14, "child").when(age < 50, "adult").when(age >= 50, "older").otherwise("unknown").alias("age_group"),
+        F.when(fare < 10, "low").when(fare < 40, "middle").when(fare >= 40, "high").otherwise("unknown").alias("fare_group"),
+    )
+    learned = tables.rates_from_other_folds(grouped, "survived", "fold", [["pclass", "sex"], ["age_group"], ["fare_group"]])
+    return learned.select("passenger_id", F.col("rate").alias("survival_chance"))
+
+
+def passenger_survival_chance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each passenger's estimated chance of survival, without having learned from that passenger."""
+    return survival_chances(read_table(spark, folder, "passengers"))
+
+
 PASSENGER_GROUP_MEANS_SQL = """
 SELECT survived, pclass, avg(fare) AS avg_fare FROM passengers WHERE sex = 'male' GROUP BY survived, pclass
 """

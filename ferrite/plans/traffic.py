@@ -34,6 +34,12 @@ FROM f
 
 PARSED_TRAFFIC_SQL = f"SELECT * FROM ({TRAFFIC_PARSE_SQL}) p WHERE time IS NOT NULL"
 
+#: Every event once, with the first batch that brought it.
+DISTINCT_TRAFFIC_EVENTS_SQL = f"""
+SELECT id, domain, count, time, min(batch_id) AS batch_id
+FROM ({PARSED_TRAFFIC_SQL}) p WHERE id IS NOT NULL GROUP BY ALL
+"""
+
 TRAFFIC_HOURLY_TOTAL_SQL = f"""
 SELECT time_bucket(INTERVAL 1 HOUR, time) AS window_start,
        time_bucket(INTERVAL 1 HOUR, time) + INTERVAL 1 HOUR AS window_end,

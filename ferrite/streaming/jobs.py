@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferrite.functions import strip_ws
+from ferrite.functions import parse_iso_time, strip_ws, utc_day
+from ferrite.operators import access_log as access_ops
 from ferrite.operators import quotes as quote_ops
 from ferrite.operators.joins import broadcast_if_small
 from ferrite.operators import request_log as log_ops
@@ -34,7 +35,7 @@ from ferrite.operators import traffic as traffic_ops
 from ferrite.schemas import AUTHOR, BOOK, LINE, QUOTE, REQUEST_LOG_TEXT, with_field
 from ferrite.sources import stream_files
 from ferrite.sources.sinks import changelog_writer, partitioned_batch_writer, snapshot_writer
-from ferrite.streaming.runner import StreamRun, start_stream
+from ferrite.streaming.runner import StreamRun, read_sink, start_stream
 
 BATCH_ID = T.StructField("batch_id", T.IntegerType())
 # Files one micro-batch may read in jobs whose results ignore batch boundaries.
@@ -109,6 +110,50 @@ def latency_stats_stream(
     )
 
 
+ACCEPTED = T.StructType([
+    T.StructField("ip", T.StringType()), T.StructField("ts", T.TimestampType()), T.StructField("request", T.StringType()),
+    T.StructField("method", T.StringType()), T.StructField("status_code", T.StringType()), T.StructField("day", T.DateType()),
+])
+SET_ASIDE = T.StructType([T.StructField("raw", T.StringType())])
+
+
+def access_log_intake_stream(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    set_aside: str,
+    checkpoint: str,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
+    trigger: dict | None = None,
+) -> StreamRun:
+    """Take in arriving pipe-form access lines: readable requests by UTC day in ``table``, other lines in ``set_aside``.
+
+    A line is readable if it has a time and a status. Each micro-batch is
+    parsed once and writes folders of its own in both places, so one that is
+    retried after a stop replaces what it had written.
+    """
+    accept = partitioned_batch_writer(table, lambda parsed: parsed.where("raw is null").drop("raw").withColumn("day", utc_day(F.col("ts"))), "day")
+    reject = changelog_writer(set_aside)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = access_ops.parse_access_lines(batch).persist()
+        try:
+            accept(parsed, batch_id)
+            reject(parsed.where("raw is not null").select("raw"), batch_id)
+        finally:
+            parsed.unpersist()
+
+    lines = stream_files(spark, source, "text", LINE, max_files_per_trigger, lineSep="\n")
+    return start_stream(lines, table, checkpoint, "batches", "append", write, schema=ACCEPTED, trigger=trigger)
+
+
+def access_log_intake_report(spark: SparkSession, table: str, set_aside: str) -> DataFrame:
+    """Lines taken in per day, and in a row without a day those set aside, if there are any."""
+    accepted = read_sink(spark, table, ACCEPTED).groupBy("day").agg(F.count("*").alias("lines"))
+    others = read_sink(spark, set_aside, SET_ASIDE).agg(F.count("*").alias("lines")).where("lines > 0")
+    return accepted.unionByName(others.select(F.lit(None).cast("date").alias("day"), "lines"))
+
+
 def word_split_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, fmt: str = "parquet", max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None) -> StreamRun:
     """Append the space-separated tokens of arriving text lines."""
     lines = stream_files(spark, source, fmt, LINE, max_files_per_trigger)
@@ -213,6 +258,21 @@ def traffic_events_stream(spark: SparkSession, source: str, max_files_per_trigge
     return traffic_ops.parse_traffic_lines(stream_files(spark, source, "text", schema, max_files_per_trigger, lineSep="\n"))
 
 
+def traffic_events_once_stream(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, lateness: str = "48 hours", max_files_per_trigger: int = 1, trigger: dict | None = None
+) -> StreamRun:
+    """Append each traffic event when it first arrives, and none of its copies.
+
+    Copies are equal in id, domain, count and time. An event is remembered
+    until its time lies ``lateness`` behind the latest one seen; copies that
+    arrive after that are dropped as late, so none slips through. Events
+    without an id or a time are left out.
+    """
+    events = traffic_events_stream(spark, source, max_files_per_trigger).where("id is not null and time is not null")
+    once = events.withWatermark("time", lateness).dropDuplicates(traffic_ops.EVENT_COLUMNS)
+    return start_stream(once, sink, checkpoint, "files", "append", trigger=trigger)
+
+
 def traffic_window_stream(
     spark: SparkSession,
     source: str,
@@ -342,8 +402,8 @@ def book_author_stream_stream_join(
     """Inner join of two arriving streams; a match is emitted once, when its later side arrives.
 
     Both sides are kept in state without expiry, as matches may come any
-    number of batches apart; give both sides watermarks and a time bound to
-    cap that state where the data allows it.
+    number of batches apart. Where records carry the time they were sent,
+    :func:`book_author_timed_join` holds a bounded state instead.
     """
     books = _books(spark, books_source, max_files_per_trigger)
     author_schema = T.StructType([*AUTHOR.fields, BATCH_ID])
@@ -351,3 +411,35 @@ def book_author_stream_stream_join(
     joined = books.join(authors, "book_id", "inner")
     out = joined.select("book_id", "book_name", "year", "author_id", "author_name")
     return start_stream(out, sink, checkpoint, "files", "append", trigger=trigger)
+
+
+def book_author_timed_join(
+    spark: SparkSession,
+    books_source: str,
+    authors_source: str,
+    sink: str,
+    checkpoint: str,
+    apart: str = "12 hours",
+    delay: str = "10 minutes",
+    max_files_per_trigger: int = 1,
+    trigger: dict | None = None,
+) -> StreamRun:
+    """Inner join of arriving books and authors that were sent at most ``apart`` from each other.
+
+    Both sides carry ``sent_at``, an ISO time read as UTC, and may arrive up
+    to ``delay`` behind the latest time of their own side. With that and the
+    bound between the two times, Spark releases rows that can no longer match.
+    """
+    def sent(source: str, schema: T.StructType) -> DataFrame:
+        schema = T.StructType([*schema.fields, T.StructField("sent_at", T.StringType()), BATCH_ID])
+        records = stream_files(spark, source, "json", schema, max_files_per_trigger)
+        return records.withColumn("sent_at", parse_iso_time(F.col("sent_at"))).where("sent_at is not null")
+
+    books = sent(books_source, BOOK).where("id is not null").select(
+        F.col("id").alias("book_id"), F.col("name").alias("book_name"), "year", F.col("sent_at").alias("book_sent_at"))
+    authors = sent(authors_source, AUTHOR).where("book_id is not null").select(
+        F.col("book_id").alias("of_book"), F.col("id").alias("author_id"), F.col("name").alias("author_name"), F.col("sent_at").alias("author_sent_at"))
+    near = F.expr(f"author_sent_at between book_sent_at - interval {apart} and book_sent_at + interval {apart}")
+    joined = books.withWatermark("book_sent_at", delay).join(
+        authors.withWatermark("author_sent_at", delay), (F.col("book_id") == F.col("of_book")) & near)
+    return start_stream(joined.drop("of_book"), sink, checkpoint, "files", "append", trigger=trigger)

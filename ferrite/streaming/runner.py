@@ -44,12 +44,10 @@ class StreamRun:
 
     def result(self, spark: SparkSession) -> DataFrame:
         """The result the sink holds now, as a batch DataFrame."""
-        if not _exists(spark, self.sink):
-            return spark.createDataFrame([], self.schema)
-        if self.kind == "changelog":
+        if self.kind == "changelog" and _exists(spark, self.sink):
             changes = spark.read.parquet(self.sink)
             return latest_per_key(changes, self.keys).select(*self.schema.fieldNames())
-        rows = spark.read.schema(self.schema).format(self.fmt).load(self.sink).select(*self.schema.fieldNames())
+        rows = read_sink(spark, self.sink, self.schema, self.fmt)
         if self.kind == "batches" and self.keys:
             # An arriving batch read in several micro-batches has a part of its counts or sums from each.
             totals = [F.sum(c).alias(c) for c in self.schema.fieldNames() if c not in self.keys]
@@ -57,6 +55,13 @@ class StreamRun:
         return rows
 
 
+def read_sink(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """What a stream has written to ``path`` so far; no rows if it has written nothing yet."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(path).select(*schema.fieldNames())
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

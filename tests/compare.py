@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "request_log", "access_lines", "word_lines", "quote_lines", "traffic_lines", "users",
-    "visits", "purchases", "channels", "books", "authors", "passengers",
+    "visits", "purchases", "channels", "books", "authors", "passengers", "book_feed", "author_feed",
 ]
 
 

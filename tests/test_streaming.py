@@ -351,3 +351,65 @@ def test_stream_static_join_broadcasts_a_small_author_table(spark, capsys):
         spark, source, authors, sink + "-big", checkpoint + "-big", "inner", max_broadcast_bytes=0
     ).wait(600)
     assert sorted((r.book_id, r.author_id) for r in big.result(spark).collect()) == [(1, 11), (1, 11), (2, 12)]
+
+
+# Made-up access lines: two readable days, one line without a status, an empty one and an unreadable time.
+ACCESS_LINES = [
+    '1.1.1.1 | [5/Mar/2024:23:59:59] | "GET /a HTTP/1.1" | 200 | 5', '1.1.1.1 | [06/Mar/2024:00:00:00] | "GET /a" | 404',
+    "1.1.1.2 | [06/Mar/2024:10:00:00]", "", '1.1.1.3 | [99/Mar/2024:10:00:00] | "GET /b" | 200',
+]
+
+
+def _taken_in(spark, table, set_aside):
+    return {(str(r.day) if r.day else None, r.lines) for r in jobs.access_log_intake_report(spark, table, set_aside).collect()}
+
+
+def test_access_lines_are_all_accounted_for_across_restarts(spark):
+    source, table, checkpoint = _folders(spark, "intake")
+    aside = table + "-aside"
+    os.makedirs(source)
+    start = lambda **more: jobs.access_log_intake_stream(spark, source, table, aside, checkpoint, **more)
+    assert _taken_in(spark, table, aside) == set()
+    _land(source, 0, ACCESS_LINES, "txt")
+    for _ in range(2):
+        start().wait(600)
+        assert _taken_in(spark, table, aside) == {("2024-03-05", 1), ("2024-03-06", 1), (None, 3)}
+    always_on = start(trigger={"processingTime": "2 seconds"})
+    try:
+        _land(source, 1, ACCESS_LINES[:1] * 3, "txt")
+        always_on.query.processAllAvailable()
+    finally:
+        always_on.stop()
+    assert _taken_in(spark, table, aside) == {("2024-03-05", 4), ("2024-03-06", 1), (None, 3)}
+    raw = {r.raw for r in spark.read.parquet(aside).collect()}
+    assert raw == set(ACCESS_LINES[2:])
+
+
+def test_traffic_events_pass_once_whenever_their_copies_arrive(spark):
+    source, sink, checkpoint = _folders(spark, "events-once")
+    a, b, late = _event("a.example", 1, "2024-03-04T10:00:00"), _event("b.example", None, "2024-03-04T11:00:00"), _event("c.example", 1, "2024-03-07T12:00:00")
+    other = a.replace('"count": 1', '"count": 2')
+    no_id = '{"domain": "a.example", "count": 1, "time": "2024-03-04T10:00:00"}'
+    run = lambda: {(r.domain, r["count"], r.batch_id) for r in jobs.traffic_events_once_stream(spark, source, sink, checkpoint).wait(600).result(spark).collect()}
+    _land(source, 0, [a, a, b, no_id], "json")
+    _land(source, 1, [a, other, "not json"], "json")
+    first = {("a.example", 1, 0), ("b.example", None, 0), ("a.example", 2, 1)}
+    assert run() == first
+    # After a restart, and after its event was forgotten, a copy still adds nothing.
+    for batch, lines in enumerate([[b, late], [late], [a, b]], 2):
+        _land(source, batch, lines, "json")
+    rows = jobs.traffic_events_once_stream(spark, source, sink, checkpoint).wait(600).result(spark).collect()
+    assert {(r.domain, r["count"], r.batch_id) for r in rows} == first | {("c.example", 1, 2)} and len(rows) == 4
+
+
+def test_books_and_authors_match_only_within_the_time_bound(spark):
+    books, sink, checkpoint = _folders(spark, "timed-join")
+    authors = books + "-authors"
+    _land(books, 0, [json.dumps({"id": n, "name": f"b{n}", "year": None, "sent_at": t}) for n, t in [(1, "2024-03-04T12:00:00"), (2, None), (None, "2024-03-04T12:00:00")]], "json")
+    times = {10: "2024-03-04T00:00:00", 11: "2024-03-03T23:59:59.999999", 12: "2024-03-05T00:00:00", 13: "2024-03-05T00:00:00.000001", 14: None}
+    _land(authors, 0, [json.dumps({"id": k, "name": "x", "book_id": 1, "sent_at": t}) for k, t in times.items() if k < 12], "json")
+    _land(authors, 1, [json.dumps({"id": k, "name": "x", "book_id": 1, "sent_at": t}) for k, t in times.items() if k >= 12], "json")
+    _land(books, 1, [json.dumps({"id": 1, "name": "again", "year": 5, "sent_at": "2024-03-05T12:00:00"})], "json")
+    run = jobs.book_author_timed_join(spark, books, authors, sink, checkpoint).wait(600)
+    got = sorted((r.book_name, r.author_id) for r in run.result(spark).collect())
+    assert got == [("again", 12), ("again", 13), ("b1", 10), ("b1", 12)]
