@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -75,9 +76,20 @@ class PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
+        #: How many elements of each tag are open, so that a missing one isn't searched for.
+        self.open = Counter(["html"])
         #: Open elements inside a dropped part, outermost first.
         self.dropping: list[str] = []
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Read ``<![...>`` as browsers do, as a comment up to its ``>``; the base class raises on unknown ones."""
+        return self.parse_bogus_comment(i) if self.rawdata.startswith("<![", i) else super().parse_html_declaration(i)
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """An unclosed comment takes the rest of the page, as in browsers."""
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
     def _is_dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in DROPPED:
             return True
@@ -94,19 +106,24 @@ class PageReader(HTMLParser):
                     return True
         return False
 
-    def _inside(self, tags: set[str]) -> bool:
-        node = self.at
-        while node and node.tag not in tags:
-            node = node.parent
-        return node is not None
+    def _inside(self, tags: set[str] | frozenset[str]) -> bool:
+        return any(self.open[tag] for tag in tags)
+
+    def _end(self, node: Node) -> None:
+        """Leave an open element and all inside it."""
+        while self.at is not node.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def _close(self, tags: set[str] | frozenset[str]) -> None:
         """End the nearest open element of ``tags``, unless another block stands between."""
+        if not self._inside(tags):
+            return
         node = self.at
         while node.parent and node.tag not in tags and node.tag not in SCOPE:
             node = node.parent
         if node.parent and node.tag in tags:
-            self.at = node.parent
+            self._end(node)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.dropping:
@@ -133,6 +150,7 @@ class PageReader(HTMLParser):
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -143,11 +161,13 @@ class PageReader(HTMLParser):
                 while self.dropping.pop() != tag:
                     pass
             return
+        if not self.open[tag]:
+            return
         node = self.at
         while node.parent and node.tag != tag:
             node = node.parent
         if node.parent:
-            self.at = node.parent
+            self._end(node)
 
     def handle_data(self, data: str) -> None:
         if not self.dropping:

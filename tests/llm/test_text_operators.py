@@ -5,9 +5,12 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -114,6 +117,23 @@ def test_ids_and_decoded_text_equal_the_library(docs, texts):
         assert (r.ids, r.decoded) == (ids, library.decode(ids, skip_special_tokens=False))
 
 
+def test_tokens_of_random_texts_equal_the_library():
+    # Made-up texts of letters, signs and white space that tokenizers treat in special ways.
+    pick = random.Random(7)
+    parts = [*"abXYZ 019'.,!-_#  \n\t\r\x0b\x0c\x1c\x85\xa0\u3000éÉßİıΣςΟ데ａ👍🏽½٣ǅﬁ", "A\u030a", "\u200d", "<|endoftext|>", "<|startoftext|>", "'s", "'LL", "</w>", "<|", "ing"]
+    random_texts = pa.array(["".join(pick.choices(parts, k=pick.randrange(40))) for _ in range(5000)])
+
+    path = vocabulary("word_bpe_49k.json")
+    encoded = Tokenizer.from_file(path).encode_batch(random_texts.to_pylist(), add_special_tokens=False)
+    assert bpe.cut_encoder(path).encode(random_texts).to_pylist() == [e.ids for e in encoded]
+
+    path = vocabulary("byte_bpe_50k.json")
+    counter = token_counts.piece_counter(path)
+    pre_tokens, code, text, often = token_counts.tally(counter, random_texts)
+    counted = np.bincount(text, weights=often * counter.pieces(pre_tokens)[code], minlength=len(random_texts))
+    assert counted.tolist() == [len(e.ids) for e in Tokenizer.from_file(path).encode_batch(random_texts.to_pylist(), add_special_tokens=False)]
+
+
 def test_a_word_is_cut_only_where_no_token_joins(spark):
     encoder = bpe.cut_encoder(vocabulary("word_bpe_49k.json"))
     vocab = {t.removesuffix("</w>") for t in encoder.tokenizer.get_vocab()}
@@ -165,8 +185,6 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
 
 
 def test_permutation_is_one():
-    import numpy as np
-
     for size in (1, 2, 3, 17, 1000):
         sent = mixing.permuted(np.arange(size), np.full(size, size), np.full(size, 5))
         assert sorted(sent) == list(range(size))
@@ -182,9 +200,11 @@ text<p>Second &lt;one&gt;<form><label>Mail</label><input></form></article>
 
 def test_main_text_of_pages(spark):
     pages = [(1, "u", PAGE), (2, None, None), (3, "u", ""), (4, "u", "plain &amp; simple"), (5, "u", PAGE[: PAGE.index("</article>")])]
+    # Made-up damage: unknown declarations, end tags of nothing, and a comment that never ends.
+    pages += [(6, "u", PAGE.replace("<p>First", "<![x y]><![ %z ]></i></td><p>First")), (7, "u", "<p>seen</p><!-- <p>not seen</p>"), (8, "u", "<b>" * 20_000 + "x" + "</i>" * 20_000)]
     got = {r.page_id: (r.text, r.n_chars) for r in html_text.page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     article = "Café au lait\nFirst bold text\nSecond <one>"
-    assert got == {1: (article, len(article)), 2: ("", 0), 3: ("", 0), 4: ("plain & simple", 14), 5: (article, len(article))}
+    assert got == {1: (article, len(article)), 2: ("", 0), 3: ("", 0), 4: ("plain & simple", 14), 5: (article, len(article)), 6: (article, len(article)), 7: ("seen", 4), 8: ("x", 1)}
 
 
 def test_archives_give_back_every_payload(spark):
