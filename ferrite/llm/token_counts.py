@@ -36,6 +36,8 @@ from ferrite.llm.common import runs
 
 #: How byte-level tokenizers split a text into pre-tokens.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: A space that may lie inside a run of white space taken as one pre-token.
+INNER_SPACE = r"[\p{Z}\t-\r\x{85}] ([\p{Z}\t-\r\x{85}]|\z)"
 #: A pre-token in this many documents of a run is counted on the spot.
 COMMON_DOCUMENTS = 8
 #: Text tallied as one run.
@@ -84,10 +86,11 @@ def piece_counter(path: str) -> PieceCounter:
 def _spaced(counter: PieceCounter, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Texts as chunks, cut where a pre-token surely starts: the distinct chunks, then each one's number and text.
 
-    A pre-token starts at every lone space. Texts with spaces in a row or
-    with special tokens come as their pre-tokens instead.
+    A pre-token starts at every space, unless white space stands on both sides
+    of it. Texts with such spaces or with special tokens come as their
+    pre-tokens instead.
     """
-    odd = np.asarray(pc.match_substring(texts, "  "))
+    odd = np.asarray(pc.match_substring(texts, "  ")) | np.asarray(pc.match_substring_regex(texts, INNER_SPACE))
     for special in counter.special:
         odd = odd | np.asarray(pc.match_substring(texts, special))
     cut = pc.split_pattern(pc.if_else(pa.array(odd), "", texts), " ")

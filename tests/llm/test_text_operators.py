@@ -121,7 +121,8 @@ def test_tokens_of_random_texts_equal_the_library():
     # Made-up texts of letters, signs and white space that tokenizers treat in special ways.
     pick = random.Random(7)
     parts = [*"abXYZ 019'.,!-_#  \n\t\r\x0b\x0c\x1c\x85\xa0\u3000éÉßİıΣςΟ데ａ👍🏽½٣ǅﬁ", "A\u030a", "\u200d", "<|endoftext|>", "<|startoftext|>", "'s", "'LL", "</w>", "<|", "ing"]
-    random_texts = pa.array(["".join(pick.choices(parts, k=pick.randrange(40))) for _ in range(5000)])
+    made = ["".join(pick.choices(parts, k=pick.randrange(40))) for _ in range(5000)]
+    random_texts = pa.array([*made, "a \xa0 \xa0", "\xa0 \xa0 b", "a\n \n b", "\t "])
 
     path = vocabulary("word_bpe_49k.json")
     encoded = Tokenizer.from_file(path).encode_batch(random_texts.to_pylist(), add_special_tokens=False)
