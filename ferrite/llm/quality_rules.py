@@ -26,12 +26,12 @@ SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
-#: Each rule's failure, in the order of its bit. New rules go at the end, so old ledgers keep their meaning.
+#: Each rule's failure, in the order of its bit. One or two repeated lines prove nothing in a short text. New rules go at the end, so old ledgers keep their meaning.
 RULES = {
     "min_words": "n_words < 20",
     "repeated_windows": "100 * n_repeat_words > 30 * n_words",
     "symbols_per_word": "10 * n_symbols > n_words",
-    "repeated_lines": "100 * n_dup_lines > 30 * n_lines",
+    "repeated_lines": "n_dup_lines > 2 and 100 * n_dup_lines > 30 * n_lines",
     "short_words": "word_chars < 2 * n_words",
     "long_words": "word_chars > 15 * n_words",
 }
@@ -95,8 +95,6 @@ def _measured(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([measure(t) for t in batch], columns=MEASURES, dtype="int64")
 
 
-
-
 def _measures(text_col: str) -> Column:
     """The measurements as one struct; marked so that filters on it don't run it again."""
     kind = ", ".join(f"{m} long" for m in MEASURES)

@@ -17,7 +17,10 @@ puts a chunk boundary into any such line of a payload, so it is never cut
 there. Archives of other writers are read too if no payload holds one.
 
 NULL pages count as empty. Pages without an id are left out, as nothing could
-refer to them. An empty table gives an archive without records.
+refer to them. Rows that repeat an id and its page come back as often as they
+were written; of long pages that share an id but differ, none can be put
+together, and they are marked incomplete. An empty table gives an archive
+without records.
 """
 
 from __future__ import annotations
@@ -173,12 +176,16 @@ def reassemble(segments: DataFrame) -> DataFrame:
     origin = F.coalesce("origin_id", "record_id").alias("origin")
     parts = segments.where("segment > 0").groupBy(origin).agg(
         *[F.max(F.when(F.col("segment") == 1, F.col(c))).alias(c) for c in kept],
-        F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("parts"),
+        F.array_distinct(F.sort_array(F.collect_list(F.struct("segment", "block")))).alias("parts"),
         F.max("segment").alias("last"), F.count("*").alias("found"), F.countDistinct("segment").alias("distinct"),
         F.max("total_length").alias("total_length"), F.sum(F.octet_length("block")).alias("length"), F.bool_and("complete").alias("complete"),
     )
-    right = F.expr("complete and type is not null and found = last and distinct = last and length <=> total_length")
-    joined = parts.select(*kept, F.transform("parts", lambda p: p["block"]).alias("blocks"), right.alias("complete"))
+    # Segments of equal pages under one id are equal; each comes as often as the page was written.
+    whole_parts = "complete and type is not null and size(parts) = last and distinct = last"
+    right = F.expr(f"{whole_parts} and found % last = 0 and length <=> total_length * (found div last)")
+    written = F.when(right, F.expr("cast(found div last as int)")).otherwise(1)
+    joined = parts.select(*kept, F.transform("parts", lambda p: p["block"]).alias("blocks"), right.alias("complete"), F.explode(F.sequence(F.lit(1), written)))
+    joined = joined.drop("col")
 
     def payloads(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -209,7 +216,9 @@ def archived_pages(whole: DataFrame) -> DataFrame:
         number("record_id").alias("page_id"), F.col("type").alias("record_type"), number("refers_to").alias("refers_to"),
         F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"),
     ).checkpoint()
-    responses = read.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    named = read.where("record_type = 'response'").withColumn("refers_to", F.col("page_id"))
+    found = first_per_key(named, "refers_to", F.max(F.struct("payload_bytes", "payload_digest")).alias("payload"))
+    responses = found.select("refers_to", "payload.*")
     revisits = read.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to").join(responses, "refers_to", "left")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return read.where("record_type = 'response'").withColumn("refers_to", F.lit(None).cast("long")).select(*columns).unionByName(revisits.select(*columns))

@@ -227,6 +227,14 @@ def test_archives_give_back_every_payload(spark):
         assert listed[k] == (len(body), digest, "revisit" if k in first else "response", first.get(k))
 
 
+def test_repeated_pages_come_back_as_often_as_written(spark):
+    rows = [(1, "u", "z" * 3000), (1, "u", "z" * 3000), (2, "u", "z" * 3000), (3, "u", "short"), (3, "u", "short"), (4, "u", "short")]
+    path = work_dir(spark, "test-archive-repeats")
+    warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), path, segment_bytes=700)
+    listed = warc.archived_pages(warc.reassemble(warc.read_records(spark, path))).collect()
+    assert sorted((r.page_id, r.payload_bytes, r.refers_to or 0) for r in listed) == [(1, 3000, 0)] * 2 + [(2, 3000, 1)] + [(3, 5, 0)] * 2 + [(4, 5, 3)]
+
+
 def test_a_missing_segment_is_noticed(spark):
     path = work_dir(spark, "test-archive-gap")
     warc.write_archive(spark.createDataFrame([(1, "u", "z" * 3000)], "page_id long, url string, html string"), path, segment_bytes=700)
