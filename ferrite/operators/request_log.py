@@ -60,6 +60,11 @@ def requests_with_status_endpoint(log: DataFrame, status: str = "400", endpoint:
     return log.where((F.col("status_code") == status) & (F.col("endpoint") == endpoint))
 
 
+def server_errors(log: DataFrame) -> DataFrame:
+    """Requests that the server failed: status text of three digits from 500 on."""
+    return log.where(F.col("status_code").rlike(r"^5[0-9]{2}\z"))
+
+
 def latency_stats(log: DataFrame) -> DataFrame:
     """Largest, smallest and mean integer latency per exact (method, endpoint).
 

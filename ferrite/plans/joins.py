@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferrite.operators import joins as ops
-from ferrite.sources import read_table
+from ferrite.schemas import BOOK
+from ferrite.sources import read_json, read_table
 
 ORDER_COLUMNS = ["transaction_id", "user_id", "sku", "amount", "order_state"]
 USER_COLUMNS = ["login", "name", "email", "user_state"]
@@ -188,6 +189,22 @@ def book_author_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("book_id", "name", "year", F.coalesce("author_count", F.lit(0)).cast("bigint").alias("author_count"))
 
 
+def books_by_decade(spark: SparkSession, books_path: str, folder: str) -> DataFrame:
+    """Books per decade of publication, how many have no known author, and their mean number of authors.
+
+    Book records are JSON Lines at ``books_path``; one that was sent again
+    counts once. Books without a year have a row of their own, without a decade.
+    """
+    decade = (F.floor(F.col("year") / 10) * 10).alias("decade")
+    books = read_json(spark, books_path, BOOK).groupBy("id").agg(F.max("year").alias("year")).select(F.col("id").alias("book_id"), decade)
+    authors = read_table(spark, folder, "authors").where("book_id is not null").groupBy("book_id").agg(F.count_distinct("id").alias("authors"))
+    return ops.join_using(books, authors, "book_id", "left").groupBy("decade").agg(
+        F.count("*").alias("books"),
+        F.count_if(F.col("authors").isNull()).alias("without_author"),
+        F.avg(F.coalesce("authors", F.lit(0))).alias("mean_authors"),
+    )
+
+
 VISITS_INNER_JOIN_SQL = """
 SELECT u.user_id, u.name, v.visits FROM users u JOIN visits v ON u.user_id = v.user_id
 """
@@ -251,3 +268,11 @@ FROM (SELECT id AS book_id, arg_min(name, batch_id) AS name, arg_min(year, batch
 LEFT JOIN authors a ON a.book_id = b.book_id
 GROUP BY b.book_id, b.name, b.year
 """
+
+BOOKS_BY_DECADE_SQL = """
+SELECT b.year // 10 * 10 AS decade, count(*) AS books, count(*) FILTER (WHERE a.authors IS NULL) AS without_author,
+       avg(coalesce(a.authors, 0)) AS mean_authors
+FROM (SELECT id, max(year) AS year FROM books GROUP BY id) b
+LEFT JOIN (SELECT book_id, count(DISTINCT id) AS authors FROM authors GROUP BY book_id) a ON a.book_id = b.id
+GROUP BY 1
+"""

@@ -130,6 +130,13 @@ FROM ({TYPED_REQUEST_LOG_SQL}) t
 WHERE status_code = '400' AND endpoint = '/users'
 """
 
+#: Of lines joined from the columns, in which a missing value is empty text.
+SERVER_ERRORS_SQL = f"""
+SELECT coalesce(ip, '') AS ip, ts, coalesce(method, '') AS method, coalesce(endpoint, '') AS endpoint, status_code, latency
+FROM ({TYPED_REQUEST_LOG_SQL}) t
+WHERE regexp_full_match(status_code, '5[0-9][0-9]')
+"""
+
 LATENCY_STATS_SQL = f"""
 SELECT method, endpoint, max(latency) AS max_latency, min(latency) AS min_latency,
        avg(latency) AS mean_latency

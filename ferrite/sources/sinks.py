@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "_batch"
@@ -19,15 +19,42 @@ BatchFunction = Callable[[DataFrame, int], None]
 
 
 def snapshot_writer(path: str, fmt: str = "parquet", transform: Callable[[DataFrame], DataFrame] | None = None) -> BatchFunction:
-    """For complete mode: each batch replaces ``path`` with the whole (optionally transformed) result."""
+    """For complete mode: each batch writes the whole (optionally transformed) result to ``path/_batch=<id>``.
+
+    The snapshot before the latest stays, for readers that have begun with
+    it; older ones that this writer wrote are deleted. Nothing else in
+    ``path`` is touched. :func:`latest_snapshot` finds the one to read.
+    """
+    written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").format(fmt).save(path)
+        folder = f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"
+        out.write.mode("overwrite").format(fmt).save(folder)
+        if folder not in written:
+            written.append(folder)
+        while len(written) > 2:
+            fs, old = hadoop_path(batch.sparkSession, written.pop(0))
+            fs.delete(old, True)
 
     return write
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> str | None:
+    """The folder of the last snapshot written whole to ``path``, or None if there is none yet."""
+    fs, root = hadoop_path(spark, path)
+    names = [item.getPath().getName() for item in fs.listStatus(root)] if fs.exists(root) else []
+    batches = sorted((int(n.split("=")[1]) for n in names if n.startswith(f"{BATCH_COL}=")), reverse=True)
+    folders = (f"{path.rstrip('/')}/{BATCH_COL}={n}" for n in batches)
+    return next((f for f in folders if fs.exists(hadoop_path(spark, f"{f}/_SUCCESS")[1])), None)
+
+
 def changelog_writer(path: str) -> BatchFunction:
     """For update mode: keep each batch's changed rows in ``path/_batch=<id>``.
 

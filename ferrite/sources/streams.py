@@ -53,11 +53,11 @@ def stream_files(
 def stream_lines(spark: SparkSession, fmt: str = "text", **options: str) -> DataFrame:
     """Unbounded raw lines in a ``value`` column from any line source.
 
-    ``fmt="text"`` with ``path=...`` watches a folder; ``fmt="socket"`` with
+    ``fmt="text"`` with ``path=...`` watches a folder, whatever the files' age; ``fmt="socket"`` with
     ``host`` and ``port`` reads a TCP feed for demonstrations (a socket source
     keeps no offsets, so it cannot resume after a failure).
     """
-    reader = spark.readStream.format(fmt)
+    reader = spark.readStream.format(fmt).option("maxFileAge", MAX_FILE_AGE)
     path = options.pop("path", None)
     reader = reader.options(**options)
     return reader.load(path) if path else reader.load()

@@ -33,7 +33,7 @@ from ferrite.operators import request_log as log_ops
 from ferrite.operators import text as text_ops
 from ferrite.operators import traffic as traffic_ops
 from ferrite.schemas import AUTHOR, BOOK, LINE, QUOTE, REQUEST_LOG_TEXT, with_field
-from ferrite.sources import stream_files
+from ferrite.sources import stream_files, stream_lines
 from ferrite.sources.sinks import changelog_writer, partitioned_batch_writer, snapshot_writer
 from ferrite.streaming.runner import StreamRun, read_sink, start_stream
 
@@ -95,6 +95,19 @@ def bad_user_requests_stream(
     return start_stream(out, sink, checkpoint, "files", "append", trigger=trigger)
 
 
+def server_errors_stream(
+    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None
+) -> StreamRun:
+    """Append the requests that the server failed as raw comma-log lines arrive in text files.
+
+    Lines are cut by position, so a missing field at the end is NULL and an
+    empty one stays empty text.
+    """
+    lines = stream_lines(spark, path=source, lineSep="\n", maxFilesPerTrigger=str(max_files_per_trigger))
+    errors = log_ops.server_errors(log_ops.type_request_lines(lines))
+    return start_stream(errors.select(*log_ops.TYPED_COLUMNS), sink, checkpoint, "files", "append", trigger=trigger)
+
+
 def latency_stats_stream(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int = FILES_PER_TRIGGER, trigger: dict | None = None, **csv_options: str
 ) -> StreamRun:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ferrite.sources.sinks import BatchFunction, latest_per_key
+from ferrite.sources.sinks import BatchFunction, hadoop_path, latest_per_key, latest_snapshot
 
 # Sink kinds: "files" (append-mode file sink), "snapshot" (complete result,
-# replaced every batch), "changelog" (changed rows per batch) and "batches"
+# written anew every batch), "changelog" (changed rows per batch) and "batches"
 # (per-batch folders written by partitioned_batch_writer).
 SINK_KINDS = ("files", "snapshot", "changelog", "batches")
 
@@ -47,7 +47,8 @@ class StreamRun:
         if self.kind == "changelog" and _exists(spark, self.sink):
             changes = spark.read.parquet(self.sink)
             return latest_per_key(changes, self.keys).select(*self.schema.fieldNames())
-        rows = read_sink(spark, self.sink, self.schema, self.fmt)
+        sink = latest_snapshot(spark, self.sink) or self.sink if self.kind == "snapshot" else self.sink
+        rows = read_sink(spark, sink, self.schema, self.fmt)
         if self.kind == "batches" and self.keys:
             # An arriving batch read in several micro-batches has a part of its counts or sums from each.
             totals = [F.sum(c).alias(c) for c in self.schema.fieldNames() if c not in self.keys]
@@ -63,9 +64,7 @@ def read_sink(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = hadoop_path(spark, path)
     return fs.exists(hpath)
 
 

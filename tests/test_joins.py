@@ -120,3 +120,13 @@ def test_global_sort_splits_a_busy_user_across_ranges(spark):
     assert len({r.p for r in ordered if r.user_id == 7}) > 1
     ids = [r.user_id for r in ordered]
     assert ids[0] is None and ids[1:] == sorted(ids[1:])
+
+
+def test_books_by_decade_from_json_records(spark, tmp_path):
+    from ferrite.plans import joins as plans
+
+    # Made-up records: one sent twice, one without a year.
+    (tmp_path / "books.json").write_text('{"id":1,"name":"a","year":1999}\n{"id":1,"name":"a","year":1999}\n{"id":2,"name":"b","year":1990}\n{"id":3,"name":"c"}\n')
+    spark.createDataFrame([(1, 1), (2, 1), (3, None)], "id long, book_id long").write.parquet(str(tmp_path / "authors.parquet"))
+    rows = plans.books_by_decade(spark, str(tmp_path / "books.json"), str(tmp_path)).collect()
+    assert {tuple(r) for r in rows} == {(1990, 2, 1, 1.0), (None, 1, 1, 0.0)}

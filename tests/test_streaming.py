@@ -413,3 +413,26 @@ def test_books_and_authors_match_only_within_the_time_bound(spark):
     run = jobs.book_author_timed_join(spark, books, authors, sink, checkpoint).wait(600)
     got = sorted((r.book_name, r.author_id) for r in run.result(spark).collect())
     assert got == [("again", 12), ("again", 13), ("b1", 10), ("b1", 12)]
+
+
+def test_server_errors_from_raw_lines(spark):
+    source, sink, checkpoint = _folders(spark, "test-server-errors")
+    # Made-up lines: a cut one, one with an extra field, a status that only starts like an error.
+    _land(source, 0, ["10.0.0.1,2024-03-05 10:00:00,GET,/a,503,12", "10.0.0.2,x,GET,/a,500", "10.0.0.3,,,/b,5000,1", ""], "txt")
+    _land(source, 1, ["10.0.0.4,2024-03-05 10:00:01,POST,/c,599,7,more", "10.0.0.5,2024-03-05 10:00:01,GET,/c,200,7"], "txt")
+    run = jobs.server_errors_stream(spark, source, sink, checkpoint, max_files_per_trigger=1).wait(120)
+    got = {r.ip: (r.ts is not None, r.status_code, r.latency) for r in run.result(spark).collect()}
+    assert got == {"10.0.0.1": (True, "503", 12), "10.0.0.2": (False, "500", None), "10.0.0.4": (True, "599", 7)}
+
+
+def test_a_snapshot_sink_keeps_what_it_has_not_written(spark, tmp_path):
+    from ferrite.sources.sinks import latest_snapshot, snapshot_writer
+
+    (tmp_path / "notes.txt").write_text("not of this sink")
+    write = snapshot_writer(str(tmp_path))
+    assert latest_snapshot(spark, str(tmp_path)) is None
+    for batch in range(4):
+        write(spark.range(batch + 1), batch)
+    write(spark.range(9), 3)  # the last batch again, as after a failure
+    assert spark.read.parquet(latest_snapshot(spark, str(tmp_path))).count() == 9
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["_batch=2", "_batch=3", "notes.txt"]
