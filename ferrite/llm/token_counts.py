@@ -30,9 +30,11 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from ferrite.llm.common import runs
+from ferrite.session import work_dir
 
 #: How byte-level tokenizers split a text into pre-tokens.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -126,9 +128,10 @@ def tally(counter: PieceCounter, texts: pa.Array) -> tuple[list[str], np.ndarray
     return list(pre_tokens), pairs // len(texts), pairs % len(texts), often
 
 
-#: Rows sent to the owners of pre-tokens. ``places`` holds pairs of 32-bit integers: a document's place after
-#: ``first``, and how often it has the pre-token.
-KIND = "pre_token string, salt int, first long, places binary"
+#: What one reading of the table gives: a row for each document with the tokens counted on the spot, and a row for
+#: each pre-token left to its owner. ``places`` holds pairs of 32-bit integers: a document's place after ``row``, and
+#: how often it has the pre-token.
+TALLIED = ["row", "doc_id", "n_bytes", "tokens", "pre_token", "places"]
 
 
 def _packed(place: np.ndarray, times: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -136,8 +139,8 @@ def _packed(place: np.ndarray, times: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer((ends * 8).astype(np.int32)), pa.py_buffer(pairs)])
 
 
-def _frequencies(path: str):
-    def run(counter: PieceCounter, rows: np.ndarray, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+def _tallies(path: str):
+    def run(counter: PieceCounter, rows: np.ndarray, ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         pre_tokens, code, text, often = tally(counter, texts)
         names = np.array(pre_tokens, dtype=object)
         documents = np.bincount(code, minlength=len(names))
@@ -146,26 +149,22 @@ def _frequencies(path: str):
         pieces[common] = counter.pieces(list(names[common]))
         here = pieces[code] > 0
         known = np.bincount(text[here], weights=often[here] * pieces[code[here]], minlength=len(rows)).astype(np.int64)
+        sizes = pc.binary_length(texts).cast(pa.int64())
+        none = [pa.nulls(len(rows), pa.string()), pa.nulls(len(rows), pa.binary())]
+        yield pa.RecordBatch.from_arrays([pa.array(rows), ids, sizes, pa.array(known), *none], TALLIED)
         rare = documents[code] < COMMON_DOCUMENTS
         code, text, often = code[rare], text[rare], often[rare]
         owners, starts = np.unique(code, return_index=True)
-        first = int(rows[0])
-        yield pa.RecordBatch.from_pydict({
-            "pre_token": pa.array(names[owners], pa.string()),
-            "salt": pa.array(np.zeros(len(owners), np.int32)),
-            "first": pa.array(np.full(len(owners), first)),
-            "places": _packed(rows[text] - first, often, np.append(starts, len(code))),
-        })
-        # What is counted already has no pre-token; its first row number spreads it over the tasks.
-        counted = {"pre_token": pa.nulls(1, pa.string()), "salt": pa.array([first % 1_000_003], pa.int32()), "first": pa.array([first])}
-        yield pa.RecordBatch.from_pydict(counted | {"places": _packed(rows - first, known, np.array([0, len(rows)]))})
+        none = [pa.nulls(len(owners), kind) for kind in (ids.type, pa.int64(), pa.int64())]
+        places = _packed(rows[text] - rows[0], often, np.append(starts, len(code)))
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(owners), rows[0])), *none, pa.array(names[owners], pa.string()), places], TALLIED)
 
     def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = piece_counter(path)
         for batch in batches:
-            rows, texts = batch.column(0).to_numpy(), pc.fill_null(batch.column(1), "")
+            rows, ids, texts = batch.column(0).to_numpy(), batch.column(1), pc.fill_null(batch.column(2), "")
             for start, length in runs(texts, RUN_BYTES):
-                yield from run(counter, rows[start : start + length], texts.slice(start, length))
+                yield from run(counter, rows[start : start + length], ids.slice(start, length), texts.slice(start, length))
 
     return tallied
 
@@ -174,9 +173,8 @@ def _sums(path: str):
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = piece_counter(path)
         for batch in batches:
-            names, first, places = batch.column(0), batch.column(2).to_numpy(), batch.column(3)
-            pieces = np.ones(len(names), np.int64)
-            pieces[np.asarray(names.is_valid())] = counter.pieces(names.drop_null().to_pylist())
+            first, names, places = batch.column(0).to_numpy(), batch.column(1), batch.column(2)
+            pieces = counter.pieces(names.to_pylist())
             lengths = np.asarray(pc.binary_length(places)) // 8
             place, times = np.frombuffer(b"".join(places.to_pylist()), np.int32).reshape(-1, 2).T
             rows = np.repeat(first, lengths) + place
@@ -192,15 +190,21 @@ def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     """One row per document: ``doc_id, n_bytes, n_tokens``.
 
     ``n_bytes`` is the text's length in UTF-8. Row numbers tell documents
-    apart; they are written with the sizes under ``spark.checkpoint.dir``.
+    apart. The table is read once, and its numbered rows and pre-tokens are
+    written under ``spark.checkpoint.dir`` before they are joined, so a number
+    means the same document even if a task runs again or the input comes in
+    another order.
     """
-    text = F.col(f"`{text_col}`")
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{id_col}`").alias("doc_id"), text.alias("text"))
-    frequencies = numbered.select("row", "text").mapInArrow(_frequencies(tokenizer_path), KIND)
-    owned = frequencies.repartition("pre_token", "salt")
+    spark = docs.sparkSession
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
+    kinds = [LongType(), numbered.schema["doc_id"].dataType, LongType(), LongType(), StringType(), BinaryType()]
+    kind = StructType([StructField(name, of) for name, of in zip(TALLIED, kinds)])
+    path = work_dir(spark, "token-counts")
+    numbered.mapInArrow(_tallies(tokenizer_path), kind).write.option("compression", "zstd").parquet(path)
+    written = spark.read.schema(kind).parquet(path)
+    owned = written.where("pre_token is not null").select("row", "pre_token", "places").repartition("pre_token")
     tokens = owned.mapInArrow(_sums(tokenizer_path), "row long, tokens long")
-    sizes = numbered.select("row", "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("tokens"))
-    both = sizes.unionByName(tokens, allowMissingColumns=True)
+    both = written.where("pre_token is null").select("row", "doc_id", "n_bytes", "tokens").unionByName(tokens, allowMissingColumns=True)
     return both.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("tokens").alias("n_tokens")
     ).drop("row")

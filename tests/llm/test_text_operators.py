@@ -109,6 +109,18 @@ def test_token_counts_equal_the_library(docs, texts):
     assert got == {d: (len(t.encode()), len(library.encode(t, add_special_tokens=False).ids)) for d, t in texts.items()}
 
 
+def test_token_counts_stay_with_their_documents_when_rows_change_places(docs, texts):
+    def shuffled(batches):
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(random.sample(rows, len(rows)), pa.schema({"doc_id": pa.int64(), "text": pa.string()}))
+
+    path = vocabulary("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    moving = docs.select("doc_id", "text").coalesce(1).mapInArrow(shuffled, "doc_id long, text string")
+    got = sorted((r.doc_id, r.n_bytes, r.n_tokens) for r in token_counts.token_counts(moving, path).collect())
+    assert got == [(d, len(t.encode()), len(library.encode(t, add_special_tokens=False).ids)) for d, t in texts.items()]
+
+
 def test_ids_and_decoded_text_equal_the_library(docs, texts):
     path = vocabulary("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
