@@ -3,7 +3,9 @@
 Each page is read into a tree. Parts that are no text of the article whatever
 their length are taken out by their tag or their class: menus, headers and
 footers, sidebars, notices, adverts, forms, scripts, styles and reader
-comments. Every other node gets a composite density: its characters per tag,
+comments. A class such as ``has-sidebar`` may also describe the layout around
+the article, so parts are judged by class only once the page is read, and
+those that hold the article stay. Every other node gets a composite density: its characters per tag,
 adjusted for the share of text inside links. The subtree whose children have
 the largest sum of densities holds the article; the least density on the path
 from it up to the body is the threshold by which its surroundings belong to
@@ -47,6 +49,10 @@ DROPPED_NAMES = frozenset(
     "footer masthead topbar toolbar share sharing social related recommended recommendations widget widgets alert complementary "
     "contentinfo".split()
 )
+#: Those of them whose parts may be longer than the article.
+WORDY_NAMES = frozenset("comment comments disqus reply replies respond cookie cookies consent gdpr".split())
+#: Words that tell a reader's comment from the page's own article.
+COMMENT_NAMES = frozenset(("comment", "reply"))
 #: Elements kept whatever they are called: names such as ``has-sidebar`` on them describe the page.
 KEPT = frozenset("html body main article".split())
 #: Start tags that end an open element of the same group.
@@ -62,16 +68,18 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Node:
     """An element of a page: its children (nodes and texts) and the counts of what is below it."""
 
-    __slots__ = ("tag", "parent", "children", "chars", "link_chars", "tags", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "chars", "link_chars", "tags", "link_tags", "density", "names")
 
-    def __init__(self, tag: str, parent: Node | None):
+    def __init__(self, tag: str, parent: Node | None, names: frozenset[str] = frozenset()):
         self.tag, self.parent, self.children = tag, parent, []
+        #: Words of its class, id or role that mark parts outside the article.
+        self.names = names
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = 0.0
 
 
 class PageReader(HTMLParser):
-    """Builds the tree without the dropped parts."""
+    """Builds the tree without the parts that are dropped by their tag, and notes the names of the others."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -80,6 +88,7 @@ class PageReader(HTMLParser):
         self.open = Counter(["html"])
         #: Open elements inside a dropped part, outermost first.
         self.dropping: list[str] = []
+        self.named = False
 
     def parse_html_declaration(self, i: int) -> int:
         """Read ``<![...>`` as browsers do, as a comment up to its ``>``; the base class raises on unknown ones."""
@@ -97,14 +106,8 @@ class PageReader(HTMLParser):
         if tag == "header" or "header" in names:
             return not self._inside({"article", "main"})
         if tag in KEPT:
-            return tag == "article" and not names.isdisjoint(("comment", "reply"))
-        for name, value in attrs:
-            if name in ("hidden", "aria-hidden") and value != "false":
-                return True
-            if name in ("class", "id", "role") and value:
-                if not DROPPED_NAMES.isdisjoint(p.lower() for p in NAME_PART.findall(value)):
-                    return True
-        return False
+            return tag == "article" and not names.isdisjoint(COMMENT_NAMES)
+        return any(name in ("hidden", "aria-hidden") and value != "false" for name, value in attrs)
 
     def _inside(self, tags: set[str] | frozenset[str]) -> bool:
         return any(self.open[tag] for tag in tags)
@@ -146,7 +149,10 @@ class PageReader(HTMLParser):
             if tag not in VOID:
                 self.dropping.append(tag)
             return
-        node = Node(tag, self.at)
+        words = (p.lower() for name, value in attrs if name in ("class", "id", "role") and value for p in NAME_PART.findall(value))
+        marks = DROPPED_NAMES if tag not in KEPT else COMMENT_NAMES if tag == "article" else frozenset()
+        node = Node(tag, self.at, marks.intersection(words))
+        self.named = self.named or bool(node.names)
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
@@ -183,9 +189,10 @@ def _in_order(root: Node) -> list[Node]:
     return nodes
 
 
-def _score(nodes: list[Node]) -> None:
-    """Count the characters and tags below every node, inside links apart, and derive its composite density."""
+def _count(nodes: list[Node]) -> None:
+    """Count the characters and tags below every node, inside links apart."""
     for node in reversed(nodes):
+        node.chars = node.link_chars = node.tags = node.link_tags = 0
         for child in node.children:
             if isinstance(child, Node):
                 node.chars += child.chars
@@ -196,6 +203,54 @@ def _score(nodes: list[Node]) -> None:
                 node.chars += len("".join(child.split()))
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.tags + 1
+
+
+def _above(node: Node) -> Iterator[Node]:
+    """The elements around a node, innermost first."""
+    while node := node.parent:
+        yield node
+
+
+def _plain(node: Node) -> int:
+    """Characters outside links."""
+    return node.chars - node.link_chars
+
+
+def _drop_named(root: Node) -> None:
+    """Take out the parts whose names say that they are outside the article.
+
+    What holds the page's main element (its first article if there is none) or
+    an ``h1`` that is no link is layout around the article and stays. So does
+    what holds most of the article's text, or of the page's where no element
+    marks the article. Comments and cookie notices may be that long too, so
+    they are dropped first, whatever their length.
+    """
+    for wordy in (True, False):
+        nodes = _in_order(root)
+        _count(nodes)
+        marked = [n for n in nodes if n.tag == "main"] or [n for n in nodes if n.tag == "article" and not n.names]
+        around, scope = set(), root
+        for node in marked[:1] + [n for n in nodes if n.tag == "h1" and _plain(n) and n.parent.tag != "a"]:
+            while node and node not in around:
+                around.add(node)
+                node = node.parent
+        # An article inside a small named part may be a teaser beside the text.
+        if marked and all(2 * _plain(n) > _plain(root) for n in _above(marked[0]) if n.names):
+            scope = marked[0]
+        inside = set(_in_order(scope))
+
+        def stays(node: Node | str) -> bool:
+            if isinstance(node, str) or not node.names or node.tag in KEPT or node in around:
+                return True
+            return WORDY_NAMES.isdisjoint(node.names) if wordy else node in inside and 2 * _plain(node) > _plain(scope)
+
+        for node in nodes:
+            node.children = [c for c in node.children if stays(c)]
+
+
+def _score(nodes: list[Node]) -> None:
+    """Derive the composite density of every node."""
+    _count(nodes)
     whole = nodes[0]
     link_share = whole.link_chars / max(1, whole.chars)
     for node in nodes:
@@ -261,6 +316,8 @@ def main_text(html: str | None) -> str:
     reader = PageReader()
     reader.feed(html)
     reader.close()
+    if reader.named:
+        _drop_named(reader.root)
     return "\n".join(_blocks(main_node(reader.root)))
 
 

@@ -220,6 +220,15 @@ def test_main_text_of_pages(spark):
     assert got == {1: (article, len(article)), 2: ("", 0), 3: ("", 0), 4: ("plain & simple", 14), 5: (article, len(article)), 6: (article, len(article)), 7: ("seen", 4), 8: ("x", 1)}
 
 
+def test_layout_named_after_a_sidebar_keeps_its_article():
+    text = "<p>" + "Owls watch from an old oak. " * 9 + "</p>"
+    read = ("Owls watch from an old oak. " * 9).strip()
+    side = '<div class="sidebar"><p>Also read this.</p></div><div id="comments"><article id="comment-1"><p>' + "No! " * 200 + "</p></article></div>"
+    for inside, expected in ((f"<article>{text}</article>", read), (f"<div><h1>Owls</h1>{text}</div>", "Owls\n" + read), (f"<div>{text}</div>", read), (f"<main>{text}</main>", read)):
+        assert html_text.main_text(f'<body><div id="page" class="site has-sidebar">{inside}{side}</div></body>') == expected
+    assert html_text.main_text(f'<body><article><div class="share-text">{text}</div></article>{side}</body>') == read
+
+
 def test_archives_give_back_every_payload(spark):
     # Made-up payloads: some look like records or chunk framing, one is longer than a segment.
     tricky = "a\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nxyz\r\n0\r\n\r\n"
