@@ -7,9 +7,10 @@ comments. A class such as ``has-sidebar`` may also describe the layout around
 the article, so parts are judged by class only once the page is read, and
 those that hold the article stay. Every other node gets a composite density: its characters per tag,
 adjusted for the share of text inside links. The subtree whose children have
-the largest sum of densities holds the article; the least density on the path
-from it up to the body is the threshold by which its surroundings belong to
-it.
+the largest sum of densities holds the article. If an article or main element
+marks it, the least density on the path from there up to the body is the
+threshold by which its surroundings belong to it. Otherwise all around it is
+text of the page too, however short, except for lists of links.
 
 All text of that subtree is returned: character references decoded, white
 space inside a block made one space, blocks in page order joined by a line
@@ -55,6 +56,7 @@ WORDY_NAMES = frozenset("comment comments disqus reply replies respond cookie co
 COMMENT_NAMES = frozenset(("comment", "reply"))
 #: Elements kept whatever they are called: names such as ``has-sidebar`` on them describe the page.
 KEPT = frozenset("html body main article".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Start tags that end an open element of the same group.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -265,6 +267,24 @@ def _density_sum(node: Node) -> float:
     return sum(c.density for c in node.children if isinstance(c, Node))
 
 
+def _is_link_list(node: Node) -> bool:
+    """Several links that make up most of the text, without a heading of their own."""
+    if _plain(node) > node.link_chars:
+        return False
+    below = _in_order(node)
+    return sum(n.tag == "a" for n in below) > 1 and not any(n.tag in HEADINGS and _plain(n) for n in below)
+
+
+def _with_surroundings(path: list[Node]) -> Node:
+    """The outermost element on the way up that adds text to the first one; lists of links beside the way are taken out."""
+    chosen = path[0]
+    for above, below in zip(path[1:], path):
+        above.children = [c for c in above.children if c is below or isinstance(c, str) or not _is_link_list(c)]
+        if any(c is not below and (c.strip() if isinstance(c, str) else c.chars) for c in above.children):
+            chosen = above
+    return chosen
+
+
 def main_node(root: Node) -> Node:
     """The subtree that holds the article."""
     nodes = _in_order(root)
@@ -275,6 +295,8 @@ def main_node(root: Node) -> Node:
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
+    if not any(n.tag in ("article", "main") for n in path):
+        return _with_surroundings(path)
     threshold = min((n.density for n in path if n.tag != "html"), default=0)
     chosen = best
     for above, below in zip(path[1:], path):

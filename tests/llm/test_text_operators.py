@@ -229,6 +229,19 @@ def test_layout_named_after_a_sidebar_keeps_its_article():
     assert html_text.main_text(f'<body><article><div class="share-text">{text}</div></article>{side}</body>') == read
 
 
+def test_short_text_beside_the_longest_block_is_kept():
+    def paragraphs(number, length):
+        return "".join(f"<p>{'owl ' * (length // 4)}</p>" for _ in range(number))
+
+    links = '<div><a href="/a">Owls</a> <a href="/b">Oaks</a></div>'
+    title = "Wise owls that watch from an old oak tree"
+    for page in (f"<h1>{title}</h1><div>{paragraphs(10, 200)}</div>", f"<div><h1>{title}</h1>{links}</div><div><div>{paragraphs(10, 200)}</div></div>"):
+        text = html_text.main_text(f"<body>{links}{page}</body>")
+        assert text.startswith(title) and text.count("owl ") + text.count("owl\n") >= 490
+    text = html_text.main_text(f"<body>{links}<div>{paragraphs(10, 200)}</div><div>{paragraphs(3, 100)}</div></body>")
+    assert [len(line) for line in text.split("\n")] == [199] * 10 + [99] * 3
+
+
 def test_archives_give_back_every_payload(spark):
     # Made-up payloads: some look like records or chunk framing, one is longer than a segment.
     tricky = "a\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nxyz\r\n0\r\n\r\n"
