@@ -16,8 +16,9 @@ The text reader cuts at the version line that starts each record. The writer
 puts a chunk boundary into any such line of a payload, so it is never cut
 there. Archives of other writers are read too if no payload holds one.
 
-NULL pages count as empty. Pages without an id are left out, as nothing could
-refer to them. Rows that repeat an id and its page come back as often as they
+NULL pages count as empty. Records of pages without an id are named after URL
+and digest; no other record refers to them, so their payloads are stored each
+time unless a page with an id has the same. Rows that repeat an id and its page come back as often as they
 were written; of long pages that share an id but differ, none can be put
 together, and they are marked incomplete. An empty table gives an archive
 without records.
@@ -25,6 +26,7 @@ without records.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -85,9 +87,10 @@ def _record(headers: dict[str, str | int | None], block: bytes) -> bytes:
     return f"{VERSION}{named}Content-Length: {len(block)}\r\n\r\n".encode() + block
 
 
-def records(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, segment_bytes: int = SEGMENT_BYTES) -> Iterator[bytes]:
+def records(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, segment_bytes: int = SEGMENT_BYTES) -> Iterator[bytes]:
     """The records of one page."""
-    name = f"<{RECORD_ID}{page_id}>"
+    key = page_id if page_id is not None else "unnumbered:" + hashlib.sha1(f"{url!r} {digest}".encode()).hexdigest()
+    name = f"<{RECORD_ID}{key}>"
     headers = {"WARC-Type": "response", "WARC-Record-ID": name, "WARC-Date": DATE, "WARC-Target-URI": url}
     http = {"Content-Type": "application/http; msgtype=response", "WARC-Payload-Digest": f"sha1:{digest}"}
     if refers_to is not None:
@@ -103,7 +106,7 @@ def records(page_id: int, url: str | None, payload: bytes, digest: str, refers_t
         end = min(start + segment_bytes, len(block))
         more = {"WARC-Segment-Number": number}
         if number > 1:
-            more |= {"WARC-Type": "continuation", "WARC-Record-ID": f"<{RECORD_ID}{page_id}:{number}>", "WARC-Segment-Origin-ID": name}
+            more |= {"WARC-Type": "continuation", "WARC-Record-ID": f"<{RECORD_ID}{key}:{number}>", "WARC-Segment-Origin-ID": name}
         if end == len(block):
             more["WARC-Segment-Total-Length"] = len(block)
         yield _record(headers | (http if number == 1 else {}) | more, block[start:end])
@@ -118,10 +121,10 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     html = text_or_empty(html_col)
     named = pages.select(
         F.col(f"`{id_col}`").alias("page_id"), F.col(f"`{url_col}`").alias("url"), html.alias("html"), base32_sha1(html).alias("digest")
-    ).where("page_id is not null")
+    )
     repeated = named.where(F.octet_length("html") >= dedup_bytes).select("page_id", "digest")
     first = first_per_key(repeated, "digest", F.min("page_id").alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
-    refers_to = F.when(F.col("first") != F.col("page_id"), F.col("first"))
+    refers_to = F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,7 +214,7 @@ def archived_pages(whole: DataFrame) -> DataFrame:
     Sizes and digests are those of the payloads read back; a revisit has those
     of the response it refers to.
     """
-    number = lambda name: F.regexp_extract(name, rf"<{RECORD_ID}(-?\d+)>", 1).cast("long")
+    number = lambda name: F.nullif(F.regexp_extract(name, rf"<{RECORD_ID}(-?\d+)>", 1), F.lit("")).cast("long")
     read = whole.where("type in ('response', 'revisit')").select(
         number("record_id").alias("page_id"), F.col("type").alias("record_type"), number("refers_to").alias("refers_to"),
         F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"),

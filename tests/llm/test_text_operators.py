@@ -269,6 +269,15 @@ def test_repeated_pages_come_back_as_often_as_written(spark):
     assert sorted((r.page_id, r.payload_bytes, r.refers_to or 0) for r in listed) == [(1, 3000, 0)] * 2 + [(2, 3000, 1)] + [(3, 5, 0)] * 2 + [(4, 5, 3)]
 
 
+def test_pages_without_an_id_are_archived(spark):
+    rows = [(None, "u", "z" * 3000), (None, "v", "z" * 3000), (None, None, "short"), (None, "w", "same"), (7, "w", "same")]
+    path = work_dir(spark, "test-archive-unnumbered")
+    warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), path, segment_bytes=700)
+    listed = warc.archived_pages(warc.reassemble(warc.read_records(spark, path))).collect()
+    found = sorted((r.page_id or 0, r.payload_bytes, r.record_type, r.refers_to or 0) for r in listed)
+    assert found == [(0, 4, "revisit", 7), (0, 5, "response", 0), (0, 3000, "response", 0), (0, 3000, "response", 0), (7, 4, "response", 0)]
+
+
 def test_a_missing_segment_is_noticed(spark):
     path = work_dir(spark, "test-archive-gap")
     warc.write_archive(spark.createDataFrame([(1, "u", "z" * 3000)], "page_id long, url string, html string"), path, segment_bytes=700)
