@@ -8,8 +8,9 @@ Rows are never dropped for bad fields.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from ferrite.functions import digits_to_int, parse_ymd_hms, utc_hour, utc_hour_start, utc_minute
 from ferrite.operators.delimited import parse_delimited
@@ -201,15 +202,26 @@ def repeated_lines(raw: DataFrame) -> DataFrame:
 def client_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each address's requests cut into sessions wherever more than ``gap_minutes`` pass between two of them.
 
-    Equal requests of one second are counted first, so a busy address brings
-    fewer rows to the task that orders its requests.
+    Sessions are found inside each day first and then joined over midnight
+    from one row per address and day, so no task orders all requests of a busy
+    address.
     """
     seconds = log.where(F.col("ip").isNotNull()).groupBy("ip", "ts", "endpoint").agg(F.count("*").alias("n")).where(F.col("ts").isNotNull())
-    order = Window.partitionBy("ip").orderBy("ts")
-    pause = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(order))
-    starts = F.coalesce((pause > gap_minutes * 60_000_000).cast("int"), F.lit(0))
-    numbered = seconds.withColumn("starts", starts).withColumn("session", F.sum("starts").over(order))
-    return numbered.groupBy("ip", "session").agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
+    dated = seconds.withColumn("day", F.expr("unix_micros(ts) div 86400000000"))
+
+    def starts(first: str, last: str, order: WindowSpec) -> Column:
+        pause = F.unix_micros(first) - F.unix_micros(F.lag(last).over(order))
+        return F.coalesce((pause > gap_minutes * 60_000_000).cast("int"), F.lit(0))
+
+    inside = Window.partitionBy("ip", "day").orderBy("ts")
+    numbered = dated.withColumn("starts", starts("ts", "ts", inside)).withColumn("part", F.sum("starts").over(inside))
+    days = numbered.groupBy("ip", "day").agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.max("part").alias("more"))
+    order = Window.partitionBy("ip").orderBy("day")
+    begun = days.withColumn("starts", starts("first", "last", order))
+    before = begun.select("ip", "day", (F.sum(F.col("starts") + F.col("more")).over(order) - F.col("more")).alias("before"))
+    parts = numbered.groupBy("ip", "day", "part", "endpoint").agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.sum("n").alias("n"))
+    joined = parts.join(before, ["ip", "day"]).withColumn("session", F.col("before") + F.col("part"))
+    return joined.groupBy("ip", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
         F.sum("n").alias("requests"), F.countDistinct("endpoint").alias("endpoints"),
     ).drop("session")

@@ -1,5 +1,6 @@
 """Request log jobs against DuckDB statements of the same results."""
 
+import re
 from collections import defaultdict
 
 import pytest
@@ -115,6 +116,16 @@ def test_time_parsing_is_strict_and_ignores_session_zone(spark):
     }
 
 
+def test_sessions_run_over_midnight_without_ordering_all_days_at_once(spark):
+    times = ["2024-03-04 10:00:00", "2024-03-04 23:40:00", "2024-03-05 00:10:00", "2024-03-05 00:20:00", "2024-03-05 23:50:00", "2024-03-06 00:20:01", "2024-03-08 00:00:00"]
+    log = spark.createDataFrame([("a", t, f"/{n % 2}") for n, t in enumerate(times)], "ip string, ts string, endpoint string").withColumn("ts", F.to_timestamp("ts"))
+    sessions = ops.client_sessions(log)
+    got = sorted((str(r.session_start), str(r.session_end), r.requests, r.endpoints) for r in sessions.collect())
+    assert got == [(times[a], times[b], b - a + 1, min(2, b - a + 1)) for a, b in ((0, 0), (1, 3), (4, 4), (5, 5), (6, 6))]
+    plan = sessions._jdf.queryExecution().optimizedPlan().toString()
+    assert "windowspecdefinition(ip#" in plan and not re.search(r"windowspecdefinition\(ip#\d+, ts#", plan)
+
+
 def test_hourly_counts_parse_each_row_once(spark):
     df = plans.hourly_requests_by_status_job(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
