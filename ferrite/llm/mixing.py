@@ -99,7 +99,7 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
 class Mix:
     """A drawn mix.
 
-    ``documents``: one row per input row, ``row, doc_id, source, size, source_size, target``.
+    ``documents``: one row per input row, ``row, doc_id, source, size, text_hash, source_size, target``.
     ``picks``: what each slot holds, ``shard, slot, source, row, doc_id, from_word, n_words``;
     a slot that spans several documents has a row for each.
     """
@@ -188,7 +188,7 @@ def mix_sources(
     ).checkpoint().withColumn("row", F.monotonically_increasing_id())
     targets = source_targets(sized, weights, max_repeats).checkpoint()
     named = targets.select(F.col("source").alias("of"), "source_size", "target")
-    documents = sized.join(named, F.col("source").eqNullSafe(F.col("of"))).select("row", "doc_id", "source", "size", "source_size", "target")
+    documents = sized.join(named, F.col("source").eqNullSafe(F.col("of"))).select("row", "doc_id", "source", "size", "text_hash", "source_size", "target")
 
     ends = F.col("start") + F.col("size")
     pieces = _laid_out(sized).withColumn("block", F.explode(F.sequence(F.expr(f"start div {block_words}"), F.expr(f"(start + size - 1) div {block_words}"))))
@@ -208,18 +208,22 @@ def mix_sources(
 
 def copies(seed: int = 0) -> Column:
     """How often a whole document comes in the mix: words taken over its size, a fraction rounded up as often as it says."""
-    chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53)
+    drawn = F.when(F.col("doc_id").isNull(), F.xxhash64("text_hash", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
+    chance = F.shiftrightunsigned(drawn, 11) / float(1 << 53)
     return F.floor(F.col("taken") / F.col("size") + chance).cast("int")
 
 
-def mixed_documents(docs: DataFrame, id_col: str = "doc_id", seed: int = 0, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 0, **options) -> DataFrame:
     """The mix as whole documents, columns unchanged: each comes as often as ``copies`` says, not at all for 0.
 
-    Ids are taken to be unique; NULL ids are left out.
+    Documents are told apart by id, source and text, so those without an id
+    take part too. Rows equal in all three share what was taken of them.
     """
-    times = free_name(docs, "times")
-    taken = mix_sources(docs, id_col=id_col, seed=seed, **options).taken()
-    counted = taken.where("size > 0 and doc_id is not null").withColumn(times, copies(seed)).where(F.col(times) > 0)
-    counted = first_per_key(counted, "doc_id", F.max(times).alias(times)).withColumnRenamed("doc_id", id_col)
-    repeated = docs.join(counted, id_col).withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times))))
+    times, key = free_name(docs, "times"), free_name(docs, "key")
+    taken = mix_sources(docs, id_col=id_col, text_col=text_col, source_col=source_col, seed=seed, **options).taken().where("size > 0")
+    keyed = taken.select(F.struct("doc_id", "source", "text_hash").alias(key), "taken", "size")
+    shared = first_per_key(keyed, key, F.sum("taken").alias("taken"), F.sum("size").alias("size"))
+    counted = shared.select(key, f"{key}.*", "taken", "size").withColumn(times, copies(seed)).where(F.col(times) > 0).select(key, times)
+    same = F.struct(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{source_col}`").alias("source"), F.xxhash64(text_or_empty(text_col)).alias("text_hash"))
+    repeated = docs.withColumn(key, same).join(counted, key).withColumn(times, F.explode(F.sequence(F.lit(1), F.col(times))))
     return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])

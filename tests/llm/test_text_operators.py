@@ -197,6 +197,14 @@ def test_mix_meets_its_targets_and_repeats_itself(spark):
     assert whole.columns == frame.columns and max(Counter(r.doc_id for r in whole.collect()).values()) <= 3
 
 
+def test_documents_without_an_id_come_in_the_mix(spark):
+    rows = [(None, f"w{n} " * 40, "a" if n % 2 else None) for n in range(40)] + [(n, "w " * 40, "b") for n in range(20)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mixed_documents(frame, block_words=16, weights=(1,)).collect()
+    # The sources are as large as their targets, so each document comes once.
+    assert Counter(map(tuple, mixed)) == Counter(rows)
+
+
 def test_permutation_is_one():
     for size in (1, 2, 3, 17, 1000):
         sent = mixing.permuted(np.arange(size), np.full(size, size), np.full(size, 5))
