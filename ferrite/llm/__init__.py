@@ -13,6 +13,9 @@ conversations:
 * ``html_text``      - the main text of web pages by composite text density.
 * ``quality_model``  - quality scores from compression with labelled dictionaries.
 * ``warc``           - web archives written and reassembled.
+* ``whitening``      - embeddings turned into uncorrelated components of unit variance.
+* ``containment``    - fingerprints that tell how much of one text stands in another.
+* ``lexical_search`` - the best documents for each query, exact scores by descending bounds.
 
 ``jobs`` applies them to the tables of a folder.
 """

@@ -45,3 +45,23 @@ def runs(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
     ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)) // most_bytes
     edges = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
     return ((a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
+
+
+#: Bytes as they are, but for A-Z, which become a-z.
+LOWER_CASE = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+
+
+def flat_words(texts: pa.Array, letters: bytes = LOWER_CASE) -> tuple[np.ndarray, pa.Array]:
+    """The words of all texts end to end, after the row that each one stands in.
+
+    ``letters`` gives what every byte of the texts is read as, a space where it
+    separates words; it may change ASCII characters only. NULL has no words.
+    """
+    texts = pc.fill_null(texts.cast(pa.string()), "")
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int32)
+    read = bytes(memoryview(data)[ends[0] : ends[-1]]).translate(letters) if data else b""
+    lists = pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(texts), pa.py_buffer(ends - ends[0]), pa.py_buffer(read)))
+    words, rows = lists.flatten(), pc.list_parent_indices(lists)
+    found = pc.greater(pc.binary_length(words), 0)
+    return rows.filter(found).to_numpy(), words.filter(found)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferrite.llm import bpe, exact_dedup, html_text, mixing, quality_model, quality_rules, simhash, token_counts, warc
+from ferrite.llm import bpe, exact_dedup, html_text, lexical_search, mixing, quality_model, quality_rules, simhash, token_counts, warc, whitening
 from ferrite.session import work_dir
 from ferrite.sources.files import read_table
 
@@ -72,3 +72,13 @@ def archived_pages_job(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "archive")
     warc.write_archive(read_table(spark, folder, "pages"), path)
     return warc.archived_pages(warc.reassemble(warc.read_records(spark, path)))
+
+
+def whitened_embeddings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 16 whitened components of every usable embedding."""
+    return whitening.whitened_components(read_table(spark, folder, "embeddings"), "vec_id", "embedding")
+
+
+def benchmark_matches_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to look for leaked test texts."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
