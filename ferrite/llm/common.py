@@ -40,9 +40,13 @@ def first_per_key(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return grouped.select(F.col(wrapped)[key].alias(key), *[c for c in grouped.columns if c != wrapped])
 
 
-def runs(texts: pa.Array, most_bytes: int) -> Iterator[tuple[int, int]]:
-    """Start and length of runs of rows that hold about ``most_bytes`` of text each, one row at least."""
-    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)) // most_bytes
+def runs(texts: pa.Array, most_bytes: int, *beside: pa.Array) -> Iterator[tuple[int, int]]:
+    """Start and length of runs of rows that hold about ``most_bytes`` of text each, one row at least.
+
+    Texts of the same rows in further columns, given as ``beside``, count too.
+    """
+    sizes = sum(np.asarray(pc.fill_null(pc.binary_length(t), 0), dtype=np.int64) for t in (texts, *beside))
+    ends = np.cumsum(sizes) // most_bytes
     edges = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(texts)]
     return ((a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
 

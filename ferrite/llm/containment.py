@@ -19,8 +19,6 @@ caller's, and an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,7 +34,7 @@ KEPT_IN = 4
 #: Hex digits of a hash, and the bound below which hashes are kept.
 DIGITS = 12
 BOUND = (1 << 4 * DIGITS) // KEPT_IN
-RUN_BYTES = 8 << 20
+RUN_BYTES = 2 << 20
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -44,7 +42,9 @@ def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The row and hash of every shingle."""
     rows, words = flat_words(texts)
     numbered = words.dictionary_encode()
-    distinct = np.fromiter(map(xxhash.xxh64_intdigest, numbered.dictionary.to_pylist()), np.uint64, len(numbered.dictionary))
+    # One text of all distinct words is read and cut much faster than word by word.
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(numbered.dictionary)], numbered.dictionary), " ")[0]
+    distinct = np.fromiter(map(xxhash.xxh64_intdigest, joined.as_buffer().to_pybytes().split(b" ")), np.uint64) if len(rows) else None
     hashes = distinct[numbered.indices.to_numpy()] if len(rows) else np.zeros(0, np.uint64)
     mixed = np.zeros(len(rows), np.uint64)
     whole = np.ones(len(rows), bool)
@@ -97,14 +97,27 @@ def _read(prints: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(prints)), sizes), padded.view(">u8").ravel().astype(np.uint64)
 
 
-def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """The fingerprint of a text column."""
-    def made(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            parts = [_written(*_kept(*_shingles(texts.slice(a, n), shingle_words)), n) for a, n in runs(texts, RUN_BYTES)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+def fingerprints(*texts: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The fingerprints of one or more text columns, as an array in their order.
+
+    Texts that rows or columns near each other share are read once.
+    """
+    def made(*columns: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.string())]
+        for start, count in runs(columns[0], RUN_BYTES, *columns[1:]):
+            run = pa.concat_arrays([pc.fill_null(c.slice(start, count), "") for c in columns]).dictionary_encode()
+            prints = _written(*_kept(*_shingles(run.dictionary, shingle_words)), len(run.dictionary))
+            by_row = np.arange(len(run)).reshape(len(columns), count).T.ravel()
+            parts.append(prints.take(run.indices.take(pa.array(by_row))))
+        offsets = np.arange(len(columns[0]) + 1, dtype=np.int32) * len(columns)
+        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(parts))
 
-    return F.arrow_udf(made, "string")(text)
+    return F.arrow_udf(made, "array<string>")(*texts)
+
+
+def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The fingerprint of one text column."""
+    return fingerprints(text, shingle_words=shingle_words)[0]
 
 
 def merged(one: Column, other: Column) -> Column:
