@@ -97,27 +97,44 @@ def _read(prints: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(prints)), sizes), padded.view(">u8").ravel().astype(np.uint64)
 
 
-def fingerprints(*texts: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """The fingerprints of one or more text columns, as an array in their order.
+def _of_run(columns: list[pa.Array], shingle_words: int) -> list[pa.Array]:
+    """The fingerprints of equally long columns; texts that they or their rows share are read once."""
+    run = pa.concat_arrays([pc.fill_null(c, "") for c in columns]).dictionary_encode()
+    prints = _written(*_kept(*_shingles(run.dictionary, shingle_words)), len(run.dictionary)).take(run.indices)
+    return [prints.slice(n * len(columns[0]), len(columns[0])) for n in range(len(columns))]
 
-    Texts that rows or columns near each other share are read once.
+
+def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """The fingerprint of a text column."""
+    def made(texts: pa.Array) -> pa.Array:
+        parts = [_of_run([texts.slice(a, n)], shingle_words)[0] for a, n in runs(texts, RUN_BYTES)]
+        return pa.concat_arrays([pa.array([], pa.string()), *parts])
+
+    return F.arrow_udf(made, "string")(text)
+
+
+def compared(text: Column, *others: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
+    """A text column against others of the same rows: ``struct<prints, likeness>``.
+
+    ``prints`` holds the fingerprints of all columns in order, ``likeness``
+    that of the first to each of the others.
     """
     def made(*columns: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.string())]
+        parts = []
         for start, count in runs(columns[0], RUN_BYTES, *columns[1:]):
-            run = pa.concat_arrays([pc.fill_null(c.slice(start, count), "") for c in columns]).dictionary_encode()
-            prints = _written(*_kept(*_shingles(run.dictionary, shingle_words)), len(run.dictionary))
-            by_row = np.arange(len(run)).reshape(len(columns), count).T.ravel()
-            parts.append(prints.take(run.indices.take(pa.array(by_row))))
-        offsets = np.arange(len(columns[0]) + 1, dtype=np.int32) * len(columns)
-        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(parts))
+            prints = _of_run([c.slice(start, count) for c in columns], shingle_words)
+            parts.append(pa.StructArray.from_arrays([_side_by_side(prints), _side_by_side([likenesses(prints[0], p) for p in prints[1:]])], fields=fields))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(fields))
 
-    return F.arrow_udf(made, "array<string>")(*texts)
+    fields = [pa.field("prints", pa.list_(pa.string())), pa.field("likeness", pa.list_(pa.float64()))]
+    return F.arrow_udf(made, "struct<prints: array<string>, likeness: array<double>>")(text, *others)
 
 
-def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """The fingerprint of one text column."""
-    return fingerprints(text, shingle_words=shingle_words)[0]
+def _side_by_side(columns: list[pa.Array]) -> pa.ListArray:
+    """One list a row, of what the columns hold there."""
+    places = np.arange(len(columns) * len(columns[0])).reshape(len(columns), -1).T.ravel()
+    offsets = np.arange(len(columns[0]) + 1, dtype=np.int32) * len(columns)
+    return pa.ListArray.from_arrays(offsets, pa.concat_arrays(columns).take(pa.array(places)))
 
 
 def merged(one: Column, other: Column) -> Column:

@@ -59,3 +59,11 @@ def test_merged_fingerprint_is_that_of_the_collection(spark):
 
 def test_empty_table(spark):
     assert compared(spark, []) == {}
+
+
+def test_columns_compared_together_equal_those_compared_apart(spark):
+    pairs = [("a b c d e f g", "x a b c d e"), (None, "a"), ("a " * 300, "a " * 300), ("", None)]
+    apart = compared(spark, pairs)
+    frame = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], SCHEMA)
+    for r in frame.select("doc_id", containment.compared(F.col("text"), F.col("other"), F.col("text")).alias("c")).collect():
+        assert r.c.prints == [apart[r.doc_id].a, apart[r.doc_id].b, apart[r.doc_id].a] and r.c.likeness == [apart[r.doc_id].likeness, 1.0]
