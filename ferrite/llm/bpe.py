@@ -7,7 +7,8 @@ word the pair table gives more. Each distinct word of a task is encoded once,
 as its fragments, and a text's ids are the ids of its words end to end. The
 ids equal those of the ``tokenizers`` library for the whole text, without
 added special tokens, truncation or padding; strings of special tokens inside
-a text are read as the library does by default.
+a text are read as the library does by default. Repeated rows are encoded alike,
+and an empty table gives an empty result.
 
 The operator takes tokenizers whose words end in a suffix and whose white
 space is dropped. NULL text counts as empty and gives no ids. Tokenizer files
@@ -73,6 +74,7 @@ class CutEncoder:
                 self.joined.update(zip(token, token[1:]))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("|".join(f"({re.escape(s)})" for s in self.special) or r"(?!)")
+        self.tokens = None if spec.get("decoder") else pa.array([self.tokenizer.id_to_token(n) for n in range(max(self.tokenizer.get_vocab().values()) + 1)])
         self.letters = {b: letter for letter, b in letters.items()}
         self.latin = self._latin_pattern(spec)
         self.parts: dict[str, list[int]] = {}
@@ -136,9 +138,15 @@ class CutEncoder:
         flat = np.frombuffer(b"".join(ids), np.int32)[places]
         return pa.ListArray.from_arrays(pa.array(before[np.asarray(words.offsets)], pa.int32()), pa.array(flat, pa.int32()))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that the tokenizer gives for the ids."""
-        return self.tokenizer.decode(ids, skip_special_tokens=False)
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The texts that the tokenizer gives for lists of ids.
+
+        A vocabulary without a decoder of its own has its tokens joined by
+        spaces, which needs no call per text.
+        """
+        if self.tokens is None:
+            return pa.array([self.tokenizer.decode(i.as_py(), skip_special_tokens=False) for i in ids], pa.string())
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.tokens.take(ids.values)), " ")
 
 
 @lru_cache(maxsize=4)
@@ -162,7 +170,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
                 ids = encoder.encode(texts.slice(start, length))
                 columns = {"doc_id": batch.column(0).slice(start, length), "ids": ids}
                 if decoded:
-                    columns["decoded"] = pa.array([encoder.decode(i.as_py()) for i in ids], pa.string())
+                    columns["decoded"] = encoder.decode(ids)
                 yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
