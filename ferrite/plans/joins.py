@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ferrite.functions import wall_clock_as_utc
 from ferrite.operators import joins as ops
+from ferrite.operators.timelines import as_of_join
 from ferrite.schemas import BOOK
 from ferrite.sources import read_json, read_table
 
@@ -189,6 +191,14 @@ def book_author_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("book_id", "name", "year", F.coalesce("author_count", F.lit(0)).cast("bigint").alias("author_count"))
 
 
+def author_book_versions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each author record with the version of its book that stood when the author record was sent."""
+    authors, books = (read_table(spark, folder, t).withColumn("sent_at", wall_clock_as_utc(F.col("sent_at"))) for t in ("author_feed", "book_feed"))
+    sent = authors.select(F.col("id").alias("author_id"), F.col("name").alias("author_name"), F.col("sent_at").alias("author_sent_at"), "book_id")
+    values = {"name": "book_name", "year": "year", "sent_at": "book_sent_at"}
+    return as_of_join(sent, books.withColumnRenamed("id", "book_id"), "book_id", "author_sent_at", "sent_at", values, ties=("batch_id", "name", "year"))
+
+
 def books_by_decade(spark: SparkSession, books_path: str, folder: str) -> DataFrame:
     """Books per decade of publication, how many have no known author, and their mean number of authors.
 
@@ -276,3 +286,11 @@ FROM (SELECT id, max(year) AS year FROM books GROUP BY id) b
 LEFT JOIN (SELECT book_id, count(DISTINCT id) AS authors FROM authors GROUP BY book_id) a ON a.book_id = b.id
 GROUP BY 1
 """
+
+AUTHOR_BOOK_VERSIONS_SQL = """
+SELECT author_id, author_name, author_sent_at, book_id, book_name, year, book_sent_at
+FROM (SELECT a.id AS author_id, a.name AS author_name, a.sent_at AS author_sent_at, a.book_id, b.name AS book_name, b.year, b.sent_at AS book_sent_at,
+             row_number() OVER (PARTITION BY a.id ORDER BY b.sent_at DESC, b.batch_id DESC, b.name DESC, b.year DESC NULLS LAST) AS place
+      FROM author_feed a LEFT JOIN book_feed b ON b.id = a.book_id AND b.sent_at <= a.sent_at)
+WHERE place = 1
+"""
