@@ -44,30 +44,36 @@ STREAM_STATIC_JOIN_TYPES = ("inner", "left")
 # A static side of a stream join is broadcast only up to this size.
 MAX_STATIC_BROADCAST_BYTES = 32 << 20
 _LATE_ROWS_BY_PREVIOUS_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
+_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 @contextmanager
+def _setting(spark: SparkSession, key: str, value: str):
+    """Start a query with a session setting; it keeps that setting, and the session gets its own value back."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def _late_rows_by_latest_watermark(spark: SparkSession):
     """Start a single-aggregate watermarked query that judges late rows by the latest watermark.
 
     Spark judges late rows by the watermark one batch older than the one it
     evicts state with; that lag only serves chains of stateful operators.
     A query with one aggregate can judge lateness by the watermark of all
-    earlier batches. A query keeps the setting it was started with, so the
-    session's own value is restored once the query has started.
+    earlier batches.
     """
-    previous = spark.conf.get(_LATE_ROWS_BY_PREVIOUS_WATERMARK, None)
-    spark.conf.set(_LATE_ROWS_BY_PREVIOUS_WATERMARK, "false")
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(_LATE_ROWS_BY_PREVIOUS_WATERMARK)
-        else:
-            spark.conf.set(_LATE_ROWS_BY_PREVIOUS_WATERMARK, previous)
+    return _setting(spark, _LATE_ROWS_BY_PREVIOUS_WATERMARK, "false")
 
 
-def _log_stream(spark: SparkSession, source: str, max_files: int, **csv_options: str) -> DataFrame:
+def request_log_stream(spark: SparkSession, source: str, max_files: int, **csv_options: str) -> DataFrame:
+    """The typed request log from arriving comma files."""
     schema = with_field(REQUEST_LOG_TEXT, "batch_id", T.IntegerType())
     return log_ops.type_request_log(stream_files(spark, source, "csv", schema, max_files, **csv_options))
 
@@ -89,7 +95,7 @@ def bad_user_requests_stream(
     sink, which commits files per batch id, so a restart neither loses nor
     repeats rows.
     """
-    log = _log_stream(spark, source, max_files_per_trigger, **csv_options)
+    log = request_log_stream(spark, source, max_files_per_trigger, **csv_options)
     hits = log_ops.requests_with_status_endpoint(log, status, endpoint)
     out = hits.select("ip", "ts", "method", "endpoint", "status_code", "latency", "batch_id")
     return start_stream(out, sink, checkpoint, "files", "append", trigger=trigger)
@@ -117,7 +123,7 @@ def latency_stats_stream(
     keeps them per batch and the result is each group's latest row. The
     running totals live in the state store and survive a restart.
     """
-    stats = log_ops.latency_stats(_log_stream(spark, source, max_files_per_trigger, **csv_options))
+    stats = log_ops.latency_stats(request_log_stream(spark, source, max_files_per_trigger, **csv_options))
     return start_stream(
         stats, sink, checkpoint, "changelog", "update", changelog_writer(sink), keys=["method", "endpoint"], trigger=trigger
     )
@@ -341,6 +347,24 @@ def traffic_window_stream(
     return start_stream(totals, sink, checkpoint, "snapshot", "complete", snapshot_writer(sink), trigger=trigger)
 
 
+def domain_bursts_stream(
+    spark: SparkSession, source: str, sink: str, checkpoint: str,
+    quiet: str = "30 minutes", lateness: str = "48 hours", max_files_per_trigger: int = 1, trigger: dict | None = None,
+) -> StreamRun:
+    """Append each burst of a domain's traffic once no row can change it: ``domain, burst_start, burst_end, events, total_count``.
+
+    A burst goes on while the domain's next event comes within ``quiet``. Late
+    events join the burst they belong to, and two bursts if they close the
+    gap; events more than ``lateness`` behind the latest one are dropped. Each
+    task merges its own events first, so a busy domain sends few rows on.
+    """
+    events = traffic_events_stream(spark, source, max_files_per_trigger).where("domain is not null and time is not null")
+    bursts = events.withWatermark("time", lateness).groupBy("domain", F.session_window("time", quiet)).agg(
+        F.min("time").alias("burst_start"), F.max("time").alias("burst_end"), F.count("*").alias("events"), F.sum("count").alias("total_count"))
+    with _setting(spark, _MERGE_BEFORE_SHUFFLE, "true"):
+        return start_stream(bursts.drop("session_window"), sink, checkpoint, "files", "append", trigger=trigger)
+
+
 def traffic_watermark_stream(
     spark: SparkSession,
     source: str,
@@ -434,25 +458,37 @@ def book_author_timed_join(
     checkpoint: str,
     apart: str = "12 hours",
     delay: str = "10 minutes",
+    how: str = "inner",
     max_files_per_trigger: int = 1,
     trigger: dict | None = None,
 ) -> StreamRun:
-    """Inner join of arriving books and authors that were sent at most ``apart`` from each other.
+    """Join arriving books and authors that were sent at most ``apart`` from each other; ``how`` is ``inner`` or ``left``.
 
     Both sides carry ``sent_at``, an ISO time read as UTC, and may arrive up
     to ``delay`` behind the latest time of their own side. With that and the
     bound between the two times, Spark releases rows that can no longer match.
+
+    A left join also gives each book without an author, with NULLs, once its
+    time has passed on both sides. A book that wasn't given a time or an id can't
+    match and comes at once.
     """
+    if how not in STREAM_STATIC_JOIN_TYPES:
+        raise ValueError(f"how must be one of {STREAM_STATIC_JOIN_TYPES}, not {how!r}")
+
     def sent(source: str, schema: T.StructType) -> DataFrame:
         schema = T.StructType([*schema.fields, T.StructField("sent_at", T.StringType()), BATCH_ID])
         records = stream_files(spark, source, "json", schema, max_files_per_trigger)
-        return records.withColumn("sent_at", parse_iso_time(F.col("sent_at"))).where("sent_at is not null")
+        return records.withColumn("sent_at", parse_iso_time(F.col("sent_at")))
 
-    books = sent(books_source, BOOK).where("id is not null").select(
+    books = sent(books_source, BOOK).select(
         F.col("id").alias("book_id"), F.col("name").alias("book_name"), "year", F.col("sent_at").alias("book_sent_at"))
-    authors = sent(authors_source, AUTHOR).where("book_id is not null").select(
+    authors = sent(authors_source, AUTHOR).where("book_id is not null and sent_at is not null").select(
         F.col("book_id").alias("of_book"), F.col("id").alias("author_id"), F.col("name").alias("author_name"), F.col("sent_at").alias("author_sent_at"))
     near = F.expr(f"author_sent_at between book_sent_at - interval {apart} and book_sent_at + interval {apart}")
-    joined = books.withWatermark("book_sent_at", delay).join(
-        authors.withWatermark("author_sent_at", delay), (F.col("book_id") == F.col("of_book")) & near)
-    return start_stream(joined.drop("of_book"), sink, checkpoint, "files", "append", trigger=trigger)
+    placed = F.col("book_id").isNotNull() & F.col("book_sent_at").isNotNull()
+    joined = books.where(placed).withWatermark("book_sent_at", delay).join(
+        authors.withWatermark("author_sent_at", delay), (F.col("book_id") == F.col("of_book")) & near, how).drop("of_book")
+    if how == "left":
+        nothing = [F.lit(None).cast(joined.schema[c].dataType).alias(c) for c in ("author_id", "author_name", "author_sent_at")]
+        joined = joined.unionByName(books.where(~placed).select("*", *nothing))
+    return start_stream(joined, sink, checkpoint, "files", "append", trigger=trigger)
