@@ -67,6 +67,9 @@ def test_failure_alerts(spark):
             at = max(0, batch * 8 * HOUR + rng.randrange(40) * 60 - late)
             rows.append((batch, rng.choice(["a", "a", "b", "c", "d" if batch % 5 == 0 else "a"]), at, rng.choice(["500", "404", "503", "400", "200"])))
 
+    # Silent until only a late row comes, in the very batch in which it would be forgotten.
+    rows += [(0, "z", 0, "500"), (7, "z", 20 * HOUR, "500")]
+
     def land(batch):
         lines = [f"{ip},{moment(at)},GET,/x,{status},5" for b, ip, at, status in rows if b == batch]
         _land(source, batch, [*lines, f",{moment(10**6)},GET,/x,500,5", "a,unreadable,GET,/x,500,5", f"a,{moment(10**6)},GET,/x,,5"], "csv")
