@@ -14,7 +14,8 @@ text of the page too, however short, except for lists of links.
 
 All text of that subtree is returned: character references decoded, white
 space inside a block made one space, blocks in page order joined by a line
-feed. NULL, empty and textless pages give empty text.
+feed. NULL, empty and textless pages give empty text, repeated rows come back
+as often as they came in, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ BLOCK = frozenset(
 )
 #: Elements that never hold text of an article.
 DROPPED = frozenset(
-    "head title script style noscript template nav footer aside form button select input textarea label dialog iframe object embed "
+    "head title script style noscript template nav footer aside button select input textarea label dialog iframe object embed "
     "svg canvas audio video map menu search".split()
 )
 #: Words of a class, id or role that mark such parts.
@@ -54,6 +55,15 @@ DROPPED_NAMES = frozenset(
 WORDY_NAMES = frozenset("comment comments disqus reply replies respond cookie cookies consent gdpr".split())
 #: Words that tell a reader's comment from the page's own article.
 COMMENT_NAMES = frozenset(("comment", "reply"))
+#: Words that add nothing to such a name. A name with any other word, such as ``related-work``, may be one of the text's own.
+FILLER = frozenset(
+    "site page main top bottom left right box bar block section wrap wrapper container content area list item items inner outer unit slot "
+    "region panel links link posts post articles user reader readers thread form text js has is".split()
+)
+#: Elements that aren't judged by name: headings often get theirs from their text.
+UNNAMED = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+#: Characters of a form, besides its labels and controls, above which it wraps a part of the page.
+FORM_TEXT = 250
 #: Elements kept whatever they are called: names such as ``has-sidebar`` on them describe the page.
 KEPT = frozenset("html body main article".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -70,12 +80,12 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class Node:
     """An element of a page: its children (nodes and texts) and the counts of what is below it."""
 
-    __slots__ = ("tag", "parent", "children", "chars", "link_chars", "tags", "link_tags", "density", "names")
+    __slots__ = ("tag", "parent", "children", "chars", "link_chars", "tags", "link_tags", "density", "names", "plainly_named")
 
-    def __init__(self, tag: str, parent: Node | None, names: frozenset[str] = frozenset()):
+    def __init__(self, tag: str, parent: Node | None, names: frozenset[str] = frozenset(), plainly_named: bool = False):
         self.tag, self.parent, self.children = tag, parent, []
-        #: Words of its class, id or role that mark parts outside the article.
-        self.names = names
+        #: Words of its class, id or role that mark parts outside the article, and whether one of them says nothing else.
+        self.names, self.plainly_named = names, plainly_named
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = 0.0
 
@@ -151,10 +161,11 @@ class PageReader(HTMLParser):
             if tag not in VOID:
                 self.dropping.append(tag)
             return
-        words = (p.lower() for name, value in attrs if name in ("class", "id", "role") and value for p in NAME_PART.findall(value))
-        marks = DROPPED_NAMES if tag not in KEPT else COMMENT_NAMES if tag == "article" else frozenset()
-        node = Node(tag, self.at, marks.intersection(words))
-        self.named = self.named or bool(node.names)
+        marks = COMMENT_NAMES if tag == "article" else frozenset() if tag in KEPT or tag in UNNAMED else DROPPED_NAMES
+        given = [{p.lower() for p in NAME_PART.findall(word)} for name, value in attrs if name in ("class", "id", "role") and value for word in value.split()]
+        marking = [words for words in given if not marks.isdisjoint(words)]
+        node = Node(tag, self.at, marks.intersection(set().union(*marking)), any(words <= marks | FILLER for words in marking))
+        self.named = self.named or bool(node.names) or tag == "form"
         self.at.children.append(node)
         if tag not in VOID:
             self.at = node
@@ -225,7 +236,10 @@ def _drop_named(root: Node) -> None:
     an ``h1`` that is no link is layout around the article and stays. So does
     what holds most of the article's text, or of the page's where no element
     marks the article. Comments and cookie notices may be that long too, so
-    they are dropped first, whatever their length.
+    they are dropped first, whatever their length. Inside the article a name
+    that says more than that, such as ``related-work``, isn't enough; such a
+    part goes only if it is mostly links. A form goes if it holds little text
+    besides its labels and controls.
     """
     for wordy in (True, False):
         nodes = _in_order(root)
@@ -242,7 +256,13 @@ def _drop_named(root: Node) -> None:
         inside = set(_in_order(scope))
 
         def stays(node: Node | str) -> bool:
-            if isinstance(node, str) or not node.names or node.tag in KEPT or node in around:
+            if isinstance(node, str) or node in around:
+                return True
+            if node.tag == "form" and _plain(node) <= FORM_TEXT:
+                return False
+            if not node.names or node.tag in KEPT:
+                return True
+            if node in inside and not node.plainly_named and 2 * node.link_chars <= node.chars:
                 return True
             return WORDY_NAMES.isdisjoint(node.names) if wordy else node in inside and 2 * _plain(node) > _plain(scope)
 

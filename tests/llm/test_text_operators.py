@@ -250,6 +250,27 @@ def test_short_text_beside_the_longest_block_is_kept():
     assert [len(line) for line in text.split("\n")] == [199] * 10 + [99] * 3
 
 
+def test_forms_around_the_page_and_telling_names_keep_their_text():
+    """Made-up pages: one inside a server form, one whose parts are named after their own text."""
+    body = " ".join(["Every word of this paragraph belongs to the article."] * 6)
+    inner = f"<h1>Title</h1><p>{body}</p><form><p>Write to us</p><label>Name</label><input><button>Send</button></form><p>{body} End.</p>"
+    assert html_text.main_text(f'<body><form id="aspnetForm" action="/"><input type="hidden" value="x">{inner}</form></body>') == f"Title\n{body}\n{body} End."
+    named = (
+        '<section id="related-work"><h2 id="social-history">History</h2><p class="share-price">It cost 5.</p></section>'
+        '<div class="related-stories"><a href="/1">Other story</a> <a href="/2">One more</a></div><div class="ad-slot">Buy this</div>'
+        '<div class="newsletter">Get our letter</div>'
+    )
+    for tag in ("article", "div"):
+        assert html_text.main_text(f"<body><{tag}><h1>Title</h1><p>{body}</p>{named}</{tag}></body>") == f"Title\n{body}\nHistory\nIt cost 5."
+
+
+def test_a_very_long_page_is_read_whole():
+    """A made-up page of 40,000 paragraphs, deep inside other elements."""
+    lines = [f"Line {n} of the page." for n in range(40_000)]
+    page = "<div>" * 3000 + "".join(f"<p>{line}" for line in lines)
+    assert html_text.main_text(page) == "\n".join(lines)
+
+
 def test_archives_give_back_every_payload(spark):
     # Made-up payloads: some look like records or chunk framing, one is longer than a segment.
     tricky = "a\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nxyz\r\n0\r\n\r\n"
