@@ -12,15 +12,16 @@ are grouped by their origin's identifier, put in order of segment number, and
 checked against the total length that the last one states; then the chunked
 framing is decoded. Records in one piece skip the grouping.
 
-The text reader cuts at the version line that starts each record. The writer
-puts a chunk boundary into any such line of a payload, so it is never cut
-there. Archives of other writers are read too if no payload holds one.
-
-NULL pages count as empty. Records of pages without an id are named after URL
-and digest; no other record refers to them, so their payloads are stored each
-time unless a page with an id has the same. Rows that repeat an id and its page come back as often as they
-were written; of long pages that share an id but differ, none can be put
-together, and they are marked incomplete. An empty table gives an archive
+The text reader cuts at the version that starts each record, 1.0 or 1.1. The
+writer puts a chunk boundary into any such text of a payload, so it is never cut
+there. In archives of other writers a record whose payload holds one ends there
+and is marked incomplete.
+
+NULL pages count as empty. Records are named after a page's id and digest, so
+pages that share an id stay apart. Those of pages without an id are named after
+URL and digest; no other record refers to them, so their payloads are stored
+each time unless a page with an id has the same. Rows that repeat an id and its
+page come back as often as they were written. An empty table gives an archive
 without records.
 """
 
@@ -37,6 +38,8 @@ from pyspark.sql import functions as F
 from ferrite.llm.common import first_per_key, text_or_empty
 
 VERSION = "WARC/1.1\r\n"
+#: What versions 1.0 and 1.1 have in common.
+ANY_VERSION = "WARC/1."
 END = "\r\n\r\n"
 SEGMENT_BYTES = 1 << 20
 CHUNK_BYTES = 1 << 16
@@ -89,12 +92,12 @@ def _record(headers: dict[str, str | int | None], block: bytes) -> bytes:
 
 def records(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, segment_bytes: int = SEGMENT_BYTES) -> Iterator[bytes]:
     """The records of one page."""
-    key = page_id if page_id is not None else "unnumbered:" + hashlib.sha1(f"{url!r} {digest}".encode()).hexdigest()
+    key = f"{page_id}:{digest}" if page_id is not None else "unnumbered:" + hashlib.sha1(f"{url!r} {digest}".encode()).hexdigest()
     name = f"<{RECORD_ID}{key}>"
     headers = {"WARC-Type": "response", "WARC-Record-ID": name, "WARC-Date": DATE, "WARC-Target-URI": url}
     http = {"Content-Type": "application/http; msgtype=response", "WARC-Payload-Digest": f"sha1:{digest}"}
     if refers_to is not None:
-        same = {"WARC-Type": "revisit", "WARC-Refers-To": f"<{RECORD_ID}{refers_to}>"}
+        same = {"WARC-Type": "revisit", "WARC-Refers-To": f"<{RECORD_ID}{refers_to}:{digest}>"}
         profile = {"WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
         yield _record(headers | http | same | profile, HTTP_HEAD)
         return
@@ -143,7 +146,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     ``complete`` is false where the block is shorter than the record states.
     """
-    raw = spark.read.option("lineSep", VERSION).text(path)
+    raw = spark.read.option("lineSep", ANY_VERSION).text(path).where(F.col("value").rlike(r"\A[01]\r\n"))
     head = F.substring_index("value", END, 1)
 
     def header(name: str) -> Column:
@@ -214,14 +217,15 @@ def archived_pages(whole: DataFrame) -> DataFrame:
     Sizes and digests are those of the payloads read back; a revisit has those
     of the response it refers to.
     """
-    number = lambda name: F.nullif(F.regexp_extract(name, rf"<{RECORD_ID}(-?\d+)>", 1), F.lit("")).cast("long")
+    number = lambda name: F.nullif(F.regexp_extract(name, rf"<{RECORD_ID}(-?\d+):", 1), F.lit("")).cast("long")
     read = whole.where("type in ('response', 'revisit')").select(
-        number("record_id").alias("page_id"), F.col("type").alias("record_type"), number("refers_to").alias("refers_to"),
+        "record_id", F.col("type").alias("record_type"), F.col("refers_to").alias("origin"),
         F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"),
     ).checkpoint()
-    named = read.where("record_type = 'response'").withColumn("refers_to", F.col("page_id"))
-    found = first_per_key(named, "refers_to", F.max(F.struct("payload_bytes", "payload_digest")).alias("payload"))
-    responses = found.select("refers_to", "payload.*")
-    revisits = read.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to").join(responses, "refers_to", "left")
-    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    return read.where("record_type = 'response'").withColumn("refers_to", F.lit(None).cast("long")).select(*columns).unionByName(revisits.select(*columns))
+    stored = read.where("record_type = 'response'")
+    named = stored.where(F.col("record_id").isNotNull()).withColumn("origin", F.col("record_id"))
+    responses = first_per_key(named, "origin", F.max(F.struct("payload_bytes", "payload_digest")).alias("payload")).select("origin", "payload.*")
+    revisits = read.where("record_type = 'revisit'").select("record_id", "record_type", "origin").join(responses, "origin", "left")
+    columns = [number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type"]
+    nothing = F.lit(None).cast("long").alias("refers_to")
+    return stored.select(*columns, nothing).unionByName(revisits.select(*columns, number("origin").alias("refers_to")))

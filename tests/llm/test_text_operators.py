@@ -280,8 +280,8 @@ def test_archives_give_back_every_payload(spark):
     warc.write_archive(pages, path, segment_bytes=700)
     whole = warc.reassemble(warc.read_records(spark, path)).cache()
     assert whole.where("not complete").count() == 0
-    read = {r.record_id: bytes(r.payload) for r in whole.where("type = 'response'").collect()}
-    assert read == {f"<urn:page:{k}>": (payloads[k] or "").encode() for k in (1, 2, 3, 5, 7, -8)}
+    read = {int(re.match(r"<urn:page:(-?\d+):", r.record_id)[1]): bytes(r.payload) for r in whole.where("type = 'response'").collect()}
+    assert read == {k: (payloads[k] or "").encode() for k in (1, 2, 3, 5, 7, -8)}
     listed = {r.page_id: (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in warc.archived_pages(whole).collect()}
     first = {4: 3, 6: 5}
     for k, v in payloads.items():
@@ -307,6 +307,27 @@ def test_pages_without_an_id_are_archived(spark):
     assert found == [(0, 4, "revisit", 7), (0, 5, "response", 0), (0, 3000, "response", 0), (0, 3000, "response", 0), (7, 4, "response", 0)]
 
 
+def test_long_pages_that_share_an_id_stay_apart(spark):
+    path = work_dir(spark, "archive")
+    pages = ["a" * 5000, "b" * 6000, "b" * 6000, "c"]
+    rows = spark.createDataFrame([(7, "u", pages[0]), (7, "u", pages[1]), (8, "u", pages[2]), (7, "u", pages[3])], "page_id long, url string, html string")
+    warc.write_archive(rows, path, segment_bytes=1000)
+    got = {(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.archived_pages(warc.reassemble(warc.read_records(spark, path))).collect()}
+    assert got == {(7, 5000, "response", None), (7, 6000, "response", None), (8, 6000, "revisit", 7), (7, 1, "response", None)}
+
+
+def test_both_versions_are_read_from_one_file(spark, tmp_path):
+    """Made-up records as other writers store them: two of version 1.0, one of 1.1, and one whose text names a version."""
+    bodies = {"a": b"HTTP/1.1 200 OK\r\n\r\n<p>one</p>", "b": b"two\r\n\r\nlines", "c": b"HTTP/1.0 200 OK\r\n\r\nthree", "d": b"about WARC/1.0 files"}
+    records = [
+        f"WARC/1.{version}\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:x:{name}>\r\nContent-Length: {len(bodies[name])}\r\n\r\n".encode() + bodies[name] + b"\r\n\r\n"
+        for name, version in zip("abcd", (0, 0, 1, 0))
+    ]
+    (tmp_path / "made-up.warc").write_bytes(b"".join(records))
+    got = {r.record_id: (r.complete, r.payload and bytes(r.payload)) for r in warc.reassemble(warc.read_records(spark, str(tmp_path))).collect()}
+    assert got == {"<urn:x:a>": (True, b"<p>one</p>"), "<urn:x:b>": (True, bodies["b"]), "<urn:x:c>": (True, b"three"), "<urn:x:d>": (False, None)}
+
+
 def test_a_missing_segment_is_noticed(spark):
     path = work_dir(spark, "test-archive-gap")
     warc.write_archive(spark.createDataFrame([(1, "u", "z" * 3000)], "page_id long, url string, html string"), path, segment_bytes=700)
