@@ -16,14 +16,15 @@ are listed as the loss mask.
 Control strings inside a role or text are escaped with a backslash after
 their first character, and one more if some are there already, so reading back
 gives every text unchanged. NULL roles and texts count as empty; events
-without a kind are deltas. A NULL conversation id is a conversation of its
+without a kind are deltas. An event that comes twice counts twice, and an empty
+log gives an empty result. A NULL conversation id is a conversation of its
 own. A conversation is one value in the end and has to fit one row; messages
 are folded before they meet.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Marks of a turn's start, of the end of its role, and of its end.
@@ -56,12 +57,12 @@ def fold_events(events: DataFrame) -> DataFrame:
         F.min("seq").alias("place"),
         F.max("role").alias("role"),
         F.sort_array(F.collect_list(entry)).alias("entries"),
-        F.max(F.when(resets, F.struct("seq"))).alias("reset"),
+        # Of several resets at one seq, the last one in order stands.
+        F.max(F.when(resets, F.struct("seq", F.coalesce("text", F.lit("")).alias("text")))).alias("reset"),
     )
-    since = F.filter("entries", lambda e: F.col("reset").isNull() | (F.struct(e["seq"]) >= F.col("reset")))
-    # Of several resets at one seq, the last one in order stands.
-    last = F.expr("aggregate(since, '', (t, e) -> if(e.adds, concat(t, e.text), e.text))")
-    return folded.withColumn("since", since).select("conv_id", "place", "message", F.coalesce("role", F.lit("")).alias("role"), last.alias("text"))
+    since = F.filter("entries", lambda e: e["adds"] & (F.col("reset").isNull() | (F.struct(e["seq"]) >= F.struct("reset.seq"))))
+    text = F.concat(F.coalesce("reset.text", F.lit("")), F.array_join(F.transform(since, lambda e: e["text"]), ""))
+    return folded.select("conv_id", "place", "message", F.coalesce("role", F.lit("")).alias("role"), text.alias("text"))
 
 
 def render(messages: DataFrame) -> DataFrame:
@@ -73,19 +74,16 @@ def render(messages: DataFrame) -> DataFrame:
     """
     head = F.concat(F.lit(OPEN), escape(F.col("role")), F.lit(TEXT))
     parts = messages.select("conv_id", "place", "message", "role", head.alias("head"), escape(F.col("text")).alias("body"))
+    shown = F.concat("head", "body", F.lit(CLOSE))
+    # Each turn starts where the one before it ended.
+    before = Window.partitionBy("conv_id").orderBy("place", "message").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(F.length(shown)).over(before), F.lit(0)) + F.length("head")
     turn = F.struct(
-        F.col("place").isNull().alias("unplaced"), "place", "message",
-        F.concat("head", "body", F.lit(CLOSE)).alias("turn"),
-        F.length("head").alias("before"), F.length("body").alias("length"), (F.col("role") == TRAINED_ROLE).alias("trained"),
+        "place", "message", shown.alias("turn"), start.cast("long").alias("start"), F.length("body").cast("long").alias("length"), (F.col("role") == TRAINED_ROLE).alias("trained"),
     )
-    whole = parts.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    # Each turn starts where the one before it ended.
-    ends = F.expr("""
-        aggregate(turns, struct(0L as at, cast(array() as array<struct<start: bigint, length: bigint>>) as spans), (done, t) -> struct(
-            done.at + length(t.turn) as at,
-            if(t.trained, concat(done.spans, array(struct(done.at + t.before as start, cast(t.length as bigint) as length))), done.spans) as spans))
-    """)
-    return whole.select("conv_id", F.array_join(F.transform("turns", lambda t: t["turn"]), "").alias("formatted"), ends["spans"].alias("loss_spans"))
+    whole = parts.select("conv_id", turn.alias("turn")).groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    spans = F.transform(F.filter("turns", lambda t: t["trained"]), lambda t: F.struct(t["start"], t["length"]))
+    return whole.select("conv_id", F.array_join(F.transform("turns", lambda t: t["turn"]), "").alias("formatted"), spans.alias("loss_spans"))
 
 
 def read_back(rendered: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Conversations folded from made-up event logs and read back from the rendered text."""
 
+import hashlib
+import random
+
 from ferrite.llm import chat
 
 EVENTS = "conv_id long, message long, seq long, kind string, role string, text string"
@@ -28,3 +31,31 @@ def test_control_strings_odd_rows_and_empty_texts_come_back_unchanged(spark):
         assert got[n][:2] == ([("assistant", text or "")], text or "")
     assert got[None][0] == [("", "x")] and got[9][:2] == ([("<m>tool", "y")], "")
     assert _read(spark, rows[:0]) == {}
+
+
+def test_digests_equal_a_plain_fold(spark):
+    """Random made-up logs, whose messages are folded event by event."""
+    rng = random.Random(7)
+    rows = [
+        (conv, message, 100 * message + seq, rng.choice(["delta", "delta", "edit", "regenerate", None]), ["user", "assistant"][message % 2], rng.choice(["a", "</s>", "é👍 ", None]))
+        for conv in range(20) for message in range(rng.randrange(1, 6)) for seq in range(rng.randrange(1, 9))
+    ]
+    expected = {}
+    for conv in range(20):
+        said = {}
+        for _, message, _, kind, role, text in sorted((r for r in rows if r[0] == conv), key=lambda r: r[2]):
+            before = said.get(message, (role, ""))[1]
+            said[message] = (role, (text or "") if kind in ("edit", "regenerate") else before + (text or ""))
+        turns = [said[m] for m in sorted(said)]
+        loss = "".join(t for r, t in turns if r == "assistant")
+        digest = lambda t: hashlib.sha256(t.encode()).hexdigest()
+        expected[conv] = (len(turns), digest("".join(f"{r}\n{t}\n" for r, t in turns)), len(loss), digest(loss))
+    rng.shuffle(rows)
+    got = chat.digests(chat.format_conversations(spark.createDataFrame(rows, EVENTS)))
+    assert {r.conv_id: tuple(r)[1:5] for r in got.collect()} == expected
+
+
+def test_a_message_of_very_many_deltas(spark):
+    events = spark.range(200_000).selectExpr("1L conv_id", "0L message", "id seq", "'delta' kind", "'assistant' role", "cast(id % 10 as string) text")
+    row = chat.read_back(chat.format_conversations(events)).first()
+    assert row.loss_text == "0123456789" * 20_000
