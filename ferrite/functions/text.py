@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 EDGE_WHITESPACE = " \t\r\n\f\u000B"
 
 
-def strip_ws(col: Column) -> Column:
-    """Remove white space (space, tab, CR, LF, FF, VT) from both ends.
+def strip_ws(col: Column, characters: str = EDGE_WHITESPACE) -> Column:
+    """Remove white space (space, tab, CR, LF, FF, VT, or only ``characters``) from both ends.
 
     ``F.trim`` without a character set only removes spaces, so tabs and
     carriage returns of dirty log lines would survive it; with the set it
     is a plain scan from both ends, no regular expression.
     """
-    return F.trim(col, F.lit(EDGE_WHITESPACE))
+    return F.trim(col, F.lit(characters))
 
 
 def split_literal(col: Column, sep: str) -> Column:

@@ -18,14 +18,14 @@ PARSED_COLUMNS = ["ip", "ts", "request", "method", "status_code"]
 def parse_access_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Parse pipe-form lines into ip, ts, request, method, status_code and raw.
 
-    The line is stripped of surrounding white space and cut at every
+    The line is stripped of surrounding spaces, tabs and carriage returns and cut at every
     ``" | "``; fields past the fourth are ignored and missing ones are NULL.
     ``ts`` drops the brackets and reads a UTC time; ``request`` drops double
     quotes; ``method`` is the request up to its first space. ``raw`` keeps the
     line when ``ts`` or ``status_code`` is NULL, so bad lines are kept, not
     dropped. NULL lines give no row.
     """
-    fields = split_literal(strip_ws(F.col(value)), " | ")
+    fields = split_literal(strip_ws(F.col(value), " \t\r"), " | ")
     request = F.translate(F.get(fields, 2), '"', "")
     parsed = lines.where(F.col(value).isNotNull()).select(
         F.get(fields, 0).alias("ip"),

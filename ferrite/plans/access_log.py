@@ -71,7 +71,7 @@ SELECT ip,
        request, split_part(request, ' ', 1) AS method, status_code, value
 FROM (SELECT value, f[1] AS ip, replace(replace(f[2], '[', ''), ']', '') AS t,
              replace(f[3], '"', '') AS request, f[4] AS status_code
-      FROM (SELECT value, string_split(regexp_replace(value, '^[ \t\r\n\f\v]+|[ \t\r\n\f\v]+$', '', 'g'), ' | ') AS f
+      FROM (SELECT value, string_split(regexp_replace(value, '^[ \t\r]+|[ \t\r]+$', '', 'g'), ' | ') AS f
             FROM access_lines WHERE value IS NOT NULL))
 """
 
