@@ -60,7 +60,8 @@ def changelog_writer(path: str) -> BatchFunction:
 
     Each batch writes its own folder, so a retried batch overwrites only
     that folder, and no write has to list or rename the folders of earlier
-    batches. Read the latest value of every key with :func:`latest_per_key`.
+    batches. Read the latest value of every key with :func:`read_changelog`,
+    and keep the log short with :func:`compact_changelog`.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -69,15 +70,58 @@ def changelog_writer(path: str) -> BatchFunction:
     return write
 
 
-def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The last emitted row of every key in a changelog written by :func:`changelog_writer`.
+#: Below a changelog: the latest rows of all batches up to one, in ``upto=<id>``. Readers of the whole folder skip it.
+COMPACTED = "_compacted"
 
-    One aggregate over the keys (NULL is a key value of its own), so the
-    work spreads over the key space rather than sorting the whole log.
+
+def _batches(spark: SparkSession, path: str, name: str, after: int = -1) -> dict[int, str]:
+    """The folders ``name=<id>`` in ``path`` that were written whole, by id, from the one after ``after`` on."""
+    fs, root = hadoop_path(spark, path)
+    found = [item.getPath() for item in fs.listStatus(root)] if fs.exists(root) else []
+    numbered = {int(p.getName().split("=")[1]): p.toString() for p in found if p.getName().startswith(f"{name}=")}
+    return {n: p for n, p in sorted(numbered.items()) if n > after and fs.exists(hadoop_path(spark, f"{p}/_SUCCESS")[1])}
+
+
+def _changes(spark: SparkSession, path: str, keys: list[str], last: int | None = None) -> tuple[DataFrame | None, list[int]]:
+    """The latest row per key up to batch ``last``, with the batch it came in, and the batches read since the last compaction."""
+    compacted = _batches(spark, f"{path.rstrip('/')}/{COMPACTED}", "upto")
+    upto = max(compacted, default=-1)
+    since = {n: p for n, p in _batches(spark, path, BATCH_COL, upto).items() if last is None or n <= last}
+    parts = [spark.read.parquet(compacted[upto])] if compacted else []
+    if since:
+        parts.append(spark.read.option("basePath", path).parquet(*since.values()).withColumn(BATCH_COL, F.col(BATCH_COL).cast("long")))
+    if not parts:
+        return None, []
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = [c for c in rows.columns if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_last"))
+    return latest.select(*keys, "_last.*"), list(since)
+
+
+def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
+    """The latest row of every key, from the last compaction and the batches after it; None if nothing was written."""
+    rows, _ = _changes(spark, path, keys)
+    return None if rows is None else rows.drop(BATCH_COL)
+
+
+def compact_changelog(spark: SparkSession, path: str, keys: list[str]) -> list[str]:
+    """Put the latest row of every key of all finished batches in one place; returns the folders no longer read.
+
+    The stream may go on meanwhile. Its latest batch is left out, as a restart
+    may write that one again. A compaction that was cut off isn't read, and can
+    simply be run again. The folders returned can be deleted once no reader
+    uses them.
     """
-    values = [c for c in changes.columns if c not in keys and c != BATCH_COL]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COL).alias("_last"))
-    return latest.select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])
+    batches = list(_batches(spark, path, BATCH_COL))
+    if len(batches) < 2:
+        return []
+    rows, merged = _changes(spark, path, keys, batches[-2])
+    if not merged:
+        return []
+    root = path.rstrip("/")
+    rows.write.mode("overwrite").parquet(f"{root}/{COMPACTED}/upto={merged[-1]}")
+    earlier = [p for n, p in _batches(spark, f"{root}/{COMPACTED}", "upto").items() if n < merged[-1]]
+    return [*earlier, *(f"{root}/{BATCH_COL}={n}" for n in merged)]
 
 
 RUN_COL = "run"

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-#: Longer than any file's age, so none is taken for one that was read and forgotten.
-MAX_FILE_AGE = "36500d"
+#: How far a file's modification time may lie behind the newest one's.
+MAX_FILE_AGE = "90d"
 
 
 def stream_files(
@@ -22,6 +22,7 @@ def stream_files(
     schema: T.StructType | str,
     max_files_per_trigger: int | None = None,
     max_bytes_per_trigger: int | None = None,
+    max_file_age: str = MAX_FILE_AGE,
     **options: str,
 ) -> DataFrame:
     """A streaming frame over files arriving in ``path`` (csv, json, text or parquet).
@@ -34,11 +35,14 @@ def stream_files(
     count, as Spark accepts only one of the two. Sub-folders named
     ``key=value`` fill the partition columns the schema names.
 
-    Files are read however old their modification time is, such as copies
-    that keep the time of their original. For that Spark remembers the name
-    of every file it has seen in the query's checkpoint.
+    Spark remembers the files it has read for ``max_file_age``, counted from
+    the newest file's modification time, and skips files older than that. So
+    an always-on stream's memory has a bound, but a copy that keeps the time
+    of a much older original needs a larger value. The option ``cleanSource``
+    with ``sourceArchiveDir`` moves finished files out of ``path``, which keeps
+    listing it fast.
     """
-    reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", MAX_FILE_AGE)
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", max_file_age)
     if fmt == "csv":
         reader = reader.options(
             header="false", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
@@ -53,7 +57,7 @@ def stream_files(
 def stream_lines(spark: SparkSession, fmt: str = "text", **options: str) -> DataFrame:
     """Unbounded raw lines in a ``value`` column from any line source.
 
-    ``fmt="text"`` with ``path=...`` watches a folder, whatever the files' age; ``fmt="socket"`` with
+    ``fmt="text"`` with ``path=...`` watches a folder as :func:`stream_files` does; ``fmt="socket"`` with
     ``host`` and ``port`` reads a TCP feed for demonstrations (a socket source
     keeps no offsets, so it cannot resume after a failure).
     """

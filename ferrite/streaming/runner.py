@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ferrite.sources.sinks import BatchFunction, hadoop_path, latest_per_key, latest_snapshot
+from ferrite.sources.sinks import BatchFunction, hadoop_path, latest_snapshot, read_changelog
 
 # Sink kinds: "files" (append-mode file sink), "snapshot" (complete result,
 # written anew every batch), "changelog" (changed rows per batch) and "batches"
@@ -44,9 +44,8 @@ class StreamRun:
 
     def result(self, spark: SparkSession) -> DataFrame:
         """The result the sink holds now, as a batch DataFrame."""
-        if self.kind == "changelog" and _exists(spark, self.sink):
-            changes = spark.read.parquet(self.sink)
-            return latest_per_key(changes, self.keys).select(*self.schema.fieldNames())
+        if self.kind == "changelog" and (latest := read_changelog(spark, self.sink, self.keys)) is not None:
+            return latest.select(*self.schema.fieldNames())
         sink = latest_snapshot(spark, self.sink) or self.sink if self.kind == "snapshot" else self.sink
         rows = read_sink(spark, sink, self.schema, self.fmt)
         if self.kind == "batches" and self.keys:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import shutil
 from collections import defaultdict
 
+from ferrite.sources.sinks import compact_changelog, read_changelog
 from ferrite.streaming import alerts, jobs
 from tests.test_streaming import _folders, _land
 
@@ -144,3 +146,27 @@ def test_bursts_join_over_late_rows_and_come_once(spark):
             burst.append((at, count))
     due = {b for b in whole if b[2] <= end - 49 * HOUR}
     assert due <= got <= whole and ("c", 0, 3600, 3, 7) in got and ("c", 5401, 5401, 1, 8) in got and ("d", 5, 5, 1, None) in got
+
+
+def test_a_changelog_is_compacted_between_restarts(spark):
+    """Made-up latencies: totals stay right while old changes are merged, removed, and merged again after a cut-off try."""
+    source, sink, checkpoint = _folders(spark, "compacted")
+    keys, sent = ["method", "endpoint"], defaultdict(list)
+    for batch in range(9):
+        for n in range(3):
+            sent[f"/{(batch + n) % 5}"].append(10 * batch + n)
+        lines = [f"a,{moment(0)},GET,/{(batch + n) % 5},200,{10 * batch + n}" for n in range(3)]
+        _land(source, batch, lines, "csv")
+        run = jobs.latency_stats_stream(spark, source, sink, checkpoint, max_files_per_trigger=1).wait(600)
+        if batch % 3 == 2:
+            done = compact_changelog(spark, sink, keys)
+            assert done and compact_changelog(spark, sink, keys) == []
+            if batch == 5:
+                for folder in done:
+                    shutil.rmtree(folder.removeprefix("file:"))
+        elif batch == 6:
+            # One that was cut off has no mark of success and isn't read.
+            read_changelog(spark, sink, keys).limit(0).write.parquet(f"{sink}/_compacted/upto=99")
+            (spark.sparkContext._jvm.java.io.File(f"{sink}/_compacted/upto=99/_SUCCESS")).delete()
+        got = {r.endpoint: (r.max_latency, r.min_latency, r.mean_latency) for r in run.result(spark).collect()}
+        assert got == {e: (max(v), min(v), sum(v) / len(v)) for e, v in sent.items()}
