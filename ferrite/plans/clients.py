@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ferrite.operators import clients as ops
+from ferrite.operators.journeys import section_flow
 from ferrite.operators.query_strings import parameter_values
 from ferrite.plans.request_log import TYPED_REQUEST_LOG_SQL, typed_request_log
 from ferrite.session import work_dir
@@ -29,6 +30,11 @@ def outage_clients_job(spark: SparkSession, folder: str) -> DataFrame:
     return ops.outage_clients(typed_request_log(spark, folder))
 
 
+def section_flow_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Where clients come in, which section they go to next and where they leave."""
+    return section_flow(typed_request_log(spark, folder))
+
+
 def query_parameter_values_job(spark: SparkSession, folder: str) -> DataFrame:
     """How often each value of each query parameter is sent to each path."""
     return parameter_values(read_table(spark, folder, "request_log"))
@@ -43,3 +49,15 @@ SELECT s.endpoint, spell_start, spell_end, errors, ip, count(*) AS requests, CAS
 FROM spells s JOIN log l ON l.endpoint = s.endpoint AND l.ts BETWEEN spell_start AND spell_end
 WHERE ip IS NOT NULL GROUP BY ALL
 """
+
+SECTION_FLOW_SQL = f"""
+WITH asked AS (SELECT ip, ts, regexp_extract(endpoint, '^[^/?]*(/[^/?]*)?') AS section FROM ({TYPED_REQUEST_LOG_SQL}) t
+               WHERE ip IS NOT NULL AND ts IS NOT NULL AND endpoint IS NOT NULL),
+steps AS (SELECT *, lag(section) OVER visit AS before, ts - lag(ts) OVER visit > INTERVAL 30 MINUTE AS starts,
+                 lead(ts) OVER visit IS NULL OR lead(ts) OVER visit - ts > INTERVAL 30 MINUTE AS ends
+          FROM asked WINDOW visit AS (PARTITION BY ip ORDER BY ts, section)),
+moves AS (SELECT CASE WHEN NOT starts THEN before END AS from_section, section AS to_section FROM steps
+          UNION ALL SELECT section, NULL FROM steps WHERE ends)
+SELECT *, moves / sum(moves) OVER (PARTITION BY from_section) AS share
+FROM (SELECT from_section, to_section, count(*) AS moves FROM moves GROUP BY ALL) m
+"""

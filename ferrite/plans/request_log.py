@@ -209,3 +209,9 @@ FROM (SELECT *, sum(CASE WHEN pause > INTERVAL 30 MINUTE THEN 1 ELSE 0 END) OVER
             FROM ({TYPED_REQUEST_LOG_SQL}) t WHERE ip IS NOT NULL AND ts IS NOT NULL) p) s
 GROUP BY ip, session
 """
+
+DAILY_ENDPOINT_REPORT_SQL = f"""
+SELECT CAST(ts AS DATE) AS day, endpoint, count(*) AS requests, count(DISTINCT ip) AS clients,
+       CAST(sum(CASE WHEN starts_with(status_code, '5') THEN 1 ELSE 0 END) AS BIGINT) AS errors, avg(latency) AS mean_latency, max(batch_id) AS last_batch_id
+FROM ({TYPED_REQUEST_LOG_SQL}) t WHERE ts IS NOT NULL AND endpoint IS NOT NULL GROUP BY ALL
+"""

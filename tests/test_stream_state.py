@@ -9,7 +9,7 @@ import shutil
 from collections import defaultdict
 
 from ferrite.sources.sinks import compact_changelog, read_changelog
-from ferrite.streaming import alerts, jobs
+from ferrite.streaming import alerts, jobs, reports
 from tests.test_streaming import _folders, _land
 
 START = dt.datetime(2024, 3, 4)
@@ -148,6 +148,33 @@ def test_bursts_join_over_late_rows_and_come_once(spark):
     assert due <= got <= whole and ("c", 0, 3600, 3, 7) in got and ("c", 5401, 5401, 1, 8) in got and ("d", 5, 5, 1, None) in got
 
 
+def test_a_daily_report_takes_late_and_repeated_files(spark):
+    """Made-up log files: a late row changes its own day alone, and a file delivered again changes nothing."""
+    source, report, checkpoint = _folders(spark, "endpoint-days")
+    shares, aside = report + "-shares", report + "-aside"
+    day = 24 * HOUR
+    files = {
+        0: [f"a,{moment(5)},GET,/x,200,10", f"b,{moment(6)},GET,/x,500,", f"a,{moment(7)},GET,/y,503,-", "a,never,GET,/x,200,1"],
+        1: [f"a,{moment(day)},GET,/x,200,5", f",{moment(day)},GET,/x,200,7"],
+        2: [f"c,{moment(9)},GET,/x,200,20", f"c,{moment(2 * day)},GET,,200,20"],
+    }
+
+    def rows():
+        run = reports.daily_endpoint_report_stream(spark, source, report, shares, aside, checkpoint).wait(600)
+        return {(r.day.day, r.endpoint): tuple(r)[2:] for r in run.result(spark).collect()}
+
+    for batch in (0, 1):
+        _land(source, batch, files[batch], "csv")
+    first = {(4, "/x"): (2, 2, 1, 10.0, 0), (4, "/y"): (1, 1, 1, None, 0), (5, "/x"): (2, 1, 0, 6.0, 1)}
+    assert rows() == first
+    untouched = spark.read.parquet(report).where("endpoint = '/x' and requests = 2 and errors = 0").inputFiles()
+    for batch in (2, 0):
+        _land(source, batch, files[batch], "csv")
+        assert rows() == first | {(4, "/x"): (3, 3, 1, 15.0, 2)}
+    assert {f for f in untouched if "day=2024-03-05" in f} <= set(spark.read.parquet(report).inputFiles())
+    assert {(r.batch_id, r.timestamp, r.endpoint) for r in spark.read.parquet(aside).collect()} == {(0, "never", "/x"), (2, str(moment(2 * day)), None)}
+
+
 def test_a_changelog_is_compacted_between_restarts(spark):
     """Made-up latencies: totals stay right while old changes are merged, removed, and merged again after a cut-off try."""
     source, sink, checkpoint = _folders(spark, "compacted")
