@@ -1,9 +1,11 @@
 """A Bloom filter held as a small table, built and read with column expressions.
 
-The filter has a fixed number of bits. It is kept as rows ``(word, bits)``
-of 64 bits each, words without a set bit left out, so its size has a bound
-that does not depend on the data: ``2 ** log2_bits / 64`` rows. That bound is
-what allows it to be broadcast.
+The filter is kept as rows ``(word, bits)`` of 64 bits each, words without a set
+bit left out: ``2 ** log2_bits / 64`` rows at most. ``log2_bits_for`` sizes it by
+the number of keys, so it tells as much about a billion keys as about a
+thousand. Up to ``BROADCAST_LOG2`` bits it is copied to every task. A larger one
+is joined by word instead, which shuffles the rows it is asked about, so only
+narrow rows should be.
 """
 
 from __future__ import annotations
@@ -15,10 +17,19 @@ from ferrite.llm.common import free_name
 
 #: 2 ** 26 bits: at most 1,048,576 rows of 16 bytes.
 LOG2_BITS = 26
+#: At most 4,194,304 rows.
+BROADCAST_LOG2 = 28
+#: Bits for each key, which let about one in 70 pass that wasn't put in.
+BITS_PER_KEY = 16
 #: Positions that one key sets.
 PROBES = 2
 
 
+def log2_bits_for(keys: int) -> int:
+    """The size of a filter for so many keys."""
+    return min(62, max(16, (max(keys, 1) * BITS_PER_KEY - 1).bit_length()))
+
+
 def positions(key: Column, log2_bits: int = LOG2_BITS) -> list[Column]:
     """The bit positions of a key, from independent hashes of it."""
     return [F.shiftrightunsigned(F.xxhash64(key, F.lit(n)), 64 - log2_bits) for n in range(PROBES)]
@@ -50,8 +61,9 @@ def with_membership(df: DataFrame, words: DataFrame, key: Column, name: str, log
     columns = df.columns
     found = F.lit(True)
     for n, position in enumerate(positions(key, log2_bits)):
-        word, bits, at = (f"{name}_{part}{n}" for part in ("word", "bits", "at"))
-        table = F.broadcast(words.select(F.col("word").alias(word), F.col("bits").alias(bits)))
+        word, bits, at = (free_name(df, f"{name}_{part}{n}") for part in ("word", "bits", "at"))
+        table = words.select(F.col("word").alias(word), F.col("bits").alias(bits))
+        table = F.broadcast(table) if log2_bits <= BROADCAST_LOG2 else table
         df = df.withColumn(at, position).join(table, F.shiftright(at, 6) == F.col(word), "left")
         found = found & F.coalesce(F.expr(f"getbit(`{bits}`, cast(`{at}` & 63 as int)) = 1"), F.lit(False))
     return df.select(*[F.col(f"`{c}`") for c in columns], found.alias(name))

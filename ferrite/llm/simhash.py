@@ -5,15 +5,17 @@ have that bit set in their XXH64 hash (seed 42). Two documents are linked
 when their fingerprints differ in at most ``max_bits`` bits, and linked
 documents form one component.
 
-Links are found by multi-index hashing. The fingerprint is divided into
-segments, and for each segment the small Hamming ball around its value is
-enumerated, the other segments held as they are. Every member of the balls
-is a key into one table, and fingerprints that meet under a key are verified
-by their complete distance. Two fingerprints within ``max_bits`` meet half
-way, so balls of half that radius are enough. A key can hold only as many
-fingerprints as its own ball has members (65 for ``max_bits=2``), however
-many near copies of one text exist; each is tied to the smallest one there
-instead of to every other, so the links grow with the number of documents.
+Links are found by multi-index hashing. A fingerprint is divided into segments,
+and a table is keyed by segment and value. Fingerprints within ``max_bits``
+have a segment that differs in no more than that segment's share of the bits, so
+each fingerprint enumerates the small Hamming ball around every segment's value,
+fetches what the table holds there, and verifies complete distances.
+
+Very many near copies of one text can share a segment, and would all pair up
+there. Fingerprints that reach such a full entry are linked another way: each
+enumerates the ball of half the radius around its whole value. Two that are near
+enough meet half way, and those that meet are tied to the smallest one there, so
+links grow with the number of fingerprints only.
 
 NULL and wordless texts have fingerprint zero and are linked like any other.
 Texts with fewer words than a shingle count as one shingle. A row without an
@@ -39,7 +41,9 @@ from ferrite.llm.components import connected_components
 SEED = 42
 SHINGLE_WORDS = 3
 MAX_BITS = 2
-SEGMENTS = 4
+SEGMENTS = 2
+#: Fingerprints under one table entry above which they don't pair up.
+FULL = 256
 #: Shingles hashed at a time, which bounds the memory a very long text takes.
 CHUNK = 1 << 16
 
@@ -72,20 +76,40 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.arrow_udf(hashed, "long")(F.col(f"`{text_col}`")).alias("print"))
 
 
-def ball(radius: int, segments: int = SEGMENTS) -> dict[int, int]:
-    """Masks of up to ``radius`` set bits, by the number of their bits, segment by segment."""
+def ball(radius: int, width: int = 64) -> dict[int, int]:
+    """Masks of up to ``radius`` set bits out of ``width``, with the number of their bits."""
+    return {sum(1 << b for b in chosen): n for n in range(radius + 1) for chosen in combinations(range(width), n)}
+
+
+def _keys(prints: DataFrame, radius: int, segments: int) -> DataFrame:
+    """``print, key`` for every segment and each member of the ball around its value; a key holds segment and value."""
     width = 64 // segments
-    of_segment = [range(64 - width * (s + 1), 64 - width * s) for s in range(segments)]
-    order = [bit for bits in of_segment for bit in bits]
-    return {sum(1 << b for b in chosen): n for n in range(radius + 1) for chosen in combinations(order, n)}
+    members = [
+        F.struct(F.lit(width * n).alias("shift"), F.lit((n << width) + mask).cast("long").alias("mask"))
+        for n in range(segments) for mask in ball(radius, width)
+    ]
+    value = F.expr(f"shiftrightunsigned(print, shift) & {(1 << width) - 1}L")
+    return prints.select("print", F.inline(F.array(*members))).select("print", value.bitwiseXOR(F.col("mask")).alias("key"))
 
 
-def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def links(prints: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENTS, full: int = FULL) -> DataFrame:
     """Links ``(high, low)`` between distinct fingerprints that connect all within ``max_bits``.
 
-    ``prints`` has one row per distinct fingerprint. For an odd ``max_bits``
-    one partner comes a bit further than the other, so a key's smallest
-    fingerprint is taken among those within the shorter radius.
+    ``prints`` has one row per distinct fingerprint; ``segments`` is at least 2.
+    """
+    table, probes = _keys(prints, 0, segments), _keys(prints, max_bits // segments, segments)
+    full_keys = table.groupBy("key").count().where(F.col("count") > full).select("key")
+    entries = table.join(full_keys, "key", "left_anti").withColumnRenamed("print", "low")
+    pairs = probes.withColumnRenamed("print", "high").join(entries, "key").where("high > low")
+    close = pairs.where(F.bit_count(F.col("high").bitwiseXOR(F.col("low"))) <= max_bits).select("high", "low")
+    return close.unionByName(_links_half_way(probes.join(full_keys, "key", "left_semi").select("print").distinct(), max_bits))
+
+
+def _links_half_way(prints: DataFrame, max_bits: int) -> DataFrame:
+    """What :func:`links` gives, by keys of whole fingerprints that hold few fingerprints each.
+
+    For an odd ``max_bits`` one partner comes a bit further than the other, so a
+    key's smallest fingerprint is taken among those within the shorter radius.
     """
     near = max_bits // 2
     members = [

@@ -84,9 +84,18 @@ def test_links_connect_all_fingerprints_within_the_distance(spark, max_bits):
     from ferrite.llm.components import connected_components
 
     frame = spark.createDataFrame([(v,) for v in signed], "print long")
-    roots = {r.node: r.root for r in connected_components(simhash.links(frame, max_bits)).collect()}
     plain = plain_components({v: v & (2**64 - 1) for v in signed}, max_bits)
-    assert {v: roots.get(v, v) for v in signed} == plain
+    # Table entries of more than two fingerprints are full in the second run, which most of these share.
+    for full in (simhash.FULL, 2):
+        roots = {r.node: r.root for r in connected_components(simhash.links(frame, max_bits, full=full)).collect()}
+        assert {v: roots.get(v, v) for v in signed} == plain
+
+
+def test_a_large_group_of_near_copies_does_not_pair_up(spark):
+    """Made-up fingerprints: 2,000 that share half their bits; links grow with their number, not its square."""
+    frame = spark.range(2000).selectExpr("(id ^ shiftright(id, 1)) as print")
+    found = simhash.links(frame, 2)
+    assert found.count() < 65 * 2000 and found.where("bit_count(high ^ low) > 2").count() == 0
 
 
 def test_exact_groups(docs, texts):
@@ -96,6 +105,8 @@ def test_exact_groups(docs, texts):
     got = {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in exact_dedup.duplicate_groups(docs).collect()}
     same = {d: (max(groups[t]), len(groups[t]), d == max(groups[t]), hashlib.sha256(t.encode()).hexdigest()) for d, t in texts.items()}
     assert got == same
+    repeated = exact_dedup.duplicate_groups(docs.unionByName(docs), log2_bits=40)
+    assert repeated.where("kept").count() == len(groups)
     # A filter of 64 bits is full of false hits; the result is the same.
     for bits in (6, 26):
         left = exact_dedup.drop_repeats(docs, log2_bits=bits)
