@@ -2,12 +2,15 @@
 
 A byte-level tokenizer first splits a text into pre-tokens and encodes each on
 its own, so a document's count is the sum over its pre-tokens of how often
-each occurs times the pieces it has. Each task tallies the pre-tokens of a
-run of documents. A pre-token found in many of them is counted there, once
-for the run; the others are sent to the task that owns the pre-token, counted
-once for the whole table, and joined to the frequencies that came with them.
-Only sums travel back to the documents. No row grows with the table, however
-common a pre-token is.
+each occurs times the pieces it has. One reading of the table gives the
+frequencies: for each run of documents, its distinct pre-tokens with the
+documents that hold them. Every distinct pre-token is then encoded once for the
+whole table and joined to its frequencies, and only sums travel back to the
+documents.
+
+Pre-tokens that very many documents hold would meet in one task. Few can do so,
+so their piece counts are copied to every task and their frequencies stay where
+they are. All others are shuffled and sorted by pre-token.
 
 Counts equal those of the ``tokenizers`` library for whole texts without
 added special tokens, truncation or padding; strings of special tokens inside
@@ -40,12 +43,15 @@ from ferrite.session import work_dir
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A space that may lie inside a run of white space taken as one pre-token.
 INNER_SPACE = r"[\p{Z}\t-\r\x{85}] ([\p{Z}\t-\r\x{85}]|\z)"
-#: A pre-token in this many documents of a run is counted on the spot.
+#: A pre-token is common if it is in this many documents for each byte of all texts. A document that holds it has at
+#: least its length, so all common pre-tokens together are no longer than one through this: a million bytes.
+COMMON_SHARE = 1e-6
+#: Runs that hold a pre-token in fewer documents don't count towards that.
 COMMON_DOCUMENTS = 8
 #: Text tallied as one run.
 RUN_BYTES = 8 << 20
-#: Distinct pre-tokens whose counts a task remembers; past it the memory starts anew.
-MEMORY = 200_000
+#: Frequencies summed at once.
+SUM_BYTES = 4 << 20
 
 
 class PieceCounter:
@@ -63,15 +69,10 @@ class PieceCounter:
         special = [t["content"] for t in spec["added_tokens"]]
         self.special = frozenset(special)
         self.special_pattern = re.compile("|".join(f"({re.escape(s)})" for s in special) or r"(?!)")
-        self.memory: dict[str, int] = {}
 
     def pieces(self, pre_tokens: list[str]) -> np.ndarray:
         """Tokens in each pre-token."""
-        if len(self.memory) > MEMORY:
-            self.memory.clear()
-        new = list({p for p in pre_tokens if p not in self.memory})
-        self.memory.update(zip(new, map(len, self.tokenizer.encode_batch(new, add_special_tokens=False))))
-        return np.fromiter(map(self.memory.__getitem__, pre_tokens), np.int64, len(pre_tokens))
+        return np.fromiter(map(len, self.tokenizer.encode_batch(pre_tokens, add_special_tokens=False)), np.int64, len(pre_tokens))
 
     def split(self, text: str) -> list[str]:
         """The pre-tokens of a text, special tokens among them."""
@@ -128,10 +129,9 @@ def tally(counter: PieceCounter, texts: pa.Array) -> tuple[list[str], np.ndarray
     return list(pre_tokens), pairs // len(texts), pairs % len(texts), often
 
 
-#: What one reading of the table gives: a row for each document with the tokens counted on the spot, and a row for
-#: each pre-token left to its owner. ``places`` holds pairs of 32-bit integers: a document's place after ``row``, and
-#: how often it has the pre-token.
-TALLIED = ["row", "doc_id", "n_bytes", "tokens", "pre_token", "places"]
+#: What one reading of the table gives: a row for each document, and a row for each pre-token of a run. ``places``
+#: holds pairs of 32-bit integers: a document's place after ``row``, and how often it has the pre-token.
+TALLIED = ["row", "doc_id", "n_bytes", "pre_token", "places"]
 
 
 def _packed(place: np.ndarray, times: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -141,23 +141,13 @@ def _packed(place: np.ndarray, times: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 def _tallies(path: str):
     def run(counter: PieceCounter, rows: np.ndarray, ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-        pre_tokens, code, text, often = tally(counter, texts)
-        names = np.array(pre_tokens, dtype=object)
-        documents = np.bincount(code, minlength=len(names))
-        common = np.flatnonzero(documents >= COMMON_DOCUMENTS)
-        pieces = np.zeros(len(names), np.int64)
-        pieces[common] = counter.pieces(list(names[common]))
-        here = pieces[code] > 0
-        known = np.bincount(text[here], weights=often[here] * pieces[code[here]], minlength=len(rows)).astype(np.int64)
         sizes = pc.binary_length(texts).cast(pa.int64())
-        none = [pa.nulls(len(rows), pa.string()), pa.nulls(len(rows), pa.binary())]
-        yield pa.RecordBatch.from_arrays([pa.array(rows), ids, sizes, pa.array(known), *none], TALLIED)
-        rare = documents[code] < COMMON_DOCUMENTS
-        code, text, often = code[rare], text[rare], often[rare]
-        owners, starts = np.unique(code, return_index=True)
-        none = [pa.nulls(len(owners), kind) for kind in (ids.type, pa.int64(), pa.int64())]
-        places = _packed(rows[text] - rows[0], often, np.append(starts, len(code)))
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(owners), rows[0])), *none, pa.array(names[owners], pa.string()), places], TALLIED)
+        yield pa.RecordBatch.from_arrays([pa.array(rows), ids, sizes, pa.nulls(len(rows), pa.string()), pa.nulls(len(rows), pa.binary())], TALLIED)
+        pre_tokens, code, text, often = tally(counter, texts)
+        ends = np.searchsorted(code, np.arange(len(pre_tokens) + 1))
+        none = [pa.nulls(len(pre_tokens), kind) for kind in (ids.type, pa.int64())]
+        first = pa.array(np.full(len(pre_tokens), rows[0]))
+        yield pa.RecordBatch.from_arrays([first, *none, pa.array(pre_tokens, pa.string()), _packed(rows[text] - rows[0], often, ends)], TALLIED)
 
     def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = piece_counter(path)
@@ -169,23 +159,58 @@ def _tallies(path: str):
     return tallied
 
 
-def _sums(path: str):
+def _encoded(path: str):
+    """Adds ``pieces`` to distinct pre-tokens."""
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = piece_counter(path).pieces(batch.column(0).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pieces)], ["common", "pieces"])
+
+    return encoded
+
+
+def _document_sums(first: pa.Array, places: pa.Array, pieces: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Tokens by document, from the places of pre-tokens and the pieces each has."""
+    for start, length in runs(places, SUM_BYTES):
+        part = places.slice(start, length)
+        lengths = np.asarray(pc.binary_length(part)) // 8
+        place, times = np.frombuffer(b"".join(part.to_pylist()), np.int32).reshape(-1, 2).T
+        rows = np.repeat(first.slice(start, length).to_numpy(), lengths) + place
+        distinct, at = np.unique(rows, return_inverse=True)
+        sums = np.bincount(at, weights=times * np.repeat(pieces[start : start + length], lengths), minlength=len(distinct))
+        yield pa.RecordBatch.from_arrays([pa.array(distinct, pa.int64()), pa.array(sums.astype(np.int64))], ["row", "tokens"])
+
+
+def _sums_of_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _document_sums(batch.column(0), batch.column(1), batch.column(2).to_numpy())
+
+
+def _sums_of_sorted(path: str):
+    """Rows of one pre-token follow each other, so only the last batch's counts need to be remembered."""
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = piece_counter(path)
+        known: dict[str, int] = {}
         for batch in batches:
-            first, names, places = batch.column(0).to_numpy(), batch.column(1), batch.column(2)
-            pieces = counter.pieces(names.to_pylist())
-            lengths = np.asarray(pc.binary_length(places)) // 8
-            place, times = np.frombuffer(b"".join(places.to_pylist()), np.int32).reshape(-1, 2).T
-            rows = np.repeat(first, lengths) + place
-            tokens = times * np.repeat(pieces, lengths)
-            distinct, at = np.unique(rows, return_inverse=True)
-            sums = np.bincount(at, weights=tokens, minlength=len(distinct)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct, pa.int64()), pa.array(sums, pa.int64())], ["row", "tokens"])
+            names = batch.column(1).dictionary_encode()
+            distinct = names.dictionary.to_pylist()
+            new = [name for name in distinct if name not in known]
+            known |= zip(new, piece_counter(path).pieces(new).tolist())
+            known = {name: known[name] for name in distinct}
+            pieces = np.fromiter(known.values(), np.int64, len(known))
+            yield from _document_sums(batch.column(0), batch.column(2), pieces[names.indices.to_numpy()])
 
     return counted
 
 
+def common_pre_tokens(found: DataFrame, all_bytes: int) -> DataFrame:
+    """The pre-tokens, as ``common``, that are in at least ``COMMON_SHARE`` documents for each of ``all_bytes``."""
+    held = found.select("pre_token", F.expr("octet_length(places) div 8").alias("documents")).where(F.col("documents") >= COMMON_DOCUMENTS)
+    totals = held.groupBy("pre_token").agg(F.sum("documents").alias("documents"))
+    return totals.where(F.col("documents") >= all_bytes * COMMON_SHARE).select(F.col("pre_token").alias("common"))
+
+
 def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_bytes, n_tokens``.
 
@@ -197,14 +222,21 @@ def token_counts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     """
     spark = docs.sparkSession
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
-    kinds = [LongType(), numbered.schema["doc_id"].dataType, LongType(), LongType(), StringType(), BinaryType()]
+    kinds = [LongType(), numbered.schema["doc_id"].dataType, LongType(), StringType(), BinaryType()]
     kind = StructType([StructField(name, of) for name, of in zip(TALLIED, kinds)])
     path = work_dir(spark, "token-counts")
     numbered.mapInArrow(_tallies(tokenizer_path), kind).write.option("compression", "zstd").parquet(path)
     written = spark.read.schema(kind).parquet(path)
-    owned = written.where("pre_token is not null").select("row", "pre_token", "places").repartition("pre_token")
-    tokens = owned.mapInArrow(_sums(tokenizer_path), "row long, tokens long")
-    both = written.where("pre_token is null").select("row", "doc_id", "n_bytes", "tokens").unionByName(tokens, allowMissingColumns=True)
-    return both.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.sum("tokens").alias("n_tokens")
+    documents = written.where("pre_token is null").select("row", "doc_id", "n_bytes")
+    found = written.where("pre_token is not null").select("row", "pre_token", "places")
+
+    common = common_pre_tokens(found, documents.agg(F.sum("n_bytes")).first()[0] or 0)
+    encoded = F.broadcast(common.mapInArrow(_encoded(tokenizer_path), "common string, pieces long").checkpoint())
+    is_common = F.col("pre_token") == F.col("common")
+    sums = "row long, tokens long"
+    in_place = found.join(encoded, is_common).select("row", "places", "pieces").mapInArrow(_sums_of_common, sums)
+    others = found.join(encoded, is_common, "left_anti").repartition("pre_token").sortWithinPartitions("pre_token")
+    tokens = in_place.unionByName(others.mapInArrow(_sums_of_sorted(tokenizer_path), sums))
+    return documents.unionByName(tokens, allowMissingColumns=True).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_bytes").alias("n_bytes"), F.coalesce(F.sum("tokens"), F.lit(0)).alias("n_tokens")
     ).drop("row")

@@ -132,6 +132,18 @@ def test_token_counts_stay_with_their_documents_when_rows_change_places(docs, te
     assert got == [(d, len(t.encode()), len(library.encode(t, add_special_tokens=False).ids)) for d, t in texts.items()]
 
 
+@pytest.mark.parametrize("least", [2, 8, 10**9])
+def test_common_and_rare_pre_tokens_add_up(spark, monkeypatch, least):
+    """Pre-tokens summed in place, shuffled, or some of each; a word is common in one partition and rare in another."""
+    monkeypatch.setattr(token_counts, "COMMON_DOCUMENTS", least)
+    path = vocabulary("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    texts = {n: f"the word{n % 50} {'often ' * (n % 7)}zyxw{n}qq " + ("early" if n < 150 or n == 390 else "late") for n in range(400)}
+    frame = spark.createDataFrame(sorted(texts.items()), "doc_id long, text string").repartitionByRange(4, "doc_id")
+    got = {r.doc_id: r.n_tokens for r in token_counts.token_counts(frame, path).collect()}
+    assert got == {n: len(library.encode(t, add_special_tokens=False).ids) for n, t in texts.items()}
+
+
 def test_ids_and_decoded_text_equal_the_library(docs, texts):
     path = vocabulary("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
