@@ -44,8 +44,8 @@ PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 #: A space that may lie inside a run of white space taken as one pre-token.
 INNER_SPACE = r"[\p{Z}\t-\r\x{85}] ([\p{Z}\t-\r\x{85}]|\z)"
 #: A pre-token is common if it is in this many documents for each byte of all texts. A document that holds it has at
-#: least its length, so all common pre-tokens together are no longer than one through this: a million bytes.
-COMMON_SHARE = 1e-6
+#: least its length, so all common pre-tokens together are no longer than one through this: ten million bytes.
+COMMON_SHARE = 1e-7
 #: Runs that hold a pre-token in fewer documents don't count towards that.
 COMMON_DOCUMENTS = 8
 #: Text tallied as one run.
@@ -147,7 +147,8 @@ def _tallies(path: str):
         ends = np.searchsorted(code, np.arange(len(pre_tokens) + 1))
         none = [pa.nulls(len(pre_tokens), kind) for kind in (ids.type, pa.int64())]
         first = pa.array(np.full(len(pre_tokens), rows[0]))
-        yield pa.RecordBatch.from_arrays([first, *none, pa.array(pre_tokens, pa.string()), _packed(rows[text] - rows[0], often, ends)], TALLIED)
+        found = [first, *none, pa.array(pre_tokens, pa.string()), _packed(rows[text] - rows[0], often, ends)]
+        yield pa.RecordBatch.from_arrays(found, TALLIED).sort_by("pre_token")  # sorted, they take less room
 
     def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = piece_counter(path)
