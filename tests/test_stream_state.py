@@ -8,8 +8,11 @@ import random
 import shutil
 from collections import defaultdict
 
+import pytest
+
 from ferrite.sources.sinks import compact_changelog, read_changelog
 from ferrite.streaming import alerts, jobs, reports
+from ferrite.streaming.runner import STATE_PARTITIONS, setting
 from tests.test_streaming import _folders, _land
 
 START = dt.datetime(2024, 3, 4)
@@ -197,3 +200,22 @@ def test_a_changelog_is_compacted_between_restarts(spark):
             (spark.sparkContext._jvm.java.io.File(f"{sink}/_compacted/upto=99/_SUCCESS")).delete()
         got = {r.endpoint: (r.max_latency, r.min_latency, r.mean_latency) for r in run.result(spark).collect()}
         assert got == {e: (max(v), min(v), sum(v) / len(v)) for e, v in sent.items()}
+
+
+# Streams that read file by file, with the kind of file they read.
+FILE_BY_FILE = [
+    (alerts.client_failure_alerts_stream, "csv", {}),
+]
+
+
+@pytest.mark.parametrize("start, suffix, options", FILE_BY_FILE)
+def test_state_of_small_batches_is_kept_in_few_partitions(spark, start, suffix, options):
+    """However many partitions shuffles have: each one of the state is committed after every micro-batch."""
+    source, sink, checkpoint = _folders(spark, "few-partitions")
+    record = {"id": 1, "name": "x", "domain": "a", "count": 1, "time": moment(0).isoformat(), "sent_at": moment(0).isoformat()}
+    _land(source, 0, [json.dumps(record) if suffix == "json" else f"a,{moment(0)},GET,/x,500,5"], suffix)
+    with setting(spark, "spark.sql.shuffle.partitions", "9"):
+        run = start(spark, source, sink, checkpoint, **options).wait(600)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "9"
+    state = run.query.lastProgress["stateOperators"]
+    assert state and {s["numShufflePartitions"] for s in state} == {STATE_PARTITIONS}
