@@ -346,7 +346,7 @@ def domain_bursts_stream(
     bursts = events.withWatermark("time", lateness).groupBy("domain", F.session_window("time", quiet)).agg(
         F.min("time").alias("burst_start"), F.max("time").alias("burst_end"), F.count("*").alias("events"), F.sum("count").alias("total_count"))
     with setting(spark, _MERGE_BEFORE_SHUFFLE, "true"):
-        return start_stream(bursts.drop("session_window"), sink, checkpoint, "files", "append", trigger=trigger)
+        return start_stream(bursts.drop("session_window"), sink, checkpoint, "files", "append", trigger=trigger, state_partitions=STATE_PARTITIONS)
 
 
 def traffic_watermark_stream(

@@ -205,6 +205,7 @@ def test_a_changelog_is_compacted_between_restarts(spark):
 # Streams that read file by file, with the kind of file they read.
 FILE_BY_FILE = [
     (alerts.client_failure_alerts_stream, "csv", {}),
+    (jobs.domain_bursts_stream, "json", {}),
 ]
 
 
