@@ -318,7 +318,7 @@ def traffic_window_stream(
     if watermark:
         keys = ["window_start", "window_end", *by]
         with _late_rows_by_latest_watermark(spark):
-            return start_stream(totals, sink, checkpoint, "changelog", "update", changelog_writer(sink), keys=keys, trigger=trigger)
+            return start_stream(totals, sink, checkpoint, "changelog", "update", changelog_writer(sink), keys=keys, trigger=trigger, state_partitions=STATE_PARTITIONS)
     if top:
         if len(by) != 1:
             raise ValueError("top needs exactly one 'by' column")
@@ -327,8 +327,8 @@ def traffic_window_stream(
             return traffic_ops.top_per_window(snapshot, by[0])
 
         writer = snapshot_writer(sink, transform=busiest)
-        return start_stream(totals, sink, checkpoint, "snapshot", "complete", writer, trigger=trigger)
-    return start_stream(totals, sink, checkpoint, "snapshot", "complete", snapshot_writer(sink), trigger=trigger)
+        return start_stream(totals, sink, checkpoint, "snapshot", "complete", writer, trigger=trigger, state_partitions=STATE_PARTITIONS)
+    return start_stream(totals, sink, checkpoint, "snapshot", "complete", snapshot_writer(sink), trigger=trigger, state_partitions=STATE_PARTITIONS)
 
 
 def domain_bursts_stream(

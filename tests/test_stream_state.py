@@ -206,6 +206,7 @@ def test_a_changelog_is_compacted_between_restarts(spark):
 FILE_BY_FILE = [
     (alerts.client_failure_alerts_stream, "csv", {}),
     (jobs.domain_bursts_stream, "json", {}),
+    (jobs.traffic_window_stream, "json", {"by": ("domain",)}),
 ]
 
 
