@@ -273,7 +273,7 @@ def traffic_events_once_stream(
     """
     events = traffic_events_stream(spark, source, max_files_per_trigger).where("id is not null and time is not null")
     once = events.withWatermark("time", lateness).dropDuplicates(traffic_ops.EVENT_COLUMNS)
-    return start_stream(once, sink, checkpoint, "files", "append", trigger=trigger)
+    return start_stream(once, sink, checkpoint, "files", "append", trigger=trigger, state_partitions=STATE_PARTITIONS)
 
 
 def traffic_window_stream(

@@ -207,6 +207,7 @@ FILE_BY_FILE = [
     (alerts.client_failure_alerts_stream, "csv", {}),
     (jobs.domain_bursts_stream, "json", {}),
     (jobs.traffic_window_stream, "json", {"by": ("domain",)}),
+    (jobs.traffic_events_once_stream, "json", {}),
 ]
 
 
