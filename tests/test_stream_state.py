@@ -208,6 +208,7 @@ FILE_BY_FILE = [
     (jobs.domain_bursts_stream, "json", {}),
     (jobs.traffic_window_stream, "json", {"by": ("domain",)}),
     (jobs.traffic_events_once_stream, "json", {}),
+    (jobs.traffic_window_stream, "json", {"by": ("domain",), "same_spelling": True}),
 ]
 
 
