@@ -109,7 +109,8 @@ def latency_stats_stream(
     """
     stats = log_ops.latency_stats(request_log_stream(spark, source, max_files_per_trigger, **csv_options))
     return start_stream(
-        stats, sink, checkpoint, "changelog", "update", changelog_writer(sink), keys=["method", "endpoint"], trigger=trigger
+        stats, sink, checkpoint, "changelog", "update", changelog_writer(sink), keys=["method", "endpoint"], trigger=trigger,
+        state_partitions=STATE_PARTITIONS,
     )
 
 
