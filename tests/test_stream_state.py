@@ -210,6 +210,7 @@ FILE_BY_FILE = [
     (jobs.traffic_events_once_stream, "json", {}),
     (jobs.traffic_window_stream, "json", {"by": ("domain",), "same_spelling": True}),
     (jobs.latency_stats_stream, "csv", {}),
+    (jobs.traffic_window_stream, "json", {}),
 ]
 
 
