@@ -370,7 +370,7 @@ def traffic_watermark_stream(
     events = traffic_events_stream(spark, source, max_files_per_trigger).withWatermark("time", delay)
     totals = traffic_ops.window_totals(events, window)
     with _late_rows_by_latest_watermark(spark):
-        return start_stream(totals, sink, checkpoint, "changelog", "update", changelog_writer(sink), keys=["window_start"], trigger=trigger)
+        return start_stream(totals, sink, checkpoint, "changelog", "update", changelog_writer(sink), keys=["window_start"], trigger=trigger, state_partitions=STATE_PARTITIONS)
 
 
 def _books(spark: SparkSession, source: str, max_files: int) -> DataFrame:

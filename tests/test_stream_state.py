@@ -211,6 +211,7 @@ FILE_BY_FILE = [
     (jobs.traffic_window_stream, "json", {"by": ("domain",), "same_spelling": True}),
     (jobs.latency_stats_stream, "csv", {}),
     (jobs.traffic_window_stream, "json", {}),
+    (jobs.traffic_watermark_stream, "json", {}),
 ]
 
 
