@@ -476,4 +476,4 @@ def book_author_timed_join(
     if how == "left":
         nothing = [F.lit(None).cast(joined.schema[c].dataType).alias(c) for c in ("author_id", "author_name", "author_sent_at")]
         joined = joined.unionByName(books.where(~placed).select("*", *nothing))
-    return start_stream(joined, sink, checkpoint, "files", "append", trigger=trigger)
+    return start_stream(joined, sink, checkpoint, "files", "append", trigger=trigger, state_partitions=STATE_PARTITIONS)
