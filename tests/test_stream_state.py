@@ -213,6 +213,7 @@ FILE_BY_FILE = [
     (jobs.traffic_window_stream, "json", {}),
     (jobs.traffic_watermark_stream, "json", {}),
     (lambda spark, source, *rest, **how: jobs.book_author_timed_join(spark, source, source, *rest, **how), "json", {"how": "left"}),
+    (lambda spark, source, *rest, **how: jobs.book_author_timed_join(spark, source, source, *rest, **how), "json", {"how": "inner"}),
 ]
 
 
