@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 from ferrite.functions import digits_to_int, parse_ymd_hms, utc_hour, utc_hour_start, utc_minute
 from ferrite.operators.delimited import parse_delimited
@@ -202,26 +201,25 @@ def repeated_lines(raw: DataFrame) -> DataFrame:
 def client_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Each address's requests cut into sessions wherever more than ``gap_minutes`` pass between two of them.
 
-    Sessions are found inside each day first and then joined over midnight
-    from one row per address and day, so no task orders all requests of a busy
-    address.
+    Requests of an address within one stretch of the clock of that length always
+    belong together. So each stretch is summed up first, and only stretches are
+    put in order, however many requests they hold. Rows are dealt out by address
+    and stretch before they are counted: nearly every row has a count of its own,
+    and counting while reading would hold those of a whole file split in memory.
     """
-    seconds = log.where(F.col("ip").isNotNull()).groupBy("ip", "ts", "endpoint").agg(F.count("*").alias("n")).where(F.col("ts").isNotNull())
-    dated = seconds.withColumn("day", F.expr("unix_micros(ts) div 86400000000"))
-
-    def starts(first: str, last: str, order: WindowSpec) -> Column:
-        pause = F.unix_micros(first) - F.unix_micros(F.lag(last).over(order))
-        return F.coalesce((pause > gap_minutes * 60_000_000).cast("int"), F.lit(0))
-
-    inside = Window.partitionBy("ip", "day").orderBy("ts")
-    numbered = dated.withColumn("starts", starts("ts", "ts", inside)).withColumn("part", F.sum("starts").over(inside))
-    days = numbered.groupBy("ip", "day").agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.max("part").alias("more"))
-    order = Window.partitionBy("ip").orderBy("day")
-    begun = days.withColumn("starts", starts("first", "last", order))
-    before = begun.select("ip", "day", (F.sum(F.col("starts") + F.col("more")).over(order) - F.col("more")).alias("before"))
-    parts = numbered.groupBy("ip", "day", "part", "endpoint").agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.sum("n").alias("n"))
-    joined = parts.join(before, ["ip", "day"]).withColumn("session", F.col("before") + F.col("part"))
-    return joined.groupBy("ip", "session").agg(
+    gap = gap_minutes * 60_000_000
+    # Never NULL, so that both uses of the dealt rows have one plan and share one shuffle.
+    stretch = F.coalesce(F.floor(F.unix_micros("ts") / max(gap, 1)), F.lit(0)).alias("stretch")
+    dealt = log.where(F.col("ip").isNotNull()).select("ip", "ts", "endpoint", stretch).repartition("ip", "stretch")
+    spans = [F.min("ts").alias("first"), F.max("ts").alias("last")]
+    parts = dealt.groupBy("ip", "stretch", "endpoint").agg(*spans, F.count("ts").alias("n")).where(F.col("first").isNotNull())
+
+    order = Window.partitionBy("ip").orderBy("stretch")
+    whole = parts.groupBy("ip", "stretch").agg(F.min("first").alias("begin"), F.max("last").alias("end"))
+    pause = F.unix_micros("begin") - F.unix_micros(F.lag("end").over(order))
+    numbered = whole.withColumn("starts", F.coalesce((pause > gap).cast("int"), F.lit(0)))
+    sessions = numbered.select("ip", "stretch", F.sum("starts").over(order).alias("session"))
+    return parts.join(sessions, ["ip", "stretch"]).groupBy("ip", "session").agg(
         F.min("first").alias("session_start"), F.max("last").alias("session_end"),
         F.sum("n").alias("requests"), F.countDistinct("endpoint").alias("endpoints"),
     ).drop("session")

@@ -126,6 +126,16 @@ def test_sessions_run_over_midnight_without_ordering_all_days_at_once(spark):
     assert "windowspecdefinition(ip#" in plan and not re.search(r"windowspecdefinition\(ip#\d+, ts#", plan)
 
 
+def test_sessions_deal_rows_out_before_counting_them(spark):
+    """A count per row, held while a file is read, would take memory with the size of the file."""
+    log = spark.createDataFrame([("a", None, "/"), ("a", "1970-01-01 00:00:05", "/")], "ip string, ts string, endpoint string")
+    sessions = ops.client_sessions(log.withColumn("ts", F.to_timestamp("ts")))
+    plan = sessions._jdf.queryExecution().sparkPlan().toString()
+    assert "REPARTITION_BY_COL" in plan[plan.rindex("Aggregate"):]
+    assert [(r.requests, r.endpoints) for r in sessions.collect()] == [(1, 1)]
+    assert "ReusedExchange" in sessions._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hourly_counts_parse_each_row_once(spark):
     df = plans.hourly_requests_by_status_job(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
