@@ -20,11 +20,21 @@ ENDPOINT_DAY = T.StructType([
 ])
 
 
+#: Into how many files at most goes what one arriving file adds to a day.
+SHARE_PARTS = 4
+
+
 def file_shares(log: DataFrame) -> DataFrame:
-    """What each arriving file adds to a day: one row per day, file, endpoint and client."""
+    """What each arriving file adds to a day: one row per day, file, endpoint and client.
+
+    Rows are dealt out by day, file and a part of the clients, so that writing
+    by day and file gives few files however many tasks there are.
+    """
     failed = F.coalesce(F.col("status_code").startswith("5"), F.lit(False)).cast("long")
-    return log.groupBy(utc_day(F.col("ts")).alias("day"), "batch_id", "endpoint", "ip").agg(
-        F.count("*").alias("requests"), F.sum(failed).alias("errors"), F.sum("latency").alias("latency"), F.count("latency").alias("timed"))
+    part = F.pmod(F.hash("ip"), F.lit(SHARE_PARTS))
+    rows = log.select(utc_day(F.col("ts")).alias("day"), "batch_id", part.alias("part"), "endpoint", "ip", failed.alias("failed"), "latency")
+    return rows.repartition("day", "batch_id", "part").groupBy("day", "batch_id", "part", "endpoint", "ip").agg(
+        F.count("*").alias("requests"), F.sum("failed").alias("errors"), F.sum("latency").alias("latency"), F.count("latency").alias("timed")).drop("part")
 
 
 def endpoint_days(shares: DataFrame) -> DataFrame:
@@ -52,18 +62,18 @@ def daily_endpoint_report_stream(
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)
 
     def write(batch: DataFrame, _: int) -> None:
-        raw = batch.persist()
+        placed = F.col("ts").isNotNull() & F.col("endpoint").isNotNull()
+        typed = type_request_log(batch.withColumn("line", F.struct(*REQUEST_LOG_TEXT.fieldNames())), ("batch_id", "line"))
+        log = typed.withColumn("line", F.when(~placed, F.col("line"))).persist()
         try:
-            log = type_request_log(raw)
-            read = log.where("ts is not null and endpoint is not null")
+            read = log.where(placed)
             replace(file_shares(read), shares, "day", "batch_id")
-            unread = type_request_log(raw.withColumn("line", F.struct(*REQUEST_LOG_TEXT.fieldNames())), ("batch_id", "line")).where("ts is null or endpoint is null")
-            replace(unread.select("line.*", "batch_id"), set_aside, "batch_id")
+            replace(log.where(~placed).select("line.*", "batch_id"), set_aside, "batch_id")
             days = [r.day for r in read.select(utc_day(F.col("ts")).alias("day")).distinct().collect()]
             if days:
                 replace(endpoint_days(spark.read.parquet(shares).where(F.col("day").isin(days))), report, "day")
         finally:
-            raw.unpersist()
+            log.unpersist()
 
     lines = stream_files(spark, source, "csv", with_field(REQUEST_LOG_TEXT, "batch_id", T.IntegerType()), max_files_per_trigger, **csv_options)
     return start_stream(lines, report, checkpoint, "batches", "append", write, schema=ENDPOINT_DAY, trigger=trigger)

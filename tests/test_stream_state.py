@@ -9,6 +9,7 @@ import shutil
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from ferrite.sources.sinks import compact_changelog, read_changelog
 from ferrite.streaming import alerts, jobs, reports
@@ -178,6 +179,15 @@ def test_a_daily_report_takes_late_and_repeated_files(spark):
     assert {(r.batch_id, r.timestamp, r.endpoint) for r in spark.read.parquet(aside).collect()} == {(0, "never", "/x"), (2, str(moment(2 * day)), None)}
 
 
+def test_shares_of_a_file_are_written_to_few_files(spark):
+    """However many tasks there are: each would write a file of its own for every day and arriving file."""
+    columns = ["concat('c', id) AS ip", "timestamp_seconds(id) AS ts", "concat('/', id % 3) AS endpoint", "'200' AS status_code", "id AS latency", "int(id div 1000) AS batch_id"]
+    log = spark.range(400).selectExpr(*columns)
+    with setting(spark, "spark.sql.shuffle.partitions", "40"), setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        tasks = reports.file_shares(log).select("ip", F.spark_partition_id().alias("task")).collect()
+    assert len(tasks) == 400 and len({r.task for r in tasks}) <= reports.SHARE_PARTS
+
+
 def test_a_changelog_is_compacted_between_restarts(spark):
     """Made-up latencies: totals stay right while old changes are merged, removed, and merged again after a cut-off try."""
     source, sink, checkpoint = _folders(spark, "compacted")
