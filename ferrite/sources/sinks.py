@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_COL = "_batch"
@@ -18,7 +18,7 @@ BATCH_COL = "_batch"
 BatchFunction = Callable[[DataFrame, int], None]
 
 
-def snapshot_writer(path: str, fmt: str = "parquet", transform: Callable[[DataFrame], DataFrame] | None = None) -> BatchFunction:
+def snapshot_writer(path: str, fmt: str = "parquet", transform: Callable[[DataFrame], DataFrame] | None = None, partition_by: str | None = None) -> BatchFunction:
     """For complete mode: each batch writes the whole (optionally transformed) result to ``path/_batch=<id>``.
 
     The snapshot before the latest stays, for readers that have begun with
@@ -30,7 +30,8 @@ def snapshot_writer(path: str, fmt: str = "parquet", transform: Callable[[DataFr
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
         folder = f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"
-        out.write.mode("overwrite").format(fmt).save(folder)
+        writer = out.write.mode("overwrite").format(fmt)
+        (writer.partitionBy(partition_by) if partition_by else writer).save(folder)
         if folder not in written:
             written.append(folder)
         while len(written) > 2:
@@ -40,19 +41,59 @@ def snapshot_writer(path: str, fmt: str = "parquet", transform: Callable[[DataFr
     return write
 
 
+#: Below a snapshot that holds several tables: each as it stood after one arriving batch, in ``after=<id>``.
+AFTER_COL = "after"
+
+
+def running_snapshot_writer(path: str, keys: list[str], total: str, by: str = "batch_id") -> BatchFunction:
+    """For complete mode with sums per arriving batch: the whole result as it stands after each of them.
+
+    ``total`` is summed up over the batches ``by``, in their order. So one
+    micro-batch can read many of them, and writes the table after each to
+    ``path/_batch=<id>/after=<by>``. A batch that adds no row gives none. Rows
+    that come later for an earlier batch count from the next table on.
+    """
+    write_snapshot = snapshot_writer(path, partition_by=AFTER_COL)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        in_turn = Window.partitionBy(*keys).orderBy(by)
+        running = batch.select(*keys, by, F.sum(total).over(in_turn).alias(total), F.lead(by).over(in_turn).alias("until")).persist()
+        try:
+            earlier = [p for n, p in _batches(spark, path, BATCH_COL).items() if n < batch_id]
+            seen = max(_numbered(spark, earlier[-1], AFTER_COL), default=None) if earlier else None
+            arrived = sorted(r[0] for r in running.select(by).distinct().collect())
+            new = [n for n in arrived if seen is None or n > seen] or arrived[-1:]
+            if new:
+                after = F.explode(F.filter(F.lit(new), lambda n: (n >= F.col(by)) & (F.col("until").isNull() | (n < F.col("until")))))
+                write_snapshot(running.select(*keys, total, after.alias(AFTER_COL)), batch_id)
+        finally:
+            running.unpersist()
+
+    return write
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system that holds ``path``, and the path as it takes it."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> str | None:
-    """The folder of the last snapshot written whole to ``path``, or None if there is none yet."""
+def _numbered(spark: SparkSession, path: str, name: str) -> dict[int, str]:
+    """The folders ``name=<id>`` in ``path`` by id, in its order."""
     fs, root = hadoop_path(spark, path)
-    names = [item.getPath().getName() for item in fs.listStatus(root)] if fs.exists(root) else []
-    batches = sorted((int(n.split("=")[1]) for n in names if n.startswith(f"{BATCH_COL}=")), reverse=True)
-    folders = (f"{path.rstrip('/')}/{BATCH_COL}={n}" for n in batches)
-    return next((f for f in folders if fs.exists(hadoop_path(spark, f"{f}/_SUCCESS")[1])), None)
+    found = [item.getPath() for item in fs.listStatus(root)] if fs.exists(root) else []
+    return dict(sorted((int(p.getName().split("=")[1]), p.toString()) for p in found if p.getName().startswith(f"{name}=")))
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> str | None:
+    """The folder of the last table written whole to ``path``, or None if there is none yet."""
+    written = _batches(spark, path, BATCH_COL)
+    if not written:
+        return None
+    latest = written[max(written)]
+    tables = _numbered(spark, latest, AFTER_COL)
+    return tables[max(tables)] if tables else latest
 
 
 def changelog_writer(path: str) -> BatchFunction:
@@ -76,10 +117,8 @@ COMPACTED = "_compacted"
 
 def _batches(spark: SparkSession, path: str, name: str, after: int = -1) -> dict[int, str]:
     """The folders ``name=<id>`` in ``path`` that were written whole, by id, from the one after ``after`` on."""
-    fs, root = hadoop_path(spark, path)
-    found = [item.getPath() for item in fs.listStatus(root)] if fs.exists(root) else []
-    numbered = {int(p.getName().split("=")[1]): p.toString() for p in found if p.getName().startswith(f"{name}=")}
-    return {n: p for n, p in sorted(numbered.items()) if n > after and fs.exists(hadoop_path(spark, f"{p}/_SUCCESS")[1])}
+    numbered = _numbered(spark, path, name)
+    return {n: p for n, p in numbered.items() if n > after and hadoop_path(spark, p)[0].exists(hadoop_path(spark, f"{p}/_SUCCESS")[1])}
 
 
 def _changes(spark: SparkSession, path: str, keys: list[str], last: int | None = None) -> tuple[DataFrame | None, list[int]]:

@@ -32,7 +32,7 @@ from ferrite.operators import text as text_ops
 from ferrite.operators import traffic as traffic_ops
 from ferrite.schemas import AUTHOR, BOOK, LINE, QUOTE, REQUEST_LOG_TEXT, with_field
 from ferrite.sources import stream_files, stream_lines
-from ferrite.sources.sinks import changelog_writer, partitioned_batch_writer, snapshot_writer
+from ferrite.sources.sinks import changelog_writer, partitioned_batch_writer, running_snapshot_writer, snapshot_writer
 from ferrite.streaming.runner import STATE_PARTITIONS, StreamRun, read_sink, setting, start_stream
 
 BATCH_ID = T.StructField("batch_id", T.IntegerType())
@@ -289,6 +289,7 @@ def traffic_window_stream(
     max_files_per_trigger: int = FILES_PER_TRIGGER,
     watermark: str | None = None,
     same_spelling: bool = False,
+    each_batch: bool = False,
     trigger: dict | None = None,
 ) -> StreamRun:
     """Traffic totals per event-time window (and ``by`` columns), full table after every batch.
@@ -307,7 +308,13 @@ def traffic_window_stream(
 
     ``same_spelling`` counts domains together that differ only in case or
     outer white space.
+
+    ``each_batch`` writes the full table as it stands after each arriving
+    ``batch_id``, however many of them a micro-batch reads. The state then
+    holds a total for each batch that a window has rows from.
     """
+    if each_batch and (top or watermark):
+        raise ValueError("each_batch gives plain totals of complete mode; it cannot be combined with top or a watermark")
     events = traffic_events_stream(spark, source, max_files_per_trigger)
     if same_spelling:
         events = events.withColumn("domain", F.lower(strip_ws(F.col("domain"))))
@@ -315,6 +322,14 @@ def traffic_window_stream(
         if top:
             raise ValueError("top needs complete mode; it cannot be combined with a watermark")
         events = events.withWatermark("time", watermark)
+    if each_batch:
+        numbered = events.withColumn("batch_id", F.coalesce("batch_id", F.lit(-1)))
+        shares = traffic_ops.window_totals(numbered, duration, slide, (*by, "batch_id"))
+        writer = running_snapshot_writer(sink, ["window_start", "window_end", *by], "total_count")
+        return start_stream(
+            shares, sink, checkpoint, "snapshot", "complete", writer, schema=shares.drop("batch_id").schema, trigger=trigger,
+            state_partitions=STATE_PARTITIONS,
+        )
     totals = traffic_ops.window_totals(events, duration, slide, by)
     if watermark:
         keys = ["window_start", "window_end", *by]

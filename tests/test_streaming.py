@@ -436,3 +436,25 @@ def test_a_snapshot_sink_keeps_what_it_has_not_written(spark, tmp_path):
     write(spark.range(9), 3)  # the last batch again, as after a failure
     assert spark.read.parquet(latest_snapshot(spark, str(tmp_path))).count() == 9
     assert sorted(p.name for p in tmp_path.iterdir()) == ["_batch=2", "_batch=3", "notes.txt"]
+
+
+def test_one_micro_batch_gives_the_totals_after_each_arriving_batch(spark):
+    source, sink, checkpoint = _folders(spark, "each-batch")
+    hours = [("10", 1), ("10", 2), ("11", None), ("10", 4), ("11", 8)]
+    tables = [{"10": 1}, {"10": 3}, {"10": 3, "11": None}, {"10": 7, "11": None}, {"10": 7, "11": 8}]
+
+    def table(rows):
+        return {r.window_start.strftime("%H"): r.total_count for r in rows.collect()}
+
+    for first, upto in ((0, 3), (3, 5)):
+        for batch in range(first, upto):
+            _land(source, batch, [_event("a.example", hours[batch][1], f"2024-03-06T{hours[batch][0]}:30:00")], "json")
+        run = jobs.traffic_window_stream(spark, source, sink, checkpoint, each_batch=True).wait(600)
+        assert [p["numInputRows"] for p in run.query.recentProgress if p["numInputRows"]] == [upto - first]
+        written = f"{sink}/_batch={run.query.lastProgress['batchId']}"
+        assert {n: table(spark.read.parquet(f"{written}/after={n}")) for n in range(first, upto)} == dict(enumerate(tables[first:upto], first))
+        assert table(run.result(spark)) == tables[upto - 1]
+    # A further file of an earlier batch counts in the latest table.
+    _land(source, 1, [_event("a.example", 16, "2024-03-06T10:40:00")], "json")
+    run = jobs.traffic_window_stream(spark, source, sink, checkpoint, each_batch=True).wait(600)
+    assert table(run.result(spark)) == {"10": 23, "11": 8}
