@@ -27,6 +27,11 @@ def _json_string(name: str) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string")).alias(name)
 
 
+def _once(value: Column, name: str) -> Column:
+    """A column that is worked out once a row: a later filter on it isn't moved below an explode, where it would repeat ``value``."""
+    return F.explode_outer(F.array(value)).alias(name)
+
+
 def parse_traffic_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("batch_id",)) -> DataFrame:
     """JSON text lines to ``id, domain, count, time`` (plus kept columns), one row per line.
 
@@ -40,9 +45,8 @@ def parse_traffic_lines(lines: DataFrame, value: str = "value", keep: tuple[str,
     # As the only element of an array, an object with anything after it doesn't parse.
     records = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), T.ArrayType(_ANY_TEXT))
     only = F.when(F.size(records) == 1, F.get(records, F.lit(0)))
-    return lines.select(only.alias("r"), *extra).select(
-        _json_string("id"), _json_string("domain"), "r.count", parse_iso_time(F.col("r.time")).alias("time"), *extra
-    )
+    fields = F.struct(_json_string("id"), _json_string("domain"), F.col("r.count"), parse_iso_time(F.col("r.time")).alias("time"))
+    return lines.select(_once(only, "r"), *extra).select(_once(fields, "event"), *extra).select("event.*", *extra)
 
 
 def _flatten_window(df: DataFrame, *keys: str) -> DataFrame:

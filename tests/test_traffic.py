@@ -80,3 +80,12 @@ def test_ties_are_kept_and_sliding_doubles(spark):
     assert {r.window_start.hour: r.total_count for r in hourly.collect()} == {10: 11, 12: None}
     sliding = ops.window_totals(events, "2 hours", "1 hour").collect()
     assert sum(r.total_count or 0 for r in sliding) == 22
+
+
+def test_filters_on_parsed_events_do_not_parse_lines_again(spark):
+    """Windows leave out events without a time, which is known after parsing only. The lines are made up."""
+    lines = spark.range(3).selectExpr("""concat('{"domain": "a", "count": ', id, ', "time": "2024-03-06T10:00:00"}') as value""")
+    totals = ops.window_totals(ops.parse_traffic_lines(lines), by=("domain",))
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") <= 2
+    assert [(r.domain, r.total_count) for r in totals.collect()] == [("a", 3)]
