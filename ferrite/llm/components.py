@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferrite.llm.common import first_per_key
+from ferrite.session import work_dir
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -30,10 +33,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     itself a root gives no row. The number of rounds grows with the logarithm
     of the longest chain, not with its length. Each round's links are written
     under ``spark.checkpoint.dir``, so a lost executor costs one round at
-    most.
+    most. They are read back from files, whose size the planner knows. For a
+    checkpoint it would carry on its estimate, which joins multiply in every
+    round, until that number alone fills the driver's memory.
     """
+    spark, folder, rounds = links.sparkSession, work_dir(links.sparkSession, "links"), count()
+
     def settled(frame: DataFrame) -> tuple[DataFrame, tuple]:
-        kept = frame.distinct().checkpoint()
+        path = f"{folder}/{next(rounds)}"
+        frame.distinct().write.parquet(path)
+        kept = spark.read.schema(frame.schema).parquet(path)
         state = kept.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         return kept, tuple(state)
 

@@ -91,6 +91,16 @@ def test_links_connect_all_fingerprints_within_the_distance(spark, max_bits):
         assert {v: roots.get(v, v) for v in signed} == plain
 
 
+def test_long_chains_of_links_keep_a_planned_size(spark):
+    """The planner's estimate of the result follows its rows, however many rounds it took."""
+    from ferrite.llm.components import connected_components
+
+    ends = spark.range(60).selectExpr("xxhash64(id) as a", "xxhash64(id + 1) as b")
+    roots = connected_components(ends.selectExpr("greatest(a, b) as high", "least(a, b) as low"))
+    assert roots.count() == 60 and roots.select("root").distinct().count() == 1
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 32
+
+
 def test_a_large_group_of_near_copies_does_not_pair_up(spark):
     """Made-up fingerprints: 2,000 that share half their bits; links grow with their number, not its square."""
     frame = spark.range(2000).selectExpr("(id ^ shiftright(id, 1)) as print")
